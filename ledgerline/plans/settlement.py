@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import money as M
 from ..operators.ids import rank_ids
 from ..sources.tables import read_table
-from .snowflake import Snowflake
+from .snowflake import Snowflake, in_calendar_range
 
 MEASURES = [
     "orders_count", "orders_total_sum", "orders_bonus_payment_sum", "orders_bonus_granted_sum",
@@ -27,38 +27,34 @@ DATE_FLOOR = dt.date(2022, 1, 1)
 DATE_CEILING = dt.date(2050, 1, 1)
 
 
-def closed_order_sums(facts: DataFrame, orders: DataFrame, status: str = "CLOSED") -> DataFrame:
-    """Per closed order with facts: item quantity, money sums, restaurant and time ids."""
-    per_order = facts.groupBy("order_id").agg(
+def closed_order_sums(lines: DataFrame, orders: DataFrame, status: str = "CLOSED") -> DataFrame:
+    """Per closed order with fact lines: item quantity and money sums, with
+    its restaurant id and time.  Lines are summed per order before the join,
+    so the join sees one row per order."""
+    per_order = lines.groupBy("order_key").agg(
         F.sum("count").alias("items"),
         F.sum("total_sum").alias("total"),
         F.sum("bonus_payment").alias("bonus_payment"),
         F.sum("bonus_grant").alias("bonus_grant"),
     )
-    closed = orders.where(F.col("order_status") == status).select(
-        F.col("id").alias("order_id"), "restaurant_id", "timestamp_id"
-    )
-    return per_order.join(closed, "order_id")
-
-
-def settlement_groups(order_sums: DataFrame, timestamps: DataFrame, restaurants: DataFrame, grain: str = "day") -> DataFrame:
-    """Exact sums per restaurant and period.  Orders are first summed per
-    (restaurant, timestamp id), then dated and named: both dimension joins see
-    one row per restaurant-time instead of one per order."""
-    by_time = order_sums.groupBy("restaurant_id", "timestamp_id").agg(
+    closed = orders.where(F.col("order_status") == status).select("order_key", "restaurant_id", "ts")
+    return per_order.join(closed, "order_key")
+
+
+def settlement_groups(order_sums: DataFrame, restaurants: DataFrame, grain: str = "day") -> DataFrame:
+    """Exact sums per restaurant and period.  Orders are summed per
+    restaurant and period before the restaurant's name is attached, so the
+    dimension join sees one row per restaurant-period.  Times outside the
+    calendar range have no calendar row and settle nowhere."""
+    timed = order_sums.where(in_calendar_range(F.year("ts")))
+    period = [F.to_date("ts").alias("date")] if grain == "day" else [F.year("ts").alias("year"), F.month("ts").alias("month")]
+    grouped = timed.groupBy("restaurant_id", *period).agg(
         F.sum("items").alias("items"), F.count(F.lit(1)).alias("orders"),
         F.sum("total").alias("total"), F.sum("bonus_payment").alias("bonus_payment"),
         F.sum("bonus_grant").alias("bonus_grant"),
     )
-    t = timestamps.select(F.col("id").alias("timestamp_id"), "date", "year", "month")
     r = restaurants.select(F.col("id").alias("restaurant_id"), "restaurant_name", F.col("restaurant_id").alias("restaurant_key"))
-    dated = by_time.join(t, "timestamp_id").join(r, "restaurant_id")
-    period = ["date"] if grain == "day" else ["year", "month"]
-    return dated.groupBy("restaurant_id", "restaurant_key", "restaurant_name", *period).agg(
-        F.sum("items").alias("items"), F.sum("orders").alias("orders"),
-        F.sum("total").alias("total"), F.sum("bonus_payment").alias("bonus_payment"),
-        F.sum("bonus_grant").alias("bonus_grant"),
-    )
+    return grouped.join(r, "restaurant_id")
 
 
 def settlement_measures(groups: DataFrame, count: str = "items") -> DataFrame:
@@ -96,7 +92,7 @@ def broken_rules(date_col: str | None = "settlement_date", year_floor: int | Non
 def daily_settlement(snow: Snowflake, count: str = "items") -> tuple[DataFrame, DataFrame]:
     """dm_settlement_report rows before id assignment, and the rows failing
     the range checks.  Columns include restaurant_key for upserts by business key."""
-    groups = settlement_groups(closed_order_sums(snow.facts, snow.orders), snow.timestamps, snow.restaurants, "day")
+    groups = settlement_groups(closed_order_sums(snow.fact_lines, snow.resolved_orders), snow.restaurants, "day")
     rows = settlement_measures(groups.withColumnRenamed("date", "settlement_date"), count).withColumn("rules", broken_rules())
     good = rows.where(F.size("rules") == 0).drop("rules")
     return good, rows.where(F.size("rules") > 0)
@@ -111,7 +107,7 @@ def settlement_report(snow: Snowflake, count: str = "items") -> DataFrame:
 
 
 def monthly_settlement(snow: Snowflake) -> DataFrame:
-    groups = settlement_groups(closed_order_sums(snow.facts, snow.orders), snow.timestamps, snow.restaurants, "month")
+    groups = settlement_groups(closed_order_sums(snow.fact_lines, snow.resolved_orders), snow.restaurants, "month")
     rows = settlement_measures(
         groups.withColumnRenamed("year", "settlement_year").withColumnRenamed("month", "settlement_month")
     ).withColumn("rules", broken_rules(date_col=None, year_floor=2022))

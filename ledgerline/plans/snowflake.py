@@ -9,6 +9,8 @@ parents are unknown are returned as pending instead of being dropped.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,37 +153,54 @@ def latest_orders(order_docs: DataFrame, pick: str = "latest") -> DataFrame:
     return _pick(order_versions(order_docs), pick).select("order_key", "order_status", "restaurant_key", "user_key", "ts")
 
 
-def timestamps_dimension(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Calendar rows for distinct order times.  Returns (timestamps, times
-    outside the calendar range [2020, 2500))."""
-    times = orders.select("ts").distinct().select(
+def calendar_rows(orders: DataFrame) -> DataFrame:
+    """Distinct order times with their calendar parts."""
+    return orders.select("ts").distinct().select(
         "ts", F.year("ts").alias("year"), F.month("ts").alias("month"), F.dayofmonth("ts").alias("day"),
         T.time_of_day(F.col("ts")).alias("time"), F.to_date("ts").alias("date"),
     )
-    in_range = (F.col("year") >= 2020) & (F.col("year") < 2500)
-    return rank_ids(times.where(in_range), ["ts"]).select("id", "ts", "year", "month", "day", "time", "date"), times.where(~in_range)
 
 
-def orders_dimension(orders: DataFrame, restaurants: DataFrame, users: DataFrame, timestamps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Resolve each order's restaurant, user and time.  Returns (loaded,
-    pending) where pending names the missing parents."""
+def in_calendar_range(year: F.Column) -> F.Column:
+    """Calendar rows are kept for years in [2020, 2500)."""
+    return (year >= 2020) & (year < 2500)
+
+
+def timestamps_dimension(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Calendar rows for distinct order times.  Returns (timestamps, times
+    outside the calendar range)."""
+    times = calendar_rows(orders)
+    ok = in_calendar_range(F.col("year"))
+    return rank_ids(times.where(ok), ["ts"]).select("id", "ts", "year", "month", "day", "time", "date"), times.where(~ok)
+
+
+def resolve_orders(orders: DataFrame, restaurants: DataFrame, user_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Attach each order's restaurant id and check its user exists.  Returns
+    (resolved orders, pending orders naming the missing parents).  Only the
+    small restaurant dimension carries ids here; users are checked by key."""
     r = restaurants.select(F.col("restaurant_id").alias("restaurant_key"), F.col("id").alias("restaurant_id"))
-    u = users.select(F.col("user_id").alias("user_key"), F.col("id").alias("user_id"))
-    t = timestamps.select("ts", F.col("id").alias("timestamp_id"))
+    u = user_keys.select(F.col("user_id").alias("user_key"), F.lit(True).alias("_user_found"))
     joined = orders.join(r, "restaurant_key", "left").join(u, "user_key", "left")
     missing = F.concat_ws(
         ",",
         F.when(F.col("restaurant_id").isNull(), F.lit("restaurant")),
-        F.when(F.col("user_id").isNull(), F.lit("user")),
+        F.when(F.col("_user_found").isNull(), F.lit("user")),
     )
-    pending = joined.where(F.col("restaurant_id").isNull() | F.col("user_id").isNull()).select(
+    pending = joined.where(F.col("restaurant_id").isNull() | F.col("_user_found").isNull()).select(
         "order_key", "restaurant_key", "user_key", missing.alias("missing")
     )
-    resolved = joined.where(F.col("restaurant_id").isNotNull() & F.col("user_id").isNotNull()).join(t, "ts", "left")
-    loaded = rank_ids(
-        resolved.select("order_key", "order_status", "restaurant_id", "timestamp_id", "user_id"), ["order_key"]
+    resolved = joined.where(F.col("restaurant_id").isNotNull() & F.col("_user_found").isNotNull()).drop("_user_found")
+    return resolved, pending
+
+
+def orders_dimension(resolved: DataFrame, users: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """dm_orders: resolved orders with user and timestamp surrogate ids."""
+    u = users.select(F.col("user_id").alias("user_key"), F.col("id").alias("user_id"))
+    t = timestamps.select("ts", F.col("id").alias("timestamp_id"))
+    rows = resolved.join(u, "user_key").join(t, "ts", "left")
+    return rank_ids(
+        rows.select("order_key", "order_status", "restaurant_id", "timestamp_id", "user_id"), ["order_key"]
     ).select("id", "order_key", "order_status", "restaurant_id", "timestamp_id", "user_id")
-    return loaded, pending
 
 
 # -- facts --------------------------------------------------------------------
@@ -210,60 +229,73 @@ def product_ids(products: DataFrame) -> DataFrame:
     return products.groupBy("product_id").agg(F.max("id").alias("product_sid"))
 
 
-def sales_facts(events: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Facts for valid events whose order and every product are known.
-    Returns (facts, pending events with their reason)."""
-    valid = events.where("valid")
-    o = orders.select(F.col("order_key"), F.col("id").alias("order_sid"))
-    with_order = valid.select("event_id", "order_key", "lines").join(o, "order_key", "left")
-    lines = with_order.select(
-        "event_id", "order_key", "order_sid", F.posexplode("lines").alias("line_no", "line")
-    ).join(product_ids(products), F.col("line.product_id") == F.col("product_id"), "left")
-    per_event = lines.groupBy("event_id").agg(F.count_if(F.col("product_sid").isNull()).alias("unknown_products"))
-    events_state = with_order.select("event_id", "order_key", "order_sid").join(per_event, "event_id", "left").withColumn(
+def sale_lines(events: DataFrame, order_keys: DataFrame, product_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of valid events whose order and every product are known, by
+    business keys.  Returns (lines, pending events with their reason).
+
+    An event's lines load all together or not at all: unknown products are
+    counted per event with a grouped aggregate, so no event is split."""
+    valid = events.where("valid").select("event_id", "order_key", "lines")
+    known_orders = order_keys.select("order_key", F.lit(True).alias("_order_found"))
+    known_products = product_keys.select(F.col("product_id").alias("product_key"), F.lit(True).alias("_product_found"))
+    with_order = valid.join(known_orders, "order_key", "left")
+    exploded = with_order.select(
+        "event_id", "order_key", "_order_found", F.posexplode("lines").alias("line_no", "line")
+    ).withColumn("product_key", F.col("line.product_id")).join(known_products, "product_key", "left")
+    per_event = exploded.groupBy("event_id").agg(F.count_if(F.col("_product_found").isNull()).alias("unknown_products"))
+    state = with_order.select("event_id", "order_key", "_order_found").join(per_event, "event_id", "left").withColumn(
         "unknown_products", F.coalesce("unknown_products", F.lit(0))
     )
     reason = F.concat_ws(
         ",",
-        F.when(F.col("order_sid").isNull(), F.lit("order")),
+        F.when(F.col("_order_found").isNull(), F.lit("order")),
         F.when(F.col("unknown_products") > 0, F.lit("product")),
     )
-    pending = events_state.where(F.col("order_sid").isNull() | (F.col("unknown_products") > 0)).select(
+    pending = state.where(F.col("_order_found").isNull() | (F.col("unknown_products") > 0)).select(
         "event_id", "order_key", reason.alias("reason"), F.col("unknown_products").cast("int").alias("unknown_products")
     )
-    loadable = events_state.where(F.col("order_sid").isNotNull() & (F.col("unknown_products") == 0)).select("event_id")
-    rows = lines.join(loadable, "event_id", "left_semi").select(
+    loadable = state.where(F.col("_order_found").isNotNull() & (F.col("unknown_products") == 0)).select("event_id")
+    lines = exploded.join(loadable, "event_id", "left_semi").select(
         "event_id",
         F.col("line_no").cast("int").alias("line_no"),
-        F.col("product_sid").alias("product_id"),
-        F.col("order_sid").alias("order_id"),
+        "order_key",
+        "product_key",
         F.col("line.quantity").alias("count"),
         F.col("line.price").alias("price"),
         F.col("line.product_cost").alias("total_sum"),
         F.col("line.bonus_payment").alias("bonus_payment"),
         F.col("line.bonus_grant").alias("bonus_grant"),
     )
-    facts = rank_ids(rows, ["event_id", "line_no"]).select(
+    return lines, pending
+
+
+def sales_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """fct_product_sales: loadable lines with order and product surrogate ids."""
+    o = orders.select("order_key", F.col("id").alias("order_id"))
+    p = product_ids(products).withColumnRenamed("product_id", "product_key")
+    rows = lines.join(o, "order_key").join(p, "product_key").select(
+        "event_id", "line_no", F.col("product_sid").alias("product_id"), "order_id",
+        "count", "price", "total_sum", "bonus_payment", "bonus_grant",
+    )
+    return rank_ids(rows, ["event_id", "line_no"]).select(
         "id", "event_id", "line_no", "product_id", "order_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant"
     )
-    return facts, pending
 
 
 # -- the whole detail layer -------------------------------------------------------
 
 class Snowflake:
-    """The six detail tables built from whole source tables, plus pending rows."""
+    """The six detail tables built from whole source tables, plus pending rows.
+
+    Tables are built on first use, so a mart that only needs business keys
+    never pays for numbering the large tables."""
 
     def __init__(self, restaurant_docs: DataFrame, user_docs: DataFrame, order_docs: DataFrame,
                  bonus_events: DataFrame, pick: str = "latest"):
-        self.users = users_dimension(user_docs, pick)
-        self.restaurants = restaurants_dimension(restaurant_docs, pick)
-        self.products, self.pending_products = products_dimension(restaurant_docs, self.restaurants)
-        self.order_rows = latest_orders(order_docs, pick)
-        self.timestamps, self.bad_times = timestamps_dimension(self.order_rows)
-        self.orders, self.pending_orders = orders_dimension(self.order_rows, self.restaurants, self.users, self.timestamps)
-        self.events = transaction_events(bonus_events)
-        self.facts, self.pending_events = sales_facts(self.events, self.orders, self.products)
+        self.restaurant_docs, self.user_docs, self.order_docs, self.bonus_events = (
+            restaurant_docs, user_docs, order_docs, bonus_events,
+        )
+        self.pick = pick
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, pick: str = "latest") -> "Snowflake":
@@ -275,11 +307,86 @@ class Snowflake:
             pick,
         )
 
+    @cached_property
+    def user_rows(self) -> DataFrame:
+        return _pick(user_versions(self.user_docs), self.pick).select("user_id", "user_name", "user_login")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return rank_ids(self.user_rows, ["user_id"]).select("id", "user_id", "user_name", "user_login")
+
+    @cached_property
+    def restaurants(self) -> DataFrame:
+        return restaurants_dimension(self.restaurant_docs, self.pick)
+
+    @cached_property
+    def _products(self) -> tuple[DataFrame, DataFrame]:
+        return products_dimension(self.restaurant_docs, self.restaurants)
+
+    @property
+    def products(self) -> DataFrame:
+        return self._products[0]
+
+    @property
+    def pending_products(self) -> DataFrame:
+        return self._products[1]
+
+    @cached_property
+    def product_keys(self) -> DataFrame:
+        """Business keys of products on the menu of a known restaurant."""
+        items = menu_items(self.restaurant_docs).select("restaurant_id", "product_id")
+        known = self.restaurants.select("restaurant_id")
+        return items.join(known, "restaurant_id", "left_semi").select("product_id").distinct()
+
+    @cached_property
+    def order_rows(self) -> DataFrame:
+        return latest_orders(self.order_docs, self.pick)
+
+    @cached_property
+    def _resolved(self) -> tuple[DataFrame, DataFrame]:
+        return resolve_orders(self.order_rows, self.restaurants, self.user_rows)
+
+    @property
+    def resolved_orders(self) -> DataFrame:
+        return self._resolved[0]
+
+    @property
+    def pending_orders(self) -> DataFrame:
+        return self._resolved[1]
+
+    @cached_property
+    def timestamps(self) -> DataFrame:
+        return timestamps_dimension(self.order_rows)[0]
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return orders_dimension(self.resolved_orders, self.users, self.timestamps)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return transaction_events(self.bonus_events)
+
+    @cached_property
+    def _lines(self) -> tuple[DataFrame, DataFrame]:
+        return sale_lines(self.events, self.resolved_orders.select("order_key"), self.product_keys)
+
+    @property
+    def fact_lines(self) -> DataFrame:
+        return self._lines[0]
+
+    @property
+    def pending_events(self) -> DataFrame:
+        return self._lines[1]
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return sales_facts(self.fact_lines, self.orders, self.products)
+
 
-def order_totals(facts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each order's total from its facts, with its business key and status."""
-    per_order = facts.groupBy("order_id").agg(F.sum("total_sum").alias("order_total"), F.count(F.lit(1)).alias("lines"))
-    return per_order.join(orders.select(F.col("id").alias("order_id"), "order_key", "order_status"), "order_id").select(
+def order_totals(fact_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order's total from its fact lines, with its business key and status."""
+    per_order = fact_lines.groupBy("order_key").agg(F.sum("total_sum").alias("order_total"), F.count(F.lit(1)).alias("lines"))
+    return per_order.join(orders.select("order_key", "order_status"), "order_key").select(
         "order_key", "order_status", F.col("order_total").cast(M.MONEY).alias("order_total"), F.col("lines").cast("int").alias("lines")
     )
 
@@ -321,4 +428,4 @@ def pending_sales_events_query(spark: SparkSession, source_dir: str) -> DataFram
 
 def order_totals_query(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Snowflake.from_sources(spark, source_dir)
-    return order_totals(s.facts, s.orders)
+    return order_totals(s.fact_lines, s.resolved_orders)
