@@ -92,7 +92,7 @@ def broken_rules(date_col: str | None = "settlement_date", year_floor: int | Non
 def daily_settlement(snow: Snowflake, count: str = "items") -> tuple[DataFrame, DataFrame]:
     """dm_settlement_report rows before id assignment, and the rows failing
     the range checks.  Columns include restaurant_key for upserts by business key."""
-    groups = settlement_groups(closed_order_sums(snow.fact_lines, snow.resolved_orders), snow.restaurants, "day")
+    groups = settlement_groups(closed_order_sums(snow.fact_lines, snow.settled_orders), snow.restaurants, "day")
     rows = settlement_measures(groups.withColumnRenamed("date", "settlement_date"), count).withColumn("rules", broken_rules())
     good = rows.where(F.size("rules") == 0).drop("rules")
     return good, rows.where(F.size("rules") > 0)
@@ -107,7 +107,7 @@ def settlement_report(snow: Snowflake, count: str = "items") -> DataFrame:
 
 
 def monthly_settlement(snow: Snowflake) -> DataFrame:
-    groups = settlement_groups(closed_order_sums(snow.fact_lines, snow.resolved_orders), snow.restaurants, "month")
+    groups = settlement_groups(closed_order_sums(snow.fact_lines, snow.settled_orders), snow.restaurants, "month")
     rows = settlement_measures(
         groups.withColumnRenamed("year", "settlement_year").withColumnRenamed("month", "settlement_month")
     ).withColumn("rules", broken_rules(date_col=None, year_floor=2022))

@@ -21,6 +21,12 @@ from ..operators.ids import rank_ids
 from ..operators.latest import pick_per_key
 from ..sources.tables import read_table
 
+# Row order that numbers each dimension: the business key first; the other
+# columns only order rows whose key repeats.
+USER_ORDER = ["user_id", "user_name", "user_login"]
+RESTAURANT_ORDER = ["restaurant_id", "restaurant_name", "active_from"]
+ORDER_ORDER = ["order_key", "order_status", "restaurant_id", "user_key", "ts"]
+
 MENU_ITEM = "struct<_id: string, name: string, price: decimal(19,5)>"
 SALE_LINE = (
     "struct<product_id: string, product_name: string, price: decimal(19,5), quantity: int, "
@@ -102,7 +108,7 @@ def invalid_versions(versions: DataFrame) -> DataFrame:
 
 def users_dimension(user_docs: DataFrame, pick: str = "latest") -> DataFrame:
     latest = _pick(user_versions(user_docs), pick)
-    return rank_ids(latest.select("user_id", "user_name", "user_login"), ["user_id"]).select(
+    return rank_ids(latest.select("user_id", "user_name", "user_login"), USER_ORDER).select(
         "id", "user_id", "user_name", "user_login"
     )
 
@@ -110,7 +116,7 @@ def users_dimension(user_docs: DataFrame, pick: str = "latest") -> DataFrame:
 def restaurants_dimension(restaurant_docs: DataFrame, pick: str = "latest") -> DataFrame:
     latest = _pick(restaurant_versions(restaurant_docs), pick)
     rows = latest.select("restaurant_id", "restaurant_name", F.col("doc_ts").alias("active_from"), T.open_end().alias("active_to"))
-    return rank_ids(rows, ["restaurant_id"]).select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
+    return rank_ids(rows, RESTAURANT_ORDER).select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
 
 
 def menu_items(restaurant_docs: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def products_dimension(restaurant_docs: DataFrame, restaurants: DataFrame) -> tu
         items.select("restaurant_id", "product_id", "update_ts", "object_value", "neg_pos", "product_name", "product_price", "doc_ts"),
         ["restaurant_id", "product_id"], ["update_ts", "object_value", "neg_pos"], latest=True,
     )
-    parents = restaurants.select(F.col("restaurant_id"), F.col("id").alias("restaurant_sid"))
+    parents = lookup_ids(restaurants, "restaurant_id", "restaurant_sid")
     joined = latest.join(parents, "restaurant_id", "left")
     pending = joined.where(F.col("restaurant_sid").isNull()).select("restaurant_id", "product_id")
     rows = joined.where(F.col("restaurant_sid").isNotNull()).select(
@@ -178,8 +184,8 @@ def resolve_orders(orders: DataFrame, restaurants: DataFrame, user_keys: DataFra
     """Attach each order's restaurant id and check its user exists.  Returns
     (resolved orders, pending orders naming the missing parents).  Only the
     small restaurant dimension carries ids here; users are checked by key."""
-    r = restaurants.select(F.col("restaurant_id").alias("restaurant_key"), F.col("id").alias("restaurant_id"))
-    u = user_keys.select(F.col("user_id").alias("user_key"), F.lit(True).alias("_user_found"))
+    r = lookup_ids(restaurants, "restaurant_id", "_sid").toDF("restaurant_key", "restaurant_id")
+    u = user_keys.select(F.col("user_id").alias("user_key")).distinct().withColumn("_user_found", F.lit(True))
     joined = orders.join(r, "restaurant_key", "left").join(u, "user_key", "left")
     missing = F.concat_ws(
         ",",
@@ -195,12 +201,16 @@ def resolve_orders(orders: DataFrame, restaurants: DataFrame, user_keys: DataFra
 
 def orders_dimension(resolved: DataFrame, users: DataFrame, timestamps: DataFrame) -> DataFrame:
     """dm_orders: resolved orders with user and timestamp surrogate ids."""
-    u = users.select(F.col("user_id").alias("user_key"), F.col("id").alias("user_id"))
+    u = lookup_ids(users, "user_id", "_sid").toDF("user_key", "user_id")
     t = timestamps.select("ts", F.col("id").alias("timestamp_id"))
-    rows = resolved.join(u, "user_key").join(t, "ts", "left")
-    return rank_ids(
-        rows.select("order_key", "order_status", "restaurant_id", "timestamp_id", "user_id"), ["order_key"]
-    ).select("id", "order_key", "order_status", "restaurant_id", "timestamp_id", "user_id")
+    numbered = rank_ids(resolved.select("order_key", "order_status", "restaurant_id", "user_key", "ts"), ORDER_ORDER)
+    rows = numbered.join(u, "user_key").join(t, "ts", "left")
+    return rows.select("id", "order_key", "order_status", "restaurant_id", "timestamp_id", "user_id")
+
+
+def first_order_per_key(resolved: DataFrame) -> DataFrame:
+    """The resolved order row that takes the lowest id when an order key repeats."""
+    return pick_per_key(resolved, ["order_key"], ORDER_ORDER[1:], latest=False)
 
 
 # -- facts --------------------------------------------------------------------
@@ -224,6 +234,11 @@ def transaction_events(bonus_events: DataFrame) -> DataFrame:
     )
 
 
+def lookup_ids(dim: DataFrame, key: str, id_name: str) -> DataFrame:
+    """Business key to surrogate id for lookups; a repeated key resolves to its lowest id."""
+    return dim.groupBy(key).agg(F.min("id").alias(id_name))
+
+
 def product_ids(products: DataFrame) -> DataFrame:
     """Product business key to surrogate id; a key on several menus takes the highest id."""
     return products.groupBy("product_id").agg(F.max("id").alias("product_sid"))
@@ -236,8 +251,8 @@ def sale_lines(events: DataFrame, order_keys: DataFrame, product_keys: DataFrame
     An event's lines load all together or not at all: unknown products are
     counted per event with a grouped aggregate, so no event is split."""
     valid = events.where("valid").select("event_id", "order_key", "lines")
-    known_orders = order_keys.select("order_key", F.lit(True).alias("_order_found"))
-    known_products = product_keys.select(F.col("product_id").alias("product_key"), F.lit(True).alias("_product_found"))
+    known_orders = order_keys.select("order_key").distinct().withColumn("_order_found", F.lit(True))
+    known_products = product_keys.select(F.col("product_id").alias("product_key")).distinct().withColumn("_product_found", F.lit(True))
     with_order = valid.join(known_orders, "order_key", "left")
     exploded = with_order.select(
         "event_id", "order_key", "_order_found", F.posexplode("lines").alias("line_no", "line")
@@ -271,7 +286,7 @@ def sale_lines(events: DataFrame, order_keys: DataFrame, product_keys: DataFrame
 
 def sales_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """fct_product_sales: loadable lines with order and product surrogate ids."""
-    o = orders.select("order_key", F.col("id").alias("order_id"))
+    o = lookup_ids(orders, "order_key", "order_id")
     p = product_ids(products).withColumnRenamed("product_id", "product_key")
     rows = lines.join(o, "order_key").join(p, "product_key").select(
         "event_id", "line_no", F.col("product_sid").alias("product_id"), "order_id",
@@ -346,6 +361,11 @@ class Snowflake:
     def _resolved(self) -> tuple[DataFrame, DataFrame]:
         return resolve_orders(self.order_rows, self.restaurants, self.user_rows)
 
+    @cached_property
+    def settled_orders(self) -> DataFrame:
+        """One resolved row per order key: the one its facts are attached to."""
+        return first_order_per_key(self.resolved_orders)
+
     @property
     def resolved_orders(self) -> DataFrame:
         return self._resolved[0]
@@ -428,4 +448,4 @@ def pending_sales_events_query(spark: SparkSession, source_dir: str) -> DataFram
 
 def order_totals_query(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Snowflake.from_sources(spark, source_dir)
-    return order_totals(s.fact_lines, s.resolved_orders)
+    return order_totals(s.fact_lines, s.settled_orders)

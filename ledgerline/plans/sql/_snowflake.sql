@@ -14,7 +14,7 @@ users_l AS (
   QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, object_value DESC) = 1
 ),
 users AS (
-  SELECT row_number() OVER (ORDER BY user_id) AS id, user_id, user_name, user_login FROM users_l
+  SELECT row_number() OVER (ORDER BY user_id, user_name, user_login) AS id, user_id, user_name, user_login FROM users_l
 ),
 rest_v AS (
   SELECT object_id, update_ts, object_value,
@@ -38,7 +38,7 @@ rest_l AS (
   QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, object_value DESC) = 1
 ),
 restaurants AS (
-  SELECT row_number() OVER (ORDER BY restaurant_id) AS id, restaurant_id, restaurant_name,
+  SELECT row_number() OVER (ORDER BY restaurant_id, restaurant_name, doc_ts) AS id, restaurant_id, restaurant_name,
     doc_ts AS active_from, TIMESTAMP '2099-12-31 00:00:00' AS active_to
   FROM rest_l
 ),
@@ -56,7 +56,7 @@ items_l AS (
 products AS (
   SELECT row_number() OVER (ORDER BY i.restaurant_id, i.product_id) AS id, i.product_id, i.product_name, i.product_price,
     i.doc_ts AS active_from, TIMESTAMP '2099-12-31 00:00:00' AS active_to, r.id AS restaurant_id, i.restaurant_id AS restaurant_key
-  FROM items_l i JOIN restaurants r ON r.restaurant_id = i.restaurant_id
+  FROM items_l i JOIN (SELECT restaurant_id, min(id) AS id FROM restaurants GROUP BY restaurant_id) r ON r.restaurant_id = i.restaurant_id
 ),
 orders_v AS (
   SELECT object_id, update_ts, object_value,
@@ -82,14 +82,17 @@ timestamps AS (
     CAST(day(ts) AS INT) AS day, strftime(ts, '%H:%M:%S') AS time, CAST(ts AS DATE) AS date
   FROM (SELECT DISTINCT ts FROM orders_l WHERE year(ts) >= 2020 AND year(ts) < 2500)
 ),
+restaurant_ids AS (SELECT restaurant_id, min(id) AS id FROM restaurants GROUP BY restaurant_id),
+user_ids AS (SELECT user_id, min(id) AS id FROM users GROUP BY user_id),
 orders AS (
-  SELECT row_number() OVER (ORDER BY o.order_key) AS id, o.order_key, o.order_status,
+  SELECT row_number() OVER (ORDER BY o.order_key, o.order_status, r.id, o.user_key, o.ts) AS id, o.order_key, o.order_status,
     r.id AS restaurant_id, t.id AS timestamp_id, u.id AS user_id
   FROM orders_l o
-  JOIN restaurants r ON r.restaurant_id = o.restaurant_key
-  JOIN users u ON u.user_id = o.user_key
+  JOIN restaurant_ids r ON r.restaurant_id = o.restaurant_key
+  JOIN user_ids u ON u.user_id = o.user_key
   LEFT JOIN timestamps t ON t.ts = o.ts
 ),
+order_ids AS (SELECT order_key, min(id) AS id FROM orders GROUP BY order_key),
 events_v AS (
   SELECT id AS event_id, event_value, json_extract_string(event_value, '$.order_id') AS order_key
   FROM bonus_events
@@ -119,7 +122,7 @@ event_state AS (
   SELECT e.event_id, e.order_key, o.id AS order_sid,
     (SELECT count(*) FROM lines l LEFT JOIN product_ids p ON p.product_id = l.product_key
       WHERE l.event_id = e.event_id AND p.product_sid IS NULL) AS unknown_products
-  FROM events_v e LEFT JOIN orders o ON o.order_key = e.order_key
+  FROM events_v e LEFT JOIN order_ids o ON o.order_key = e.order_key
 ),
 facts AS (
   SELECT row_number() OVER (ORDER BY l.event_id, l.line_no) AS id, l.event_id, l.line_no,
