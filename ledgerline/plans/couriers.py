@@ -311,12 +311,19 @@ def _positions(page: DataFrame, offset: int) -> DataFrame:
 # -- whole-table queries --------------------------------------------------------
 
 def _stored_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_deliveries(read_table(spark, source_dir, "delivery_feed"))
+    """Stored delivery payloads without their ids, which no report reads."""
+    return delivery_classes(read_table(spark, source_dir, "delivery_feed")).drop("payload_hash")
+
+
+def typed_deliveries(stored: DataFrame) -> DataFrame:
+    """Parsed stored deliveries, checkpointed once: ratings, pricing and the
+    ledger all read them, and parsing is the costly step."""
+    return parse_deliveries(stored).checkpoint(eager=True)
 
 
 def _courier_inputs(spark: SparkSession, source_dir: str):
     stored = _stored_deliveries(spark, source_dir)
-    deliveries = parse_deliveries(stored)
+    deliveries = typed_deliveries(stored)
     ratings = monthly_ratings(deliveries)
     couriers = courier_dimension(stage_couriers(read_table(spark, source_dir, "courier_feed")))
     return deliveries, ratings, couriers
@@ -327,7 +334,7 @@ def stg_couriers_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_deliveries_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored_deliveries(spark, source_dir)
+    return stage_deliveries(read_table(spark, source_dir, "delivery_feed"))
 
 
 def dds_couriers_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,7 +350,7 @@ def rating_gaps_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_couriers_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    deliveries = parse_deliveries(_stored_deliveries(spark, source_dir))
+    deliveries = typed_deliveries(_stored_deliveries(spark, source_dir))
     return price_deliveries(deliveries, monthly_ratings(deliveries))
 
 
@@ -358,7 +365,7 @@ def courier_ledger_literal_query(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def courier_ledger_by_order_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    deliveries = latest_per_order(_stored_deliveries(spark, source_dir))
+    deliveries = latest_per_order(_stored_deliveries(spark, source_dir)).checkpoint(eager=True)
     ratings = monthly_ratings(deliveries)
     couriers = courier_dimension(stage_couriers(read_table(spark, source_dir, "courier_feed")))
     return courier_ledger(price_deliveries(deliveries, ratings), ratings, couriers)
