@@ -37,12 +37,14 @@ def after_document_cursor(docs: DataFrame, cursor_ts: dt.datetime, cursor_key: s
     return docs.where((F.col("update_ts") > ts) | ((F.col("update_ts") == ts) & (F.col("object_id") > F.lit(cursor_key))))
 
 
-def document_cursor(docs: DataFrame, previous: tuple[dt.datetime, str]) -> tuple[dt.datetime, str]:
-    """Greatest (update_ts, object_id) of the rows read; an empty read keeps the previous cursor."""
+def document_cursor(docs: DataFrame, previous: tuple[dt.datetime, str] | None) -> tuple[dt.datetime, str]:
+    """Greatest (update_ts, object_id) of the rows read; an empty read keeps
+    the previous cursor, and no cursor yet means the start value."""
     top = docs.agg(F.max(F.struct("update_ts", "object_id")).alias("m")).first()["m"]
     if top is None:
-        return previous
-    return max(previous, (top["update_ts"], top["object_id"]))
+        return previous or start_cursor()
+    here = (top["update_ts"], top["object_id"])
+    return here if previous is None else max(previous, here)
 
 
 def start_cursor() -> tuple[dt.datetime, str]:
@@ -122,7 +124,7 @@ def land_documents(store: TableStore, workflow: str, docs: DataFrame, limit: int
     quarantine = store.read(f"quarantine_{workflow}")
     bad_all = bad if quarantine is None else quarantine.unionByName(bad).distinct()
     tables[f"quarantine_{workflow}"] = store.stage(f"quarantine_{workflow}", bad_all)
-    store.commit(tables, {workflow: _encode(document_cursor(batch, cursor or start_cursor()))})
+    store.commit(tables, {workflow: _encode(document_cursor(batch, cursor))})
     return n
 
 
