@@ -3,16 +3,17 @@
 A window is a fixed number of consecutive items (words or bytes) of one document.
 Its minimiser is the smallest hash among its short runs of items, and equal windows
 have equal minimisers.  Neighbouring windows mostly share theirs, so they travel as
-one *stretch*.  Three steps narrow the work:
+one *stretch*.  Two steps find the repeated windows:
 
-1. ``candidates``: only hashes of minimisers travel.  A stretch whose minimiser is
-   nowhere else has no repeated window and is out.
-2. ``compare``: each remaining stretch travels as one packed string to the bucket
-   of its minimiser, where a function given by the caller judges its windows.
-3. ``covered``: what the judged windows cover in each document.
+1. ``meet``: hashes of each stretch's minimiser and content go to the minimiser's
+   bucket.  That settles stretches that are equal as a whole, and those whose
+   minimiser is nowhere else.
+2. ``compare``: stretches that have the minimiser but not all content in common with
+   another travel as packed strings to the bucket, where a function given by the
+   caller judges each window.
 
-Equal stretches within one slice of the input are settled there and only one goes on,
-so a passage in any share of all documents never piles up in one bucket.
+Equal stretches of one part of the input are settled there and only one goes on, so
+a passage in any share of all documents never piles up in one bucket.
 """
 
 from __future__ import annotations
@@ -90,8 +91,8 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:-rest], x[rest:]) if rest else x
 
 
-def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool) -> Stretches:
-    """All stretches of a batch of documents."""
+def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool, only: np.ndarray | None = None) -> Stretches:
+    """The stretches of a batch of documents: all, or ``only`` some of them."""
     data, offsets = text_bytes(batch.column("text"))
     if windows.words:
         first, last, rows = word_spans(data, offsets)
@@ -113,6 +114,8 @@ def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool) -> Stret
     change[1:-1] = (smallest[1:] != smallest[:-1]) | (grams[: len(smallest) - 1] == smallest[:-1]) | ~(whole[1:] & whole[:-1])
     start = np.flatnonzero(change[:-1] & whole)
     stop = np.flatnonzero(change[1:] & whole) + 1
+    if only is not None:
+        start, stop = start[only], stop[only]
     end = stop - 1 + windows.size
     row = np.searchsorted(rows, start, side="right") - 1
     out = Stretches(batch.column("doc_id").to_numpy()[row], start - rows[row], stop - start, smallest[start], mix((total[end] - total[start]) * down[start]), np.zeros(len(start), bool))
@@ -130,24 +133,48 @@ def equal_groups(found: Stretches) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], (m[1:] != m[:-1]) | (c[1:] != c[:-1])])) if len(order) else order
 
 
-def pack(found: Stretches) -> bytes:
-    """Columns as differences, which compress well, then the texts."""
-    parts = [np.diff(getattr(found, c), prepend=0).tobytes() if c in ("doc", "start") else getattr(found, c).tobytes() for c in COLUMNS]
+def planes(values: np.ndarray, width: int = 8) -> bytes:
+    """The lowest ``width`` bytes of each number, all first bytes first, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def zigzag(values: np.ndarray) -> np.ndarray:
+    """Differences of neighbours as small numbers without a sign."""
+    step = np.diff(values, prepend=0)
+    return step << 1 ^ step >> 63
+
+
+#: Bytes kept of each column; a minimiser needs few beside its bucket.
+WIDTHS = {"doc": 8, "start": 8, "count": 8, "minimiser": 4, "content": 6}
+
+
+def pack(found: Stretches, buckets: int) -> bytes:
+    columns = {"doc": zigzag(found.doc), "start": zigzag(found.start), "count": found.count, "minimiser": found.minimiser // np.uint64(buckets), "content": found.content}
+    parts = [planes(columns[c], width) for c, width in WIDTHS.items()] + [found.several.tobytes()]
     if found.text is not None:
-        parts += [np.array([len(t) for t in found.text], np.int64).tobytes(), *found.text]
+        parts += [planes(np.array([len(t) for t in found.text], np.int64)), *found.text]
     return zstandard.ZstdCompressor(level=1).compress(b"".join(parts))
 
 
-def unpack(packed: bytes, size: int) -> Stretches:
-    data, at, columns = zstandard.ZstdDecompressor().decompress(packed), 0, []
-    for name, kind in COLUMNS.items():
-        values = np.frombuffer(data, kind, size, at)
-        columns.append(np.cumsum(values) if name in ("doc", "start") else values)
-        at += values.nbytes
-    if at == len(data):
-        return Stretches(*columns)
-    ends = np.cumsum(np.frombuffer(data, np.int64, size, at)) + at + 8 * size
-    return Stretches(*columns, [data[i:j] for i, j in zip([at + 8 * size, *ends[:-1].tolist()], ends.tolist(), strict=True)])
+def unpack(packed: bytes, size: int, bucket: int, with_text: bool) -> Stretches:
+    data, at = zstandard.ZstdDecompressor().decompress(packed), 0
+
+    def column(width: int) -> np.ndarray:
+        nonlocal at
+        out = np.zeros((size, 8), np.uint8)
+        out[:, :width] = np.frombuffer(data, np.uint8, width * size, at).reshape(width, size).T
+        at += width * size
+        return out.view("<i8")[:, 0]
+
+    doc, start, count, minimiser, content = (column(width) for width in WIDTHS.values())
+    back = lambda step: np.cumsum(step >> 1 ^ -(step & 1))
+    several = np.frombuffer(data, np.bool_, size, at)
+    at += size
+    out = Stretches(back(doc), back(start), count, minimiser.view(np.uint64) << np.uint64(32) | np.uint64(bucket), content.view(np.uint64), several)
+    if with_text:
+        ends = np.cumsum(column(8)) + at
+        out.text = [data[i:j] for i, j in zip([at, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+    return out
 
 
 def joined(parts: list[Stretches]) -> Stretches:
@@ -161,86 +188,80 @@ def _send(found: Stretches, buckets: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     here, at = np.unique(bucket[order], return_index=True)
     parts = [found.take(part) for part in np.split(order, at[1:])] if len(here) else []
-    return pa.RecordBatch.from_arrays([pa.array(here, pa.int32()), pa.array([len(p.doc) for p in parts], pa.int32()), pa.array([pack(p) for p in parts], pa.binary())], names=["bucket", "size", "packed"])
+    return pa.RecordBatch.from_arrays([pa.array(here, pa.int32()), pa.array([len(p.doc) for p in parts], pa.int32()), pa.array([pack(p, buckets) for p in parts], pa.binary())], names=BLOB_NAMES)
 
 
-def _received(batches: Iterator[pa.RecordBatch]) -> Stretches | None:
-    parts = [unpack(packed, size) for batch in batches for packed, size in zip(batch.column("packed").to_pylist(), batch.column("size").to_pylist(), strict=True)]
+def _received(batches: Iterator[pa.RecordBatch], with_text: bool) -> Stretches | None:
+    parts = [unpack(packed.as_py(), size, bucket, with_text) for batch in batches for bucket, size, packed in zip(batch.column("bucket").to_pylist(), batch.column("size").to_pylist(), batch.column("packed"), strict=True)]
     return joined(parts) if parts else None
 
 
-def candidates(texts: DataFrame, windows: Windows) -> DataFrame:
-    """(doc_id, start, count): stretches whose minimiser occurs in another stretch too."""
-    buckets = BUCKETS_PER_PARTITION * max(1, texts.rdd.getNumPartitions())
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            kept = []
-            for batch in slices(whole, limit=SLICE):
-                found = stretches(batch, windows, with_text=False)
-                found.content = np.zeros_like(found.content)  # minimisers alone count here
-                found.minimiser = found.minimiser >> np.uint64(16)
-                kept.append(found)
-            if kept:
-                yield _send(joined(kept), buckets)
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if found := _received(batches):
-            order = np.argsort(found.minimiser)
-            hashes = found.minimiser[order]
-            again = np.concatenate([[False], hashes[1:] == hashes[:-1]])
-            again[:-1] |= again[1:]
-            yield found.runs(order[again])
+def _with_nulls(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The batch with all columns of ``schema``."""
+    have = set(batch.schema.names)
+    return pa.RecordBatch.from_arrays([batch.column(f.name) if f.name in have else pa.nulls(batch.num_rows, f.type) for f in schema], schema=schema)
 
-    return texts.mapInArrow(send, BLOBS).repartition(buckets, "bucket").mapInArrow(meet, RUNS)
 
-
-def compare(touched: DataFrame, windows: Windows, settle: Settle, judge: Callable[[Stretches], Iterator[pa.RecordBatch]], buckets: int) -> DataFrame:
-    """(doc_id, start, count): runs of windows judged as repeated.
-
-    ``touched`` has doc_id, text and runs, the candidates of the document.
-    """
+def meet(texts: DataFrame, windows: Windows, settle: Settle, buckets: int) -> DataFrame:
+    """(doc_id, start, count, sure): repeated windows, and with ``sure`` false those still to compare."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, limit=SLICE)):
-            found = stretches(batch, windows, with_text=True)
-            chosen = batch.column("runs")
-            inner = chosen.flatten()
-            docs = np.repeat(batch.column("doc_id").to_numpy(), np.diff(chosen.offsets.to_numpy()))
-            start, count = inner.field("start").to_numpy(), inner.field("count").to_numpy()
-            # Documents keep their order, so a stretch is found by the place of its document and its start.
-            place = {d: i for i, d in enumerate(batch.column("doc_id").to_pylist())}
-            key = lambda d, s: np.array([place[x] for x in d.tolist()], np.int64) << 40 | s
-            order = np.argsort(from_ := key(docs, start))
-            at = np.searchsorted(from_[order], mine := key(found.doc, found.start), side="right") - 1
-            inside = (at >= 0) & (mine < (from_ + count)[order][np.maximum(at, 0)]) if len(order) else np.zeros(len(mine), bool)
-            found = found.take(inside)
+        for part in (part for whole in batches for part in slices(whole, limit=4 * SLICE)):
+            found = joined([stretches(batch, windows, with_text=False) for batch in slices(part, limit=SLICE)])
             done, ask = settle(found)
-            sure = found.runs(done)
-            yield pa.RecordBatch.from_arrays([pa.nulls(sure.num_rows, pa.int32()), pa.nulls(sure.num_rows, pa.int32()), pa.nulls(sure.num_rows, pa.binary()), *sure.columns], names=NAMES)
-            sent = _send(found.take(ask), buckets)
-            yield pa.RecordBatch.from_arrays([*sent.columns, *(pa.nulls(sent.num_rows, pa.int64()) for _ in range(3))], names=NAMES)
+            yield _with_nulls(found.runs(done), MIXED)
+            yield _with_nulls(_send(found.take(ask), buckets), MIXED)
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: list[pa.RecordBatch] = []
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed_only() -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(batch.column("packed").is_valid())
-                sure.append(batch.filter(batch.column("packed").is_null()).select(["doc_id", "start", "count"]))
+                known.append(batch.filter(batch.column("packed").is_null()).select(RUN_NAMES))
 
-        sure: list[pa.RecordBatch] = []
-        found = _received(packed_only())
-        yield from sure
+        mark = lambda batch, sure: batch.append_column("sure", pa.array(np.full(batch.num_rows, sure)))
+        found = _received(packed_only(), with_text=False)
+        yield from (mark(batch, True) for batch in known)
         if found:
             done, ask = settle(found)
-            yield found.runs(done)
-            yield from judge(found.take(ask))
+            yield mark(found.runs(done), True)
+            found = found.take(ask)
+            yield mark(found.runs(different_only(found)), False)
 
     # Settled runs need no bucket; their document spreads them.
-    mixed = touched.mapInArrow(send, f"{BLOBS}, {RUNS}")
-    return mixed.repartition(buckets, F.coalesce("bucket", F.col("doc_id") % buckets)).mapInArrow(meet, RUNS)
+    sent = texts.mapInArrow(send, f"{BLOBS}, {RUNS}")
+    return sent.repartition(buckets, F.coalesce("bucket", F.pmod("doc_id", F.lit(buckets)))).mapInArrow(receive, f"{RUNS}, sure boolean")
+
+
+def compare(texts: DataFrame, windows: Windows, judge: Callable[[Stretches], Iterator[pa.RecordBatch]], buckets: int) -> DataFrame:
+    """(doc_id, start, count): windows judged as repeated, of texts that come with the ``runs`` to compare."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, limit=SLICE)):
+            chosen = batch.column("runs")
+            start, count = (chosen.flatten().field(c).to_numpy() for c in ("start", "count"))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(chosen.offsets.to_numpy()))
+            numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column("text")], names=["doc_id", "text"])
+            asked = row << 40 | start
+            order = np.argsort(asked)
+            found = stretches(numbered, windows, with_text=False)
+            mine = found.doc << 40 | found.start
+            at = np.searchsorted(asked[order], mine, side="right") - 1
+            wanted = (at >= 0) & (mine < (asked + count)[order][np.maximum(at, 0)])
+            found = stretches(numbered, windows, with_text=True, only=wanted)
+            found.doc = batch.column("doc_id").to_numpy()[found.doc]
+            yield _send(found, buckets)
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := _received(batches, with_text=True):
+            yield from judge(found)
+
+    return texts.mapInArrow(send, BLOBS).repartition(buckets, "bucket").mapInArrow(receive, RUNS)
 
 
-NAMES = ["bucket", "size", "packed", "doc_id", "start", "count"]
+BLOB_NAMES, RUN_NAMES = ["bucket", "size", "packed"], ["doc_id", "start", "count"]
+MIXED = pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("packed", pa.binary()), *((c, pa.int64()) for c in RUN_NAMES)])
 
 
 def different_only(found: Stretches) -> np.ndarray:
@@ -255,18 +276,18 @@ def different_only(found: Stretches) -> np.ndarray:
 
 
 def repeated_windows(texts: DataFrame, windows: Windows, settle: Settle, judge: Callable[[Stretches], Iterator[pa.RecordBatch]], tables: WorkTables) -> DataFrame:
-    """(doc_id, text, runs) for each document with repeated windows: where runs of them start and how many windows they have."""
+    """(doc_id, text, runs) for every document: where runs of repeated windows start and how many windows they have; null if none."""
     buckets = BUCKETS_PER_PARTITION * max(1, texts.rdd.getNumPartitions())
     listed = lambda df: df.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    touched = tables.save(texts.join(listed(candidates(texts, windows)), "doc_id"), "touched")
-    found = tables.save(listed(compare(touched, windows, settle, judge, buckets)), "repeated")
-    return touched.drop("runs").join(found, "doc_id")
+    met = tables.save(meet(texts, windows, settle, buckets), "met")
+    judged = tables.save(compare(texts.join(listed(met.where("not sure")), "doc_id"), windows, judge, buckets), "judged")
+    return texts.join(listed(met.where("sure").drop("sure").union(judged)), "doc_id", "left")
 
 
-def covered(runs_of_text: list[dict], window: int) -> list[tuple[int, int]]:
+def covered(runs_of_text: list[dict] | None, window: int) -> list[tuple[int, int]]:
     """Maximal runs of items that repeated windows cover, as (start, end)."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted((r["start"], r["start"] + r["count"] - 1 + window) for r in runs_of_text):
+    for start, end in sorted((r["start"], r["start"] + r["count"] - 1 + window) for r in runs_of_text or ()):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .repeats import Stretches, Windows, covered, different_only, equal_groups, repeated_windows, runs
+from .repeats import Stretches, Windows, covered, equal_groups, repeated_windows, runs
 from .text_arrays import slices
 from .worktables import WorkTables, texts_by_id
 
 WINDOW, GRAM = 35, 8
-RESULT = "doc_id long, n_removed long, kept_text string"
+RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
 def spaced(text: Column) -> Column:
@@ -43,7 +43,6 @@ def _settle(found: Stretches) -> tuple[np.ndarray, np.ndarray]:
 def _judge(window: int):
     def run(found: Stretches) -> Iterator[pa.RecordBatch]:
         """Sort the windows of each minimiser; neighbours that are equal are repeated."""
-        found = found.take(different_only(found))
         order = np.argsort(found.minimiser, kind="stable").tolist()
         hashes, again, a = found.minimiser, [], 0
         while a < len(order):
@@ -70,14 +69,15 @@ def _judge(window: int):
 def _remove(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            removed, kept = [], []
+            count, removed, kept = [], [], []
             for text, found in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
-                words, spans = text.split(" "), covered(found, window)
+                words, spans = text.split(" ") if text else [], covered(found, window)
                 edges = [0, *(x for span in spans for x in span), len(words)]
                 left = [w for a, b in zip(edges[::2], edges[1::2], strict=True) for w in words[a:b]]
+                count.append(len(words))
                 removed.append(len(words) - len(left))
                 kept.append(" ".join(left))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["doc_id", "n_removed", "kept_text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept_text"])
 
     return run
 
@@ -92,11 +92,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, id_col:
     tables = WorkTables(documents.sparkSession, "substring-dedup")
     texts = texts_by_id(documents, id_col, text_col).withColumn("text", spaced(F.col("text")))
     found = repeated_windows(texts, Windows(window, min(GRAM, window), words=True), _settle, _judge(window), tables)
-    changed = tables.save(found.mapInArrow(_remove(window), RESULT), "changed")
-    n_words = F.when(F.col("text") == "", 0).otherwise(F.length("text") - F.length(F.translate("text", " ", "")) + 1).cast("long")
-    whole = texts.join(changed.select("doc_id"), "doc_id", "left_anti").select("doc_id", n_words.alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.col("text").alias("kept_text"))
-    left = F.when(F.col("kept_text") == "", 0).otherwise(F.length("kept_text") - F.length(F.translate("kept_text", " ", "")) + 1)
-    return whole.union(changed.select("doc_id", (left + F.col("n_removed")).cast("long"), "n_removed", "kept_text"))
+    return found.mapInArrow(_remove(window), RESULT)
 
 
 def substring_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .repeats import Stretches, Windows, covered, different_only, equal_groups, repeated_windows, runs
+from .repeats import Stretches, Windows, covered, equal_groups, repeated_windows, runs
 from .suffix_array import shared_prefix, suffix_array
 from .text_arrays import slices
 from .worktables import WorkTables, texts_by_id
@@ -52,7 +52,6 @@ def _judge(window: int):
         return runs(found.doc[owner], found.start[owner] + place - starts[owner], np.ones(len(owner), np.int64))
 
     def run(found: Stretches) -> Iterator[pa.RecordBatch]:
-        found = found.take(different_only(found))
         found = found.take(np.argsort(found.minimiser, kind="stable"))
         if not len(found.doc):
             return
@@ -71,7 +70,7 @@ def _remove(window: int):
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for doc_id, text, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs")), strict=True):
-                data, spans = text.encode(), covered(found, window)
+                data, spans = (text or "").encode(), covered(found, window)
                 edges = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((doc_id, len(data), len(data) - len(kept), len(spans), kept))
@@ -91,11 +90,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, id_col: st
     tables = WorkTables(documents.sparkSession, "suffix-dedup")
     texts = texts_by_id(documents, id_col, text_col)
     found = repeated_windows(texts, Windows(window, min(GRAM, window), words=False), _settle, _judge(window), tables)
-    changed = tables.save(found.mapInArrow(_remove(window), RESULT), "changed")
-    none = F.lit(0).cast("long")
-    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    whole = texts.join(changed.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.length(data).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), data.alias("kept"))
-    return whole.union(changed)
+    return found.mapInArrow(_remove(window), RESULT)
 
 
 def suffix_query(spark: SparkSession, source_dir: str) -> DataFrame:
