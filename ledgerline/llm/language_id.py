@@ -24,9 +24,11 @@ from .text_arrays import BYTE_HASH, mix, slices, span_hashes, text_bytes
 from .worktables import texts_by_id
 
 #: Training reads at most so many labelled documents a language, and from each one stretch of so many bytes.
-SAMPLE_ROWS, SAMPLE_BYTES = 500, 2000
+SAMPLE_ROWS, SAMPLE_BYTES = 400, 1000
 #: Rows of the weight table that n-grams and affixes are hashed to.
 BUCKETS = 1 << 16
+#: Bytes of text in one forward-backward pass: many texts share each of its steps.
+PASS_BYTES = 16 << 20
 EPOCHS, BATCH, RATE = 6, 64, 0.2
 UNKNOWN = "und"
 
@@ -187,14 +189,20 @@ def labelled_sample(documents: DataFrame) -> tuple[list[str], list[str]]:
 
 def _predict(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, limit=8 << 20)):
-            words = words_of(batch.column("text"))
+        for batch in (part for whole in batches for part in slices(whole, limit=PASS_BYTES)):
+            # Features take many times the room of the text, so their scores are made in small slices.
+            own, sizes = [np.zeros((0, len(model.labels)), np.float32)], []
+            for part in slices(batch):
+                words = words_of(part.column("text"))
+                own.append(model.scores(words) + np.float32(1e-12))
+                sizes.append(np.diff(words.rows))
+            size = np.concatenate(sizes)
+            rows = np.concatenate(([0], np.cumsum(size)))
             share = np.zeros((batch.num_rows, len(model.labels)))
-            if len(words.hashes):
-                found = marginals(model.scores(words) + np.float32(1e-12), words.rows, model.moves)
-                full = np.flatnonzero(np.diff(words.rows))
-                share[full] = np.add.reduceat(found, words.rows[:-1][full], axis=0, dtype=np.float64) / np.diff(words.rows)[full, None]
-            lettered = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False) & (np.diff(words.rows) > 0)
+            if rows[-1]:
+                found, full = marginals(np.concatenate(own), rows, model.moves), np.flatnonzero(size)
+                share[full] = np.add.reduceat(found, rows[:-1][full], axis=0, dtype=np.float64) / size[full, None]
+            lettered = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False) & (size > 0)
             best = pa.array(model.labels, pa.string()).take(pa.array(share.argmax(axis=1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pc.if_else(pa.array(lettered), best, UNKNOWN), pa.array(np.where(lettered, np.clip(share.max(axis=1), 0, 1), 0.0))],

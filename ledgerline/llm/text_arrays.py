@@ -40,7 +40,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE ** i and BASE ** -i for i < n (at least), modulo 2 ** 64."""
-    return _powers(1 << max(22, n.bit_length()))
+    return _powers(1 << max(21, n.bit_length()))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +51,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, text_col: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text_col: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows that hold about ``limit`` bytes of text, to bound memory; a longer text comes alone."""
     if not batch.num_rows:
         return
