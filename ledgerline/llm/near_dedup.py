@@ -12,9 +12,10 @@
 
 Lists may be long, as thousands of documents can be near copies of each other.
 So each list first compares its members with one of them only, which joins most
-of a large group at a cost that is linear in its size.  Only pairs that are still
-in different components are then compared with each other, so no link between
-components is lost.
+of a large group at a cost that is linear in its size.  Components that still meet
+in a list are then compared whole, block by block: one multiplication of two sparse
+matrices gives the intersections of all pairs of a block, and only links leave the
+task.  So no link between components is lost, and pairs never become rows.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ from .worktables import WorkTables, texts_by_id
 SKETCH, SHARED = 64, 0.5
 #: How far the estimate from sketches may lie below the threshold: over four standard deviations.
 SLACK = 0.22
+#: Documents on each side of a block, and shingles in one multiplication.
+BLOCK, COLUMNS = 256, 4096
 #: Rounds with one comparison partner per list go on while over so many pairs per list entry are open.
 OPEN_PAIRS = 4
 
@@ -70,6 +73,66 @@ def _linked(shingle: int, percent: int):
     return run
 
 
+def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets on the left with all on the right."""
+    out = np.zeros((len(left), len(right)))
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for start in range(0, len(shared), COLUMNS):
+        part = shared[start : start + COLUMNS]
+
+        def matrix(sets: list[np.ndarray]) -> np.ndarray:
+            dense = np.zeros((len(sets), len(part)), np.float32)
+            for row, values in zip(dense, sets, strict=True):
+                row[np.searchsorted(part, np.intersect1d(part, values, assume_unique=True))] = 1
+            return dense
+
+        out += matrix(left) @ matrix(right).T
+    return out
+
+
+def _block(shingle: int, percent: int):
+    def run(rows: pa.Table) -> pa.Table:
+        """Links between the documents of a component and those that come from others."""
+        rows = rows.combine_chunks()
+        sets = [s for batch in rows.to_batches() for part in slices(batch) for s in shingle_sets(part.column("text"), shingle)]
+        asks, ids = rows.column("asks").to_numpy(), rows.column("id").to_numpy()
+        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        both = intersections([sets[i] for i in left], [sets[i] for i in right])
+        size = np.array([len(s) for s in sets])
+        i, j = np.nonzero((both > 0) & (100 * both >= percent * (size[left][:, None] + size[right][None, :] - both)))
+        return pa.table({"a": ids[left[i]], "b": ids[right[j]]})
+
+    return run
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """(target, n_target, id): documents, and the components that theirs, no larger one, meets in a list.
+
+    ``entries`` has value, id and component.
+    """
+    members = entries.select("id", "component").distinct()
+    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
+    parts = entries.select("value", "component").distinct().join(sizes, "component")
+    other = parts.select("value", F.col("component").alias("target"), F.col("n").alias("n_target"))
+    # The smaller component's documents ask the larger one's.
+    smaller = F.struct("n", "component") < F.struct(F.col("n_target").alias("n"), F.col("target").alias("component"))
+    meets = parts.join(other, "value").where(smaller).select("component", "target", "n_target").distinct()
+    return meets.join(members, "component").select("target", "n_target", "id")
+
+
+def _between(asks: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """All links between documents and the components they ask."""
+    blocks = asks.groupBy("target", "n_target").agg(F.ceil(F.count("*") / BLOCK).alias("asking")).withColumn("asked", F.ceil(F.col("n_target") / BLOCK))
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    left = asks.drop("n_target").join(blocks, "target").select("target", "id", F.lit(True).alias("asks"), place("asking").alias("i"), each("asked").alias("j"))
+    right = members.withColumnRenamed("component", "target").join(blocks, "target").select("target", "id", F.lit(False).alias("asks"), each("asking").alias("i"), place("asked").alias("j"))
+    rows = left.union(right).join(texts.withColumnRenamed("doc_id", "id"), "id")
+    return rows.groupBy("target", "i", "j").applyInArrow(_block(shingle, percent), "a long, b long")
+
+
 def _lists(classes: DataFrame, tables: WorkTables) -> DataFrame:
     """(value, id, size, sketch): the entries in which similar representatives must meet."""
     entries = classes.where("doc_id = rep and n_shingles > 0").select("doc_id", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
@@ -133,13 +196,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle: int = 5, i
         before = pairs
         here = here.join(sizes.select("value"), "value")
         if last:
-            other = here.select("value", F.col("id").alias("b"), F.col("component").alias("other"))
-            found = here.join(other, "value").where("component != other and id < b").select(F.col("id").alias("a"), "b")
+            asks, members = tables.save(_meetings(here), "meetings"), here.select("id", "component").distinct()
+            new = tables.save(_between(asks, members, full, shingle, percent), "linked")
         else:
             order = F.xxhash64("id", "value", F.lit(turn))
             partner = here.groupBy("value").agg(F.min_by("id", order).alias("b"), F.min_by("component", order).alias("other"))
             found = here.join(partner, "value").where("component != other").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        new = linked(found.distinct())
+            new = linked(found.distinct())
         links = new if links is None else links.union(new)
         labels = connected_components(links, tables)
         if last:
