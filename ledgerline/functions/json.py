@@ -18,9 +18,9 @@ def parse(text: Column | str) -> Column:
 
 
 def is_object(text: Column | str, variant: Column) -> Column:
-    """True when the text parsed and its top level is a JSON object."""
+    """True when the text parsed, its top level is a JSON object and nothing but white space follows it."""
     text = F.col(text) if isinstance(text, str) else text
-    return variant.isNotNull() & F.ltrim(text).startswith("{")
+    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT") & text.rlike(r"\}\s*\z"), F.lit(False))
 
 
 def vtype(variant: Column, path: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +32,10 @@ def parse_with_fraction(text: Column) -> Column:
     return _ts(text, OPTIONAL_FRACTION)
 
 
-def ts_literal(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def ts_literal(moment: str | dt.datetime) -> Column:
+    """A constant time without a zone.  It goes through text, as a datetime given
+    to Spark as it is would move with the time zone of the Python process."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def open_end() -> Column:

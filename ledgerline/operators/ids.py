@@ -52,6 +52,16 @@ def rank_ids(df: DataFrame, order_cols: list[str], id_col: str = "id", start: in
     return numbered.drop("_part", "_seq", "_n", "_first", "_offset", "_base")
 
 
+def keep_ids(existing: DataFrame, rows: DataFrame, key_cols: list[str], id_col: str = "id") -> DataFrame:
+    """Give ``rows``, numbered anew, the ids that their keys have in ``existing``.
+
+    Rows that share a key are matched in the order of their ids.  New rows are
+    numbered above the current maximum."""
+    nth = F.row_number().over(Window.partitionBy(*key_cols).orderBy(id_col)).alias("_nth")
+    numbered = rows.select("*", nth).drop(id_col)
+    return continue_ids(existing.select(*key_cols, id_col, nth), numbered, [*key_cols, "_nth"], id_col).select(*rows.columns)
+
+
 def continue_ids(existing: DataFrame, new_rows: DataFrame, key_cols: list[str], id_col: str = "id") -> DataFrame:
     """Ids for a second load: keys already in ``existing`` keep their id, new
     keys are numbered above the current maximum by rank of their key."""

@@ -37,7 +37,7 @@ def latest_fetch(feed: DataFrame) -> DataFrame:
     newest = feed.agg(F.max("fetch_ts")).first()[0]
     if newest is None:
         return feed.limit(0)
-    return feed.where(F.col("fetch_ts") == F.lit(newest))
+    return feed.where(F.col("fetch_ts") == T.ts_literal(newest))
 
 
 def stage_couriers(courier_feed: DataFrame) -> DataFrame:
@@ -283,7 +283,7 @@ def delivery_window(stored: DataFrame, as_of: dt.date, days: int = 7) -> DataFra
     start, end = lookback_bounds(as_of, days)
     parsed = parse_deliveries(stored)
     return parsed.where(
-        (F.col("order_ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("order_ts") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("order_ts") >= T.ts_literal(start)) & (F.col("order_ts") < T.ts_literal(end))
     ).select("object_value", "order_id", "delivery_id", "order_ts")
 
 

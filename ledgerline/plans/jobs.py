@@ -10,13 +10,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import time as T
 from ..operators.ids import continue_ids, rank_ids
 from ..operators.store import TableStore
 from ..session import new_run_dir
 from ..sources.tables import read_table
 from . import couriers as C
 from . import settlement as ST
-from .snowflake import Snowflake, order_totals
+from .snowflake import KEPT_KEYS, Snowflake, order_totals
 from .staging import DOCUMENT_SOURCES, copy_by_id, land_documents
 
 # -- courier payouts ------------------------------------------------------------------
@@ -29,10 +30,10 @@ def append_unseen_deliveries(store: TableStore, delivery_feed: DataFrame) -> int
     against the batch.  Returns the number of records appended."""
     cursor = store.cursor("deliveries")
     batch = delivery_feed if cursor is None else delivery_feed.where(
-        F.col("fetch_ts") > F.lit(dt.datetime.fromisoformat(cursor)).cast("timestamp_ntz")
+        F.col("fetch_ts") > T.ts_literal(cursor)
     )
     classes = C.delivery_classes(batch).checkpoint(eager=True)
-    if classes.isEmpty():
+    if batch.isEmpty():
         return 0
     stored = store.read("stg_deliveries")
     if stored is None:
@@ -89,23 +90,7 @@ def land_sources(store: TableStore, sources: dict[str, DataFrame]) -> None:
     also keep every landed version, which the detail layer reads so that a
     document whose newest version is invalid keeps its last valid one."""
     for workflow, table in DOCUMENT_SOURCES.items():
-        before = store.cursor(workflow)
-        docs = sources[table]
-        if land_documents(store, workflow, docs):
-            landed = docs if before is None else docs.where(
-                (F.col("update_ts") > F.lit(dt.datetime.fromisoformat(before[0])).cast("timestamp_ntz"))
-                | ((F.col("update_ts") == F.lit(dt.datetime.fromisoformat(before[0])).cast("timestamp_ntz"))
-                   & (F.col("object_id") > F.lit(before[1])))
-            )
-            upto = store.cursor(workflow)
-            landed = landed.where(
-                (F.col("update_ts") < F.lit(dt.datetime.fromisoformat(upto[0])).cast("timestamp_ntz"))
-                | ((F.col("update_ts") == F.lit(dt.datetime.fromisoformat(upto[0])).cast("timestamp_ntz"))
-                   & (F.col("object_id") <= F.lit(upto[1])))
-            )
-            versions = store.read(f"stg_{workflow}_versions")
-            merged = landed.distinct() if versions is None else versions.unionByName(landed).distinct()
-            store.write(f"stg_{workflow}_versions", merged)
+        land_documents(store, workflow, sources[table], keep_versions=True)
     copy_by_id(store, "events", sources["bonus_events"], insert_only=True)
 
 
@@ -115,6 +100,7 @@ def refresh_detail_layer(store: TableStore) -> Snowflake:
     snow = Snowflake(
         store.read("stg_restaurants_versions"), store.read("stg_users_versions"),
         store.read("stg_orders_versions"), store.read("stg_events"),
+        known={name: table for name in KEPT_KEYS if (table := store.read(name)) is not None},
     )
     tables = {
         "dm_users": snow.users, "dm_restaurants": snow.restaurants, "dm_products": snow.products,
@@ -215,7 +201,7 @@ def surrogate_ids_query(spark: SparkSession, source_dir: str, cut: dt.datetime =
     from .snowflake import users_dimension
 
     docs = read_table(spark, source_dir, "user_docs")
-    first = users_dimension(docs.where(F.col("update_ts") < F.lit(cut).cast("timestamp_ntz")))
+    first = users_dimension(docs.where(F.col("update_ts") < T.ts_literal(cut)))
     everyone = users_dimension(docs).select("user_id").distinct()
     first_keys = first.groupBy("user_id").agg(F.min("id").alias("id"))
     merged = continue_ids(first_keys, everyone, ["user_id"])

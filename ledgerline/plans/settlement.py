@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import money as M
+from ..functions import time as T
 from ..operators.ids import rank_ids
 from ..sources.tables import read_table
 from .snowflake import Snowflake, in_calendar_range
@@ -171,7 +172,7 @@ def settlement_ignore_updates_query(spark: SparkSession, source_dir: str) -> Dat
 def settlement_upsert_query(spark: SparkSession, source_dir: str, cut: dt.datetime = dt.datetime(2023, 3, 1)) -> DataFrame:
     """Run 1 over source rows before ``cut``, run 2 over all rows upserted into it."""
     tables = {n: read_table(spark, source_dir, n) for n in ("restaurant_docs", "user_docs", "order_docs", "bonus_events")}
-    cut_ts = F.lit(cut).cast("timestamp_ntz")
+    cut_ts = T.ts_literal(cut)
     early = {n: df.where(F.col("event_ts" if n == "bonus_events" else "update_ts") < cut_ts) for n, df in tables.items()}
 
     def run(t):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions import money as M
 from ..functions import time as T
-from ..operators.ids import rank_ids
+from ..operators.ids import keep_ids, rank_ids
 from ..operators.latest import pick_per_key
 from ..sources.tables import read_table
 
@@ -299,6 +299,10 @@ def sales_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
 # -- the whole detail layer -------------------------------------------------------
 
+#: Detail tables whose ids stay from run to run, and what identifies their rows.
+KEPT_KEYS = {"dm_users": ["user_id"], "dm_restaurants": ["restaurant_id"], "dm_products": ["product_id"], "dm_timestamps": ["ts"], "dm_orders": ["order_key"]}
+
+
 class Snowflake:
     """The six detail tables built from whole source tables, plus pending rows.
 
@@ -306,11 +310,16 @@ class Snowflake:
     never pays for numbering the large tables."""
 
     def __init__(self, restaurant_docs: DataFrame, user_docs: DataFrame, order_docs: DataFrame,
-                 bonus_events: DataFrame, pick: str = "latest"):
+                 bonus_events: DataFrame, pick: str = "latest", known: dict[str, DataFrame] | None = None):
+        """``known`` has the detail tables of the run before; their rows keep their ids."""
         self.restaurant_docs, self.user_docs, self.order_docs, self.bonus_events = (
             restaurant_docs, user_docs, order_docs, bonus_events,
         )
         self.pick = pick
+        self.known = known or {}
+
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        return keep_ids(self.known[name], rows, KEPT_KEYS[name]) if name in self.known else rows
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, pick: str = "latest") -> "Snowflake":
@@ -328,15 +337,17 @@ class Snowflake:
 
     @cached_property
     def users(self) -> DataFrame:
-        return rank_ids(self.user_rows, ["user_id"]).select("id", "user_id", "user_name", "user_login")
+        numbered = rank_ids(self.user_rows, ["user_id", "user_name", "user_login"])
+        return self._keep("dm_users", numbered.select("id", "user_id", "user_name", "user_login"))
 
     @cached_property
     def restaurants(self) -> DataFrame:
-        return restaurants_dimension(self.restaurant_docs, self.pick)
+        return self._keep("dm_restaurants", restaurants_dimension(self.restaurant_docs, self.pick))
 
     @cached_property
     def _products(self) -> tuple[DataFrame, DataFrame]:
-        return products_dimension(self.restaurant_docs, self.restaurants)
+        products, pending = products_dimension(self.restaurant_docs, self.restaurants)
+        return self._keep("dm_products", products), pending
 
     @property
     def products(self) -> DataFrame:
@@ -376,11 +387,11 @@ class Snowflake:
 
     @cached_property
     def timestamps(self) -> DataFrame:
-        return timestamps_dimension(self.order_rows)[0]
+        return self._keep("dm_timestamps", timestamps_dimension(self.order_rows)[0])
 
     @cached_property
     def orders(self) -> DataFrame:
-        return orders_dimension(self.resolved_orders, self.users, self.timestamps)
+        return self._keep("dm_orders", orders_dimension(self.resolved_orders, self.users, self.timestamps))
 
     @cached_property
     def events(self) -> DataFrame:

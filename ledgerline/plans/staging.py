@@ -33,7 +33,7 @@ ENVELOPE = ["id", "object_id", "object_value", "update_ts"]
 def after_document_cursor(docs: DataFrame, cursor_ts: dt.datetime, cursor_key: str) -> DataFrame:
     """Rows whose (update_ts, object_id) is greater than the cursor, compared
     by time then text at full precision; pushed to the scan as a range on update_ts."""
-    ts = F.lit(cursor_ts).cast("timestamp_ntz")
+    ts = T.ts_literal(cursor_ts)
     return docs.where((F.col("update_ts") > ts) | ((F.col("update_ts") == ts) & (F.col("object_id") > F.lit(cursor_key))))
 
 
@@ -73,7 +73,7 @@ def capped_batch(docs: DataFrame, limit: int | None) -> DataFrame:
     last = head.agg(F.max(F.struct("update_ts", "object_id")).alias("m")).first()["m"]
     if last is None:
         return head
-    ts = F.lit(last["update_ts"]).cast("timestamp_ntz")
+    ts = T.ts_literal(last["update_ts"])
     return docs.where((F.col("update_ts") < ts) | ((F.col("update_ts") == ts) & (F.col("object_id") <= F.lit(last["object_id"]))))
 
 
@@ -109,8 +109,11 @@ def upsert_envelopes(stored: DataFrame | None, incoming: DataFrame) -> DataFrame
     return unchanged.select(*ENVELOPE).unionByName(changed.select(*ENVELOPE))
 
 
-def land_documents(store: TableStore, workflow: str, docs: DataFrame, limit: int | None = None) -> int:
-    """One incremental run of a document load.  Returns the number of rows read."""
+def land_documents(store: TableStore, workflow: str, docs: DataFrame, limit: int | None = None, keep_versions: bool = False) -> int:
+    """One incremental run of a document load.  Returns the number of rows read.
+
+    Envelopes, rejected rows, the cursor and, with ``keep_versions``, every version
+    read are published in one commit, so a stop loses none of them."""
     cursor = _decode(store.cursor(workflow))
     pending = docs if cursor is None else after_document_cursor(docs, *cursor)
     batch = capped_batch(pending, limit).checkpoint(eager=True)
@@ -124,6 +127,9 @@ def land_documents(store: TableStore, workflow: str, docs: DataFrame, limit: int
     quarantine = store.read(f"quarantine_{workflow}")
     bad_all = bad if quarantine is None else quarantine.unionByName(bad).distinct()
     tables[f"quarantine_{workflow}"] = store.stage(f"quarantine_{workflow}", bad_all)
+    if keep_versions:
+        versions, read = store.read(f"stg_{workflow}_versions"), batch.select("object_id", "update_ts", "object_value")
+        tables[f"stg_{workflow}_versions"] = store.stage(f"stg_{workflow}_versions", (read if versions is None else versions.unionByName(read)).distinct())
     store.commit(tables, {workflow: _encode(document_cursor(batch, cursor))})
     return n
 
@@ -234,7 +240,7 @@ def high_water_marks(tables: dict[str, DataFrame]) -> DataFrame:
         top = F.max(F.struct("update_ts", "object_id"))
         parts.append(tables[source].agg(top.alias("m")).select(
             F.lit(workflow).alias("workflow"),
-            F.coalesce(F.col("m.update_ts"), F.lit(start_ts).cast("timestamp_ntz")).alias("cursor_ts"),
+            F.coalesce(F.col("m.update_ts"), T.ts_literal(start_ts)).alias("cursor_ts"),
             F.coalesce(F.col("m.object_id"), F.lit(start_key)).alias("cursor_key"),
             F.lit(None).cast("long").alias("cursor_id"),
         ))

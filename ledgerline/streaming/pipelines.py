@@ -9,7 +9,9 @@ skipped: no row is lost or repeated whatever the split into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -152,17 +154,23 @@ def ledger_batch(store: TableStore, couriers: DataFrame):
         path = store.stage("stg_deliveries", merged)
         everything = store.spark.read.parquet(path)
         keys = ["courier_id", "settlement_year", "settlement_month"]
+
+        def same_month(rows: DataFrame, months: DataFrame, how: str) -> DataFrame:
+            return rows.join(months, reduce(Column.__and__, (rows[k].eqNullSafe(months[k]) for k in keys)), how)
+
         touched = C.parse_deliveries(fresh.drop("payload_hash")).where(F.col("order_ts").isNotNull()).select(
             "courier_id", F.year("order_ts").alias("settlement_year"), F.month("order_ts").alias("settlement_month")
         ).distinct()
         deliveries = C.parse_deliveries(everything.select("object_value", "fetch_ts"))
         months = deliveries.select(
             "*", F.year("order_ts").alias("settlement_year"), F.month("order_ts").alias("settlement_month")
-        ).join(touched, keys, "left_semi").drop("settlement_year", "settlement_month").checkpoint(eager=True)
+        )
+        # A delivery without a courier has a month of its own: NULL equals NULL here.
+        months = same_month(months, touched, "left_semi").drop("settlement_year", "settlement_month").checkpoint(eager=True)
         ratings = C.monthly_ratings(months)
         fresh_rows = C.courier_ledger(C.price_deliveries(months, ratings), ratings, couriers).drop("id")
         old = store.read("ledger")
-        ledger = fresh_rows if old is None else old.join(touched, keys, "left_anti").unionByName(fresh_rows)
+        ledger = fresh_rows if old is None else same_month(old, touched, "left_anti").unionByName(fresh_rows)
         store.commit({"stg_deliveries": path, "ledger": store.stage("ledger", ledger)}, {"epoch:deliveries": epoch})
 
     return handle
