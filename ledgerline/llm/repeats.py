@@ -34,7 +34,7 @@ RUNS = "doc_id long, start long, count long"
 BLOBS = "bucket int, size int, packed binary"
 #: Buckets for each partition of the input.
 BUCKETS_PER_PARTITION = 2
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 
 @dataclass(frozen=True)
