@@ -12,9 +12,10 @@
 
 Lists may be long, as thousands of documents can be near copies of each other.
 So each list first compares its members with one of them only, which joins most
-of a large group at a cost that is linear in its size.  Components that still meet
-in a list are then compared whole, block by block: one multiplication of two sparse
-matrices gives the intersections of all pairs of a block, and only links leave the
+of a large group at a cost that is linear in its size.  Where several components
+still meet in a list, documents that meet in many lists are put into common blocks,
+and blocks that meet are compared whole: a multiplication of matrices gives the
+intersections of all pairs, and only links that connect something new leave the
 task.  So no link between components is lost, and pairs never become rows.
 """
 
@@ -39,8 +40,8 @@ from .worktables import WorkTables, texts_by_id
 SKETCH, SHARED = 64, 0.5
 #: How far the estimate from sketches may lie below the threshold: over four standard deviations.
 SLACK = 0.22
-#: Documents on each side of a block, and shingles in one multiplication.
-BLOCK, COLUMNS = 256, 4096
+#: Documents in a block and about how many shingles they have, and shingles in one multiplication.
+BLOCK, BLOCK_SHINGLES, COLUMNS = 256, 2_000_000, 4096
 #: Rounds with one comparison partner per list go on while over so many pairs per list entry are open.
 OPEN_PAIRS = 4
 
@@ -77,60 +78,89 @@ def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     """Sizes of the intersections of all sets on the left with all on the right."""
     out = np.zeros((len(left), len(right)))
     shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Where shared values lie: column and row, by column."""
+        values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        column = np.searchsorted(shared, values)
+        hit = np.flatnonzero(shared[np.minimum(column, len(shared) - 1)] == values)
+        hit = hit[np.argsort(column[hit], kind="stable")]
+        return column[hit], row[hit]
+
+    if not len(shared):
+        return out
+    sides = [(len(sets), *places(sets)) for sets in (left, right)]
     for start in range(0, len(shared), COLUMNS):
-        part = shared[start : start + COLUMNS]
+        dense = []
+        for size, column, row in sides:
+            part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            dense.append(np.zeros((size, COLUMNS), np.float32))
+            dense[-1][row[part], column[part] - start] = 1
+        out += dense[0] @ dense[1].T
+    return out
 
-        def matrix(sets: list[np.ndarray]) -> np.ndarray:
-            dense = np.zeros((len(sets), len(part)), np.float32)
-            for row, values in zip(dense, sets, strict=True):
-                row[np.searchsorted(part, np.intersect1d(part, values, assume_unique=True))] = 1
-            return dense
 
-        out += matrix(left) @ matrix(right).T
+def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
+    """Of the links in a symmetric matrix, enough to connect what all of them connect: fewer than rows."""
+    out, seen = [], np.zeros(len(near), bool)
+    for root in range(len(near)):
+        ahead = [] if seen[root] else [root]
+        seen[root] = True
+        while ahead:
+            i = ahead.pop()
+            found = np.flatnonzero(near[i] & ~seen).tolist()
+            seen[found] = True
+            out += [(i, j) for j in found]
+            ahead += found
     return out
 
 
-def _block(shingle: int, percent: int):
+def _compare_blocks(shingle: int, percent: int):
     def run(rows: pa.Table) -> pa.Table:
-        """Links between the documents of a component and those that come from others."""
+        """Links between the documents of two blocks, or within one that comes alone."""
         rows = rows.combine_chunks()
         sets = [s for batch in rows.to_batches() for part in slices(batch) for s in shingle_sets(part.column("text"), shingle)]
-        asks, ids = rows.column("asks").to_numpy(), rows.column("id").to_numpy()
-        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
-        if not len(left) or not len(right):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        ids, second = rows.column("id").to_numpy(), rows.column("second").to_numpy(zero_copy_only=False)
+        left, right = np.flatnonzero(~second), np.flatnonzero(second)
+        if not len(right):
+            right = left
         both = intersections([sets[i] for i in left], [sets[i] for i in right])
         size = np.array([len(s) for s in sets])
-        i, j = np.nonzero((both > 0) & (100 * both >= percent * (size[left][:, None] + size[right][None, :] - both)))
-        return pa.table({"a": ids[left[i]], "b": ids[right[j]]})
+        near = np.zeros((len(ids), len(ids)), bool)
+        near[np.ix_(left, right)] = (both > 0) & (100 * both >= percent * (size[left][:, None] + size[right][None, :] - both))
+        links = np.array(spanning_links(near | near.T), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     return run
 
 
-def _meetings(entries: DataFrame) -> DataFrame:
-    """(target, n_target, id): documents, and the components that theirs, no larger one, meets in a list.
+def _blocks(entries: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(id, block): documents that meet in many lists lie together, in blocks of bounded size.
 
-    ``entries`` has value, id and component.
+    ``entries`` has value, id, component and parts, the number of components in that
+    list; ``sizes`` has id and n_shingles.  A component that fills a block has blocks
+    of its own; other documents lie with those of the list where most components meet.
     """
-    members = entries.select("id", "component").distinct()
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
-    parts = entries.select("value", "component").distinct().join(sizes, "component")
-    other = parts.select("value", F.col("component").alias("target"), F.col("n").alias("n_target"))
-    # The smaller component's documents ask the larger one's.
-    smaller = F.struct("n", "component") < F.struct(F.col("n_target").alias("n"), F.col("target").alias("component"))
-    meets = parts.join(other, "value").where(smaller).select("component", "target", "n_target").distinct()
-    return meets.join(members, "component").select("target", "n_target", "id")
-
-
-def _between(asks: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """All links between documents and the components they ask."""
-    blocks = asks.groupBy("target", "n_target").agg(F.ceil(F.count("*") / BLOCK).alias("asking")).withColumn("asked", F.ceil(F.col("n_target") / BLOCK))
-    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    left = asks.drop("n_target").join(blocks, "target").select("target", "id", F.lit(True).alias("asks"), place("asking").alias("i"), each("asked").alias("j"))
-    right = members.withColumnRenamed("component", "target").join(blocks, "target").select("target", "id", F.lit(False).alias("asks"), each("asking").alias("i"), place("asked").alias("j"))
+    home = entries.groupBy("id", "component").agg(F.max_by("value", F.struct("parts", "value")).alias("value"))
+    full = home.groupBy("component").count().where(F.col("count") >= BLOCK).select("component", F.lit(True).alias("full"))
+    own = F.coalesce("full", F.lit(False))
+    home = home.join(full, "component", "left").select("id", own.alias("own"), F.when(own, F.col("component")).otherwise(F.col("value")).alias("home")).join(sizes, "id")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+    home = home.join(home.groupBy("own", "home").agg(needed.alias("needed")), ["own", "home"])
+    return home.select("id", F.struct("own", "home", F.pmod(F.xxhash64("id"), "needed").alias("part")).alias("block"))
+
+
+def _between(entries: DataFrame, blocks: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links that connect all documents which meet in a list and are similar enough."""
+    first = entries.join(blocks, "id").select("value", "block").distinct()
+    other = first.withColumnRenamed("block", "other")
+    # Blocks of one large component have no new links between them.
+    new = (F.col("block") <= F.col("other")) & ~(F.col("block.own") & F.col("other.own") & (F.col("block.home") == F.col("other.home")))
+    pairs = first.join(other, "value").where(new).select("block", "other").distinct()
+    left = pairs.join(blocks, "block").select("block", "other", "id", F.lit(False).alias("second"))
+    right = pairs.where("block != other").join(blocks.withColumnRenamed("block", "other"), "other").select("block", "other", "id", F.lit(True).alias("second"))
     rows = left.union(right).join(texts.withColumnRenamed("doc_id", "id"), "id")
-    return rows.groupBy("target", "i", "j").applyInArrow(_block(shingle, percent), "a long, b long")
+    return rows.groupBy("block", "other").applyInArrow(_compare_blocks(shingle, percent), "a long, b long")
 
 
 def _lists(classes: DataFrame, tables: WorkTables) -> DataFrame:
@@ -194,10 +224,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle: int = 5, i
             break
         last = pairs <= OPEN_PAIRS * entries or (before is not None and pairs > before / 2)
         before = pairs
-        here = here.join(sizes.select("value"), "value")
+        here = here.join(sizes.select("value", "parts"), "value")
         if last:
-            asks, members = tables.save(_meetings(here), "meetings"), here.select("id", "component").distinct()
-            new = tables.save(_between(asks, members, full, shingle, percent), "linked")
+            here = tables.save(here, "open-lists")
+            blocks = tables.save(_blocks(here, small.select(F.col("doc_id").alias("id"), "n_shingles")), "blocks")
+            new = tables.save(_between(here, blocks, full, shingle, percent), "linked")
         else:
             order = F.xxhash64("id", "value", F.lit(turn))
             partner = here.groupBy("value").agg(F.min_by("id", order).alias("b"), F.min_by("component", order).alias("other"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from ledgerline.llm import near_dedup
 from ledgerline.llm.decontamination import benchmark_passages
 from ledgerline.llm.exact_dedup import exact_duplicates
 from ledgerline.llm.near_dedup import near_duplicates
@@ -56,6 +57,28 @@ def test_near(spark, percent):
     assert got == {i: (len(sets[i]), least[i], least[i] == i) for i in sets}
 
 
+def test_near_copies_that_miss_each_other(spark, monkeypatch):
+    """Many variants around the threshold meet in every list; small blocks make them meet across blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    draw = random.Random(5)
+    base = [f"w{k}" for k in range(300)]
+    texts = {}
+    for i in range(90):
+        words = list(base)
+        for k in draw.sample(range(300), draw.choice([1, 4, 6, 8])):
+            words[k] = f"x{i}-{k}"
+        texts[i] = " ".join(words)
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(296)} for i, t in texts.items()}
+    least = {i: i for i in sets}
+    for _ in range(8):
+        for i, a in sets.items():
+            for j, b in sets.items():
+                if 100 * len(a & b) >= 85 * len(a | b):
+                    least[i] = least[j] = min(least[i], least[j])
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 85).collect()}
+    assert len(set(least.values())) > 20 and got == least
+
+
 def test_passages_of_words(spark):
     texts, seen = {i: WORD.findall(t or "") for i, t in _texts().items()}, {}
     for i, w in texts.items():
