@@ -65,6 +65,15 @@ def canonical(text: Column | str) -> Column:
     return F.when(is_object(text, v), F.to_json(v))
 
 
+#: In canonical text, a value that is a time with a fraction of a second.
+FRACTIONAL_TIME = r'(?<=[:,\[]")(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\.\d+(?="[,}\]])'
+
+
+def whole_seconds(canonical_text: Column) -> Column:
+    """Canonical text whose times have no fractions of a second."""
+    return F.regexp_replace(canonical_text, FRACTIONAL_TIME, "$1")
+
+
 def canonical_hash(text: Column | str) -> Column:
     """32-byte SHA-256 of the canonical text: a compact equality key for payloads."""
     return F.unhex(F.sha2(canonical(text), 256))

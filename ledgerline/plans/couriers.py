@@ -93,6 +93,13 @@ def parse_deliveries(stored: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Parsed deliveries without a field that their pay or month depends on."""
+    needed = ["order_id", "courier_id", "order_ts", "sum", "tip_sum"]
+    lacking = F.array_contains(F.array(*[F.col(c).isNull() for c in needed]), True)
+    return deliveries.where(lacking).select("object_value", "fetch_ts")
+
+
 # -- detail layer -------------------------------------------------------------
 
 def courier_dimension(stg_couriers: DataFrame) -> DataFrame:

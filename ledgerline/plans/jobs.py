@@ -59,9 +59,16 @@ def replace_couriers(store: TableStore, courier_feed: DataFrame) -> None:
 
 
 def rebuild_courier_tables(store: TableStore) -> DataFrame:
-    """Couriers, ratings, per-delivery pay and the ledger, each replaced whole."""
+    """Couriers, ratings, per-delivery pay and the ledger, each replaced whole,
+    and what was incomplete: courier records, deliveries and months without a rating."""
     couriers = store.write("dds_couriers", C.courier_dimension(store.read("stg_couriers")))
     deliveries = C.typed_deliveries(store.read("stg_deliveries").select("object_value", "fetch_ts"))
+    incomplete = {
+        "quarantine_couriers": C.courier_quarantine(store.read("stg_couriers")),
+        "incomplete_deliveries": C.incomplete_deliveries(deliveries),
+        "quarantine_rates": C.rating_gaps(deliveries),
+    }
+    store.commit({name: store.stage(name, df) for name, df in incomplete.items()})
     ratings = store.write("couriers_rates", C.monthly_ratings(deliveries))
     priced = store.write("orders_couriers", C.price_deliveries(deliveries, ratings))
     return store.write("dm_courier_ledger", C.courier_ledger(priced, ratings, couriers))
@@ -94,9 +101,16 @@ def land_sources(store: TableStore, sources: dict[str, DataFrame]) -> None:
     copy_by_id(store, "events", sources["bonus_events"], insert_only=True)
 
 
-def refresh_detail_layer(store: TableStore) -> Snowflake:
+def negative_sales(facts: DataFrame) -> DataFrame:
+    """Sales facts with a negative amount or count."""
+    return facts.where(F.least("count", "price", "total_sum", "bonus_payment", "bonus_grant") < 0)
+
+
+def refresh_detail_layer(store: TableStore) -> None:
     """Rebuild the six detail tables from everything landed, in dependency
-    order, and keep pending orders and events for the next run."""
+    order, and keep pending orders, menu items and events for the next run.
+    Documents and events that cannot be loaded, and facts with negative
+    values, are listed in tables of their own."""
     snow = Snowflake(
         store.read("stg_restaurants_versions"), store.read("stg_users_versions"),
         store.read("stg_orders_versions"), store.read("stg_events"),
@@ -105,23 +119,23 @@ def refresh_detail_layer(store: TableStore) -> Snowflake:
     tables = {
         "dm_users": snow.users, "dm_restaurants": snow.restaurants, "dm_products": snow.products,
         "dm_timestamps": snow.timestamps, "dm_orders": snow.orders, "fct_product_sales": snow.facts,
-        "pending_orders": snow.pending_orders, "pending_sales_events": snow.pending_events,
+        "pending_orders": snow.pending_orders, "pending_products": snow.pending_products,
+        "pending_sales_events": snow.pending_events, **snow.rejected(),
     }
-    store.commit({name: store.stage(name, df) for name, df in tables.items()})
-    return snow
+    written = {name: store.stage(name, df) for name, df in tables.items()}
+    facts = store.spark.read.parquet(written["fct_product_sales"])
+    store.commit({**written, "negative_sales": store.stage("negative_sales", negative_sales(facts))})
 
 
 def detail_layer_report(store: TableStore) -> DataFrame:
     """Row counts of the six detail tables and the rows each holds back."""
     spark = store.spark
     pending_orders = store.read("pending_orders").count()
-    pending_events = store.read("pending_sales_events").agg(F.coalesce(F.sum("unknown_products"), F.lit(0))).first()[0]
     pending_lines = _pending_lines(store)
     rows = []
     for name in DETAIL_TABLES:
         held = pending_orders if name == "dm_orders" else pending_lines if name == "fct_product_sales" else 0
         rows.append((name, store.read(name).count(), int(held)))
-    del pending_events
     return spark.createDataFrame(rows, "table_name string, rows bigint, pending bigint")
 
 
@@ -143,10 +157,14 @@ def snowflake_refresh_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return detail_layer_report(store)
 
 
-def upsert_settlement(store: TableStore, snow: Snowflake) -> DataFrame:
-    """Upsert the daily settlement by (restaurant_id, settlement_date): new
-    measures replace old ones, ids and names stay, nothing is deleted."""
-    good, bad = ST.daily_settlement(snow)
+def upsert_settlement(store: TableStore) -> DataFrame:
+    """Upsert the daily settlement of the written detail tables by
+    (restaurant_id, settlement_date): new measures replace old ones, ids and
+    names stay, nothing is deleted."""
+    times = store.read("dm_timestamps").select(F.col("id").alias("timestamp_id"), "ts")
+    orders = store.read("dm_orders").join(times, "timestamp_id").select(F.col("id").alias("order_key"), "order_status", "restaurant_id", "ts")
+    lines = store.read("fct_product_sales").withColumnRenamed("order_id", "order_key")
+    good, bad = ST.settle_days(lines, orders, store.read("dm_restaurants"))
     rows = good.select("restaurant_id", "restaurant_name", "settlement_date", *ST.MEASURES)
     current = store.read("dm_settlement_report")
     keys = ["restaurant_id", "settlement_date"]
@@ -163,8 +181,8 @@ def upsert_settlement(store: TableStore, snow: Snowflake) -> DataFrame:
 
 def run_settlement_job(store: TableStore, sources: dict[str, DataFrame]) -> DataFrame:
     land_sources(store, sources)
-    snow = refresh_detail_layer(store)
-    return upsert_settlement(store, snow)
+    refresh_detail_layer(store)
+    return upsert_settlement(store)
 
 
 def settlement_job_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,7 +210,10 @@ def ledger_from_facts_query(spark: SparkSession, source_dir: str) -> DataFrame:
     totals = order_totals(snow.fact_lines, snow.settled_orders)
     deliveries = C.typed_deliveries(C.delivery_classes(read_table(spark, source_dir, "delivery_feed")).drop("payload_hash"))
     couriers = C.courier_dimension(C.stage_couriers(read_table(spark, source_dir, "courier_feed")))
-    return ledger_from_facts(deliveries, totals, couriers)[0]
+    ledger, pending = ledger_from_facts(deliveries, totals, couriers)
+    store = TableStore(spark, new_run_dir(spark, "ledger-from-facts"))
+    store.commit({"pending_deliveries": store.stage("pending_deliveries", pending), "dm_courier_ledger": store.stage("dm_courier_ledger", ledger)})
+    return store.read("dm_courier_ledger")
 
 
 def surrogate_ids_query(spark: SparkSession, source_dir: str, cut: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:

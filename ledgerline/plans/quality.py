@@ -88,28 +88,29 @@ def payload_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per source and required field: rows (or lines) checked and how many lack the field."""
+    """Per source and required field: rows (or lines) checked and how many lack the field.
+
+    One pass over each source counts all its fields."""
+
+    def absent(path: str):
+        return lambda x: ~J.is_present(x, path)
+
     parts = []
     for source, fields in REQUIRED.items():
-        rows = payloads(spark, source_dir, source)
-        v = J.parse(F.col("payload"))
-        parsed = rows.where(J.is_object("payload", v))
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        names = [n for n, k in fields if n != "rate"]
-        aggs += [F.count_if(~J.is_present(v, f"$.{n}")).alias(f"_f{i}") for i, n in enumerate(names)]
-        totals = parsed.agg(*aggs)
-        for i, n in enumerate(names):
-            parts.append(totals.select(F.lit(source).alias("source"), F.lit(n).alias("field"),
-                                       F.col("_rows").cast("long").alias("rows"), F.col(f"_f{i}").cast("long").alias("failures")))
+        parsed = payloads(spark, source_dir, source).where(J.is_object("payload", J.parse("payload"))).select(J.parse("payload").alias("v"))
+        v = F.col("v")
+        counts = [(n, F.count(F.lit(1)), F.count_if(absent(f"$.{n}")(v))) for n, _ in fields if n != "rate"]
         if source == "bonus_events":
-            lines = parsed.select(F.explode(F.try_variant_get(v, "$.product_payments", "array<variant>")).alias("x"))
-            line_aggs = [F.count(F.lit(1)).alias("_rows")] + [
-                F.count_if(~J.is_present(F.col("x"), f"$.{n}")).alias(f"_f{i}") for i, (n, _) in enumerate(LINE_FIELDS)
+            lines = F.try_variant_get(v, "$.product_payments", "array<variant>")
+            counts += [
+                (f"product_payments.{n}", F.sum(F.array_size(lines)), F.sum(F.array_size(F.filter(lines, absent(f"$.{n}")))))
+                for n, _ in LINE_FIELDS
             ]
-            lt = lines.agg(*line_aggs)
-            for i, (n, _) in enumerate(LINE_FIELDS):
-                parts.append(lt.select(F.lit(source).alias("source"), F.lit(f"product_payments.{n}").alias("field"),
-                                       F.col("_rows").cast("long").alias("rows"), F.col(f"_f{i}").cast("long").alias("failures")))
+        number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+        report = F.array(*[
+            F.struct(F.lit(n).alias("field"), number(rows).alias("rows"), number(failures).alias("failures")) for n, rows, failures in counts
+        ])
+        parts.append(parsed.agg(report.alias("report")).select(F.lit(source).alias("source"), F.inline("report")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -215,11 +216,11 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def json_canonical(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored documents rewritten in one canonical JSON text (keys sorted at
     every level, no insignificant spaces, non-ASCII unescaped, numbers
-    normalised); documents that do not parse are left out."""
+    normalised, times in whole seconds); documents that do not parse are left out."""
     parts = []
     for source in ("restaurant_docs", "user_docs", "order_docs"):
         df = read_table(spark, source_dir, source)
         parts.append(df.select(
-            F.lit(source).alias("source"), "object_id", "update_ts", J.canonical("object_value").alias("object_value")
+            F.lit(source).alias("source"), "object_id", "update_ts", J.whole_seconds(J.canonical("object_value")).alias("object_value")
         ).where(F.col("object_value").isNotNull()))
     return reduce(DataFrame.unionByName, parts)

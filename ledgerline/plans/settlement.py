@@ -90,15 +90,20 @@ def broken_rules(date_col: str | None = "settlement_date", year_floor: int | Non
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def daily_settlement(snow: Snowflake, count: str = "items") -> tuple[DataFrame, DataFrame]:
+def settle_days(lines: DataFrame, orders: DataFrame, restaurants: DataFrame, count: str = "items") -> tuple[DataFrame, DataFrame]:
     """dm_settlement_report rows before id assignment, and the rows failing
     the range checks.  Columns include restaurant_key for upserts by business key."""
-    groups = settlement_groups(closed_order_sums(snow.fact_lines, snow.settled_orders), snow.restaurants, "day")
+    groups = settlement_groups(closed_order_sums(lines, orders), restaurants, "day")
     rows = settlement_measures(groups.withColumnRenamed("date", "settlement_date"), count).withColumn("rules", broken_rules())
     good = rows.where(F.size("rules") == 0).drop("rules")
     return good, rows.where(F.size("rules") > 0)
 
 
+def daily_settlement(snow: Snowflake, count: str = "items") -> tuple[DataFrame, DataFrame]:
+    """``settle_days`` of a detail layer that is not written to tables."""
+    return settle_days(snow.fact_lines, snow.settled_orders, snow.restaurants, count)
+
+
 REPORT_COLUMNS = ["id", "restaurant_id", "restaurant_name", "settlement_date", *MEASURES]
 
 

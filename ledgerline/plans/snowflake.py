@@ -366,7 +366,7 @@ class Snowflake:
 
     @cached_property
     def order_rows(self) -> DataFrame:
-        return latest_orders(self.order_docs, self.pick)
+        return latest_orders(self.order_docs, self.pick).checkpoint(eager=True)
 
     @cached_property
     def _resolved(self) -> tuple[DataFrame, DataFrame]:
@@ -395,7 +395,8 @@ class Snowflake:
 
     @cached_property
     def events(self) -> DataFrame:
-        return transaction_events(self.bonus_events)
+        """Typed events, parsed once: facts, pending and rejected events all read them."""
+        return transaction_events(self.bonus_events).checkpoint(eager=True)
 
     @cached_property
     def _lines(self) -> tuple[DataFrame, DataFrame]:
@@ -413,6 +414,15 @@ class Snowflake:
     def facts(self) -> DataFrame:
         return sales_facts(self.fact_lines, self.orders, self.products)
 
+    def rejected(self) -> dict[str, DataFrame]:
+        """Tables of what cannot be loaded: documents without a valid version, and invalid events."""
+        return {
+            "quarantine_dm_users": invalid_versions(user_versions(self.user_docs)),
+            "quarantine_dm_restaurants": invalid_versions(restaurant_versions(self.restaurant_docs)),
+            "quarantine_dm_orders": invalid_versions(order_versions(self.order_docs)),
+            "quarantine_sales_events": self.events.where(~F.col("valid")).select("event_id", "event_ts", "event_value"),
+        }
+
 
 def order_totals(fact_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's total from its fact lines, with its business key and status."""

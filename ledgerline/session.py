@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,12 +19,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerline") -> SparkSession:
-    """Create (or reuse) a session with the warehouse's default settings."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "ledgerline") -> SparkSession:
+    """Create (or reuse) a session with the warehouse's default settings.
+
+    Without ``shuffle_partitions`` a local session gets 8, and a cluster keeps its own setting."""
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
@@ -57,12 +61,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run's tables, under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be handed to non-Spark tools."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -158,7 +158,11 @@ def ledger_batch(store: TableStore, couriers: DataFrame):
         def same_month(rows: DataFrame, months: DataFrame, how: str) -> DataFrame:
             return rows.join(months, reduce(Column.__and__, (rows[k].eqNullSafe(months[k]) for k in keys)), how)
 
-        touched = C.parse_deliveries(fresh.drop("payload_hash")).where(F.col("order_ts").isNotNull()).select(
+        arrived = C.parse_deliveries(fresh.drop("payload_hash"))
+        # Those without a readable order time belong to no month and are only listed here.
+        incomplete, listed = C.incomplete_deliveries(arrived), store.read("incomplete_deliveries")
+        incomplete = incomplete if listed is None else listed.unionByName(incomplete)
+        touched = arrived.where(F.col("order_ts").isNotNull()).select(
             "courier_id", F.year("order_ts").alias("settlement_year"), F.month("order_ts").alias("settlement_month")
         ).distinct()
         deliveries = C.parse_deliveries(everything.select("object_value", "fetch_ts"))
@@ -171,7 +175,8 @@ def ledger_batch(store: TableStore, couriers: DataFrame):
         fresh_rows = C.courier_ledger(C.price_deliveries(months, ratings), ratings, couriers).drop("id")
         old = store.read("ledger")
         ledger = fresh_rows if old is None else same_month(old, touched, "left_anti").unionByName(fresh_rows)
-        store.commit({"stg_deliveries": path, "ledger": store.stage("ledger", ledger)}, {"epoch:deliveries": epoch})
+        tables = {"stg_deliveries": path, "ledger": store.stage("ledger", ledger), "incomplete_deliveries": store.stage("incomplete_deliveries", incomplete)}
+        store.commit(tables, {"epoch:deliveries": epoch})
 
     return handle
 
