@@ -12,8 +12,13 @@ one *stretch*.  Two steps find the repeated windows:
    another travel as packed strings to the bucket, where a function given by the
    caller judges each window.
 
-Equal stretches of one part of the input are settled there and only one goes on, so
-a passage in any share of all documents never piles up in one bucket.
+Equal stretches of one part of the input are settled there and only one goes on.  But
+a passage in many documents has as many surroundings, so the stretches at its edges
+share a minimiser and all differ.  Minimisers with many different stretches are
+therefore *crowded*: their windows go on as single rows, each to the place of its own
+hash, and are added up before and after the shuffle (``count_singly``).  A part of the
+input tells the bucket only that a minimiser is crowded, so a passage in any share of
+all documents never piles up in one bucket.
 """
 
 from __future__ import annotations
@@ -24,10 +29,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text_arrays import BYTE_HASH, mix, powers, slices, span_hashes, text_bytes, word_spans
+from .text_arrays import BASE, BYTE_HASH, mix, powers, slices, span_hashes, text_bytes, word_spans
 from .worktables import WorkTables
 
 RUNS = "doc_id long, start long, count long"
@@ -35,6 +40,10 @@ BLOBS = "bucket int, size int, packed binary"
 #: Buckets for each partition of the input.
 BUCKETS_PER_PARTITION = 2
 SLICE = 1 << 20
+#: A minimiser is crowded if it has more different stretches in a slice of the input, or in its bucket.
+CROWDED_SLICE, CROWDED_BUCKET = 32, 2000
+#: What is known of a run of windows: repeated, to compare as strings, or to count one by one.
+REPEATED, COMPARE, COUNT = range(3)
 
 
 @dataclass(frozen=True)
@@ -91,14 +100,19 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:-rest], x[rest:]) if rest else x
 
 
-def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool, only: np.ndarray | None = None) -> Stretches:
-    """The stretches of a batch of documents: all, or ``only`` some of them."""
+def items_of(batch: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all items, the len + 1 offsets of each text's items, where items start and end, and all bytes."""
     data, offsets = text_bytes(batch.column("text"))
     if windows.words:
         first, last, rows = word_spans(data, offsets)
-        items = span_hashes(data, first, last)
-    else:
-        items, rows = BYTE_HASH[data], offsets
+        return span_hashes(data, first, last), rows, first, last, data
+    place = np.arange(len(data) + 1)
+    return BYTE_HASH[data], offsets, place[:-1], place[1:], data
+
+
+def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool, only: np.ndarray | None = None) -> Stretches:
+    """The stretches of a batch of documents: all, or ``only`` some of them."""
+    items, rows, first, last, data = items_of(batch, windows)
     size = len(items)
     if size < windows.size:
         return Stretches(*(np.zeros(0, t) for t in COLUMNS.values()), [] if with_text else None)
@@ -121,8 +135,7 @@ def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool, only: np
     out = Stretches(batch.column("doc_id").to_numpy()[row], start - rows[row], stop - start, smallest[start], mix((total[end] - total[start]) * down[start]), np.zeros(len(start), bool))
     if with_text:
         view = data.tobytes()
-        a, b = (first[start], last[end - 1]) if windows.words else (start, end)
-        out.text = [view[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)]
+        out.text = [view[i:j] for i, j in zip(first[start].tolist(), last[end - 1].tolist(), strict=True)]
     return out
 
 
@@ -202,15 +215,32 @@ def _with_nulls(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column(f.name) if f.name in have else pa.nulls(batch.num_rows, f.type) for f in schema], schema=schema)
 
 
+def crowded(minimiser: np.ndarray, limit: int) -> np.ndarray:
+    """Whether each minimiser is there more than ``limit`` times."""
+    _, number, count = np.unique(minimiser, return_inverse=True, return_counts=True)
+    return count[number] > limit
+
+
+def _marks(found: Stretches) -> Stretches:
+    """One entry without windows for each minimiser, to say that it is crowded."""
+    marks = found.take(np.unique(found.minimiser, return_index=True)[1])
+    marks.count = np.zeros_like(marks.count)
+    return marks
+
+
 def meet(texts: DataFrame, windows: Windows, settle: Settle, buckets: int) -> DataFrame:
-    """(doc_id, start, count, sure): repeated windows, and with ``sure`` false those still to compare."""
+    """(doc_id, start, count, step): repeated windows, and those still to compare or count."""
+    step = lambda batch, known: batch.append_column("step", pa.array(np.full(batch.num_rows, known, np.int32)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for whole in batches for part in slices(whole, limit=4 * SLICE)):
             found = joined([stretches(batch, windows, with_text=False) for batch in slices(part, limit=SLICE)])
             done, ask = settle(found)
-            yield _with_nulls(found.runs(done), MIXED)
-            yield _with_nulls(_send(found.take(ask), buckets), MIXED)
+            yield _with_nulls(step(found.runs(done), REPEATED), MIXED)
+            found = found.take(ask)
+            many = crowded(found.minimiser, CROWDED_SLICE)
+            yield _with_nulls(step(found.runs(many), COUNT), MIXED)
+            yield _with_nulls(_send(joined([found.take(~many), _marks(found.take(many))]), buckets), MIXED)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[pa.RecordBatch] = []
@@ -218,20 +248,56 @@ def meet(texts: DataFrame, windows: Windows, settle: Settle, buckets: int) -> Da
         def packed_only() -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(batch.column("packed").is_valid())
-                known.append(batch.filter(batch.column("packed").is_null()).select(RUN_NAMES))
+                known.append(batch.filter(batch.column("packed").is_null()).select([*RUN_NAMES, "step"]))
 
-        mark = lambda batch, sure: batch.append_column("sure", pa.array(np.full(batch.num_rows, sure)))
         found = _received(packed_only(), with_text=False)
-        yield from (mark(batch, True) for batch in known)
+        yield from known
         if found:
+            marked = np.unique(found.minimiser[found.count == 0])
+            found = found.take(found.count > 0)
             done, ask = settle(found)
-            yield mark(found.runs(done), True)
+            yield step(found.runs(done), REPEATED)
             found = found.take(ask)
-            yield mark(found.runs(different_only(found)), False)
+            many = np.isin(found.minimiser, marked) | crowded(found.minimiser, CROWDED_BUCKET)
+            yield step(found.runs(many), COUNT)
+            found = found.take(~many)
+            yield step(found.runs(different_only(found)), COMPARE)
+
+    # Runs need no bucket; their document spreads them.
+    sent = texts.mapInArrow(send, f"{BLOBS}, {RUNS}, step int")
+    return sent.repartition(buckets, F.coalesce("bucket", F.pmod("doc_id", F.lit(buckets)))).mapInArrow(receive, f"{RUNS}, step int")
+
+
+def count_singly(texts: DataFrame, windows: Windows, again: Column, tables: WorkTables) -> DataFrame:
+    """(doc_id, start, count): repeated windows among the ``runs`` that come with the texts.
+
+    Windows are equal if 128 bits of hashes are.  ``again`` says whether one of several
+    equal windows is repeated, from its doc_id and ``least``, the smallest of them all.
+    """
 
-    # Settled runs need no bucket; their document spreads them.
-    sent = texts.mapInArrow(send, f"{BLOBS}, {RUNS}")
-    return sent.repartition(buckets, F.coalesce("bucket", F.pmod("doc_id", F.lit(buckets)))).mapInArrow(receive, f"{RUNS}, sure boolean")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, limit=SLICE)):
+            items, rows, *_ = items_of(batch, windows)
+            chosen = batch.column("runs")
+            start, count = (chosen.flatten().field(c).to_numpy() for c in ("start", "count"))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(chosen.offsets.to_numpy()))
+            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            row, place = np.repeat(row, count), np.repeat(start, count) + within
+            at = rows[row] + place
+            up, down = powers(len(items) + 1)
+            hashes = []
+            for kind in (items, mix(items ^ BASE)):
+                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(kind * up[: len(kind)], dtype=np.uint64)])
+                hashes.append(mix((total[at + windows.size] - total[at]) * down[at]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, batch.column("doc_id").to_numpy()[row], place)], names=["hash_1", "hash_2", "doc_id", "start"])
+
+    key = ["hash_1", "hash_2"]
+    single = tables.save(texts.mapInArrow(cut, "hash_1 long, hash_2 long, doc_id long, start long"), "single-windows")
+    several = single.groupBy(key).agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    found = single.join(several, key).where(again).select("doc_id", "start")
+    # Neighbours become one run: their start and their rank in the document grow alike.
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("start"))
+    return found.withColumn("run", F.col("start") - rank).groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.count("*").alias("count")).drop("run")
 
 
 def compare(texts: DataFrame, windows: Windows, judge: Callable[[Stretches], Iterator[pa.RecordBatch]], buckets: int) -> DataFrame:
@@ -261,7 +327,7 @@ def compare(texts: DataFrame, windows: Windows, judge: Callable[[Stretches], Ite
 
 
 BLOB_NAMES, RUN_NAMES = ["bucket", "size", "packed"], ["doc_id", "start", "count"]
-MIXED = pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("packed", pa.binary()), *((c, pa.int64()) for c in RUN_NAMES)])
+MIXED = pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("packed", pa.binary()), *((c, pa.int64()) for c in RUN_NAMES), ("step", pa.int32())])
 
 
 def different_only(found: Stretches) -> np.ndarray:
@@ -275,13 +341,18 @@ def different_only(found: Stretches) -> np.ndarray:
     return out
 
 
-def repeated_windows(texts: DataFrame, windows: Windows, settle: Settle, judge: Callable[[Stretches], Iterator[pa.RecordBatch]], tables: WorkTables) -> DataFrame:
-    """(doc_id, text, runs) for every document: where runs of repeated windows start and how many windows they have; null if none."""
+def repeated_windows(texts: DataFrame, windows: Windows, settle: Settle, judge: Callable[[Stretches], Iterator[pa.RecordBatch]], again: Column, tables: WorkTables) -> DataFrame:
+    """(doc_id, text, runs) for every document: where runs of repeated windows start and how many windows they have; null if none.
+
+    ``settle``, ``judge`` and ``again`` hold the same rule for equal stretches, for strings with a common minimiser and for single windows.
+    """
     buckets = BUCKETS_PER_PARTITION * max(1, texts.rdd.getNumPartitions())
     listed = lambda df: df.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     met = tables.save(meet(texts, windows, settle, buckets), "met")
-    judged = tables.save(compare(texts.join(listed(met.where("not sure")), "doc_id"), windows, judge, buckets), "judged")
-    return texts.join(listed(met.where("sure").drop("sure").union(judged)), "doc_id", "left")
+    open_runs = lambda step: texts.join(listed(met.where(F.col("step") == step)), "doc_id")
+    judged = tables.save(compare(open_runs(COMPARE), windows, judge, buckets), "judged")
+    counted = tables.save(count_singly(open_runs(COUNT), windows, again, tables), "counted")
+    return texts.join(listed(met.where(F.col("step") == REPEATED).drop("step").union(judged).union(counted)), "doc_id", "left")
 
 
 def covered(runs_of_text: list[dict] | None, window: int) -> list[tuple[int, int]]:

@@ -91,7 +91,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, id_col:
     """
     tables = WorkTables(documents.sparkSession, "substring-dedup")
     texts = texts_by_id(documents, id_col, text_col).withColumn("text", spaced(F.col("text")))
-    found = repeated_windows(texts, Windows(window, min(GRAM, window), words=True), _settle, _judge(window), tables)
+    found = repeated_windows(texts, Windows(window, min(GRAM, window), words=True), _settle, _judge(window), F.lit(True), tables)
     return found.mapInArrow(_remove(window), RESULT)
 
 

@@ -89,7 +89,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, id_col: st
     """
     tables = WorkTables(documents.sparkSession, "suffix-dedup")
     texts = texts_by_id(documents, id_col, text_col)
-    found = repeated_windows(texts, Windows(window, min(GRAM, window), words=False), _settle, _judge(window), tables)
+    found = repeated_windows(texts, Windows(window, min(GRAM, window), words=False), _settle, _judge(window), F.col("doc_id") > F.col("least"), tables)
     return found.mapInArrow(_remove(window), RESULT)
 
 

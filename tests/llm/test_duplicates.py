@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from ledgerline.llm import near_dedup
+from ledgerline.llm import near_dedup, repeats
 from ledgerline.llm.decontamination import benchmark_passages
 from ledgerline.llm.exact_dedup import exact_duplicates
 from ledgerline.llm.near_dedup import near_duplicates
@@ -79,7 +79,14 @@ def test_near_copies_that_miss_each_other(spark, monkeypatch):
     assert len(set(least.values())) > 20 and got == least
 
 
-def test_passages_of_words(spark):
+@pytest.fixture(params=[(32, 2000), (1, 2000), (32, 1), (0, 0)])
+def crowding(request, monkeypatch):
+    """Results must not depend on which windows are compared as strings and which are counted one by one."""
+    monkeypatch.setattr(repeats, "CROWDED_SLICE", request.param[0])
+    monkeypatch.setattr(repeats, "CROWDED_BUCKET", request.param[1])
+
+
+def test_passages_of_words(spark, crowding):
     texts, seen = {i: WORD.findall(t or "") for i, t in _texts().items()}, {}
     for i, w in texts.items():
         for k in range(len(w) - 11):
@@ -89,7 +96,7 @@ def test_passages_of_words(spark):
     assert {r["doc_id"]: (r["n_words"], r["kept_text"]) for r in remove_repeated_passages(_frame(spark, _texts()), 12).collect()} == want
 
 
-def test_strings_of_bytes(spark):
+def test_strings_of_bytes(spark, crowding):
     seen, want = {}, {}
     for i, t in sorted(_texts().items()):
         data = (t or "").encode()
