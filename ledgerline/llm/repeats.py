@@ -215,10 +215,14 @@ def _with_nulls(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column(f.name) if f.name in have else pa.nulls(batch.num_rows, f.type) for f in schema], schema=schema)
 
 
-def crowded(minimiser: np.ndarray, limit: int) -> np.ndarray:
-    """Whether each minimiser is there more than ``limit`` times."""
-    _, number, count = np.unique(minimiser, return_inverse=True, return_counts=True)
-    return count[number] > limit
+def crowded(found: Stretches, different: int) -> np.ndarray:
+    """Whether each stretch's minimiser has more than so many different stretches, or over CROWDED_BUCKET in all."""
+    _, first = np.unique(found.content, return_index=True)
+    many = []
+    for minimiser, limit in ((found.minimiser[first], different), (found.minimiser, CROWDED_BUCKET)):
+        value, count = np.unique(minimiser, return_counts=True)
+        many.append(value[count > limit])
+    return np.isin(found.minimiser, np.concatenate(many))
 
 
 def _marks(found: Stretches) -> Stretches:
@@ -238,7 +242,7 @@ def meet(texts: DataFrame, windows: Windows, settle: Settle, buckets: int) -> Da
             done, ask = settle(found)
             yield _with_nulls(step(found.runs(done), REPEATED), MIXED)
             found = found.take(ask)
-            many = crowded(found.minimiser, CROWDED_SLICE)
+            many = crowded(found, CROWDED_SLICE)
             yield _with_nulls(step(found.runs(many), COUNT), MIXED)
             yield _with_nulls(_send(joined([found.take(~many), _marks(found.take(many))]), buckets), MIXED)
 
@@ -258,7 +262,7 @@ def meet(texts: DataFrame, windows: Windows, settle: Settle, buckets: int) -> Da
             done, ask = settle(found)
             yield step(found.runs(done), REPEATED)
             found = found.take(ask)
-            many = np.isin(found.minimiser, marked) | crowded(found.minimiser, CROWDED_BUCKET)
+            many = np.isin(found.minimiser, marked) | crowded(found, CROWDED_BUCKET)
             yield step(found.runs(many), COUNT)
             found = found.take(~many)
             yield step(found.runs(different_only(found)), COMPARE)
