@@ -272,7 +272,7 @@ def meet(texts: DataFrame, windows: Windows, settle: Settle, buckets: int) -> Da
     return sent.repartition(buckets, F.coalesce("bucket", F.pmod("doc_id", F.lit(buckets)))).mapInArrow(receive, f"{RUNS}, step int")
 
 
-def count_singly(texts: DataFrame, windows: Windows, again: Column, tables: WorkTables) -> DataFrame:
+def count_singly(texts: DataFrame, windows: Windows, again: Column) -> DataFrame:
     """(doc_id, start, count): repeated windows among the ``runs`` that come with the texts.
 
     Windows are equal if 128 bits of hashes are.  ``again`` says whether one of several
@@ -296,12 +296,12 @@ def count_singly(texts: DataFrame, windows: Windows, again: Column, tables: Work
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, batch.column("doc_id").to_numpy()[row], place)], names=["hash_1", "hash_2", "doc_id", "start"])
 
     key = ["hash_1", "hash_2"]
-    single = tables.save(texts.mapInArrow(cut, "hash_1 long, hash_2 long, doc_id long, start long"), "single-windows")
+    single = texts.mapInArrow(cut, "hash_1 long, hash_2 long, doc_id long, start long")
     several = single.groupBy(key).agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     found = single.join(several, key).where(again).select("doc_id", "start")
     # Neighbours become one run: their start and their rank in the document grow alike.
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("start"))
-    return found.withColumn("run", F.col("start") - rank).groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.count("*").alias("count")).drop("run")
+    return found.withColumn("run", F.col("start") - rank).groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.count("*").alias("count")).select("doc_id", "start", "count")
 
 
 def compare(texts: DataFrame, windows: Windows, judge: Callable[[Stretches], Iterator[pa.RecordBatch]], buckets: int) -> DataFrame:
@@ -354,9 +354,9 @@ def repeated_windows(texts: DataFrame, windows: Windows, settle: Settle, judge:
     listed = lambda df: df.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     met = tables.save(meet(texts, windows, settle, buckets), "met")
     open_runs = lambda step: texts.join(listed(met.where(F.col("step") == step)), "doc_id")
-    judged = tables.save(compare(open_runs(COMPARE), windows, judge, buckets), "judged")
-    counted = tables.save(count_singly(open_runs(COUNT), windows, again, tables), "counted")
-    return texts.join(listed(met.where(F.col("step") == REPEATED).drop("step").union(judged).union(counted)), "doc_id", "left")
+    # In one query, so that all branches share one shuffle of the texts.
+    judged = tables.save(compare(open_runs(COMPARE), windows, judge, buckets).union(count_singly(open_runs(COUNT), windows, again)), "judged")
+    return texts.join(listed(met.where(F.col("step") == REPEATED).drop("step").union(judged)), "doc_id", "left")
 
 
 def covered(runs_of_text: list[dict] | None, window: int) -> list[tuple[int, int]]:
