@@ -2,7 +2,7 @@
 
 Parquet cannot be updated in place and a table cannot be overwritten while it
 is being read, so every write lands in a new folder.  A commit is one small
-JSON file naming the current folder of each table together with the load
+JSON file naming the current folders of each table together with the load
 cursors; it is written under a temporary name and renamed, so a job stopped at
 any point leaves either the old state or the new one.  Data is always written
 before the commit that publishes it, which makes a rerun after a stop
@@ -18,6 +18,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: A table appended to in so many folders is written anew as one.
+MOST_FOLDERS = 64
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -52,7 +56,7 @@ class TableStore:
             stream.close()
         return json.loads(raw)
 
-    def commit(self, tables: dict[str, str] | None = None, cursors: dict[str, Any] | None = None) -> None:
+    def commit(self, tables: dict[str, str | list[str]] | None = None, cursors: dict[str, Any] | None = None) -> None:
         """Publish new table folders and cursors in one atomic step."""
         state = {
             "seq": self._state["seq"] + 1,
@@ -77,8 +81,12 @@ class TableStore:
         return name in self._state["tables"]
 
     def read(self, name: str) -> DataFrame | None:
-        path = self._state["tables"].get(name)
-        return None if path is None else self.spark.read.parquet(path)
+        folders = self._folders(name)
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def _folders(self, name: str) -> list[str]:
+        current = self._state["tables"].get(name, [])
+        return [current] if isinstance(current, str) else current
 
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a new folder for ``name``; it is not visible until
@@ -87,6 +95,15 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def stage_more(self, name: str, df: DataFrame) -> list[str]:
+        """Write the rows of ``df`` beside those that ``name`` has; like
+        ``stage``, the result is visible once committed.  What is written
+        follows the size of ``df``, not of the table."""
+        current = self._folders(name)
+        if len(current) >= MOST_FOLDERS:
+            return [self.stage(name, self.read(name).unionByName(df))]
+        return [*current, self.stage(name, df)]
+
     def write(self, name: str, df: DataFrame, cursors: dict[str, Any] | None = None) -> DataFrame:
         """Write a new version of ``name`` and commit it with ``cursors``."""
         path = self.stage(name, df)

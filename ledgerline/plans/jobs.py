@@ -37,18 +37,15 @@ def append_unseen_deliveries(store: TableStore, delivery_feed: DataFrame) -> int
         return 0
     stored = store.read("stg_deliveries")
     if stored is None:
-        fresh, merged = classes, rank_ids(classes, ["fetch_ts", "object_value"])
+        fresh, numbered = classes, rank_ids(classes, ["fetch_ts", "object_value"])
     else:
         seen = stored.select("payload_hash").join(classes.select("payload_hash"), "payload_hash", "left_semi")
         fresh = classes.join(seen, "payload_hash", "left_anti")
         numbered = rank_ids(fresh, ["fetch_ts", "object_value"], start=stored.agg(F.max("id")))
-        merged = stored.unionByName(numbered.select(*stored.columns))
     n = fresh.count()
     newest = batch.agg(F.max("fetch_ts")).first()[0]
-    bad = C.unparseable_records(batch)
-    tables = {"stg_deliveries": store.stage("stg_deliveries", merged)}
-    old_bad = store.read("quarantine_deliveries")
-    tables["quarantine_deliveries"] = store.stage("quarantine_deliveries", bad if old_bad is None else old_bad.unionByName(bad))
+    new = {"stg_deliveries": numbered, "quarantine_deliveries": C.unparseable_records(batch)}
+    tables = {name: store.stage_more(name, df) for name, df in new.items()}
     store.commit(tables, {"deliveries": newest.isoformat(sep=" ")})
     return n
 

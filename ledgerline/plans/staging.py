@@ -124,12 +124,10 @@ def land_documents(store: TableStore, workflow: str, docs: DataFrame, limit: int
     table = f"stg_{workflow}"
     merged = upsert_envelopes(store.read(table), envelopes)
     tables = {table: store.stage(table, merged)}
-    quarantine = store.read(f"quarantine_{workflow}")
-    bad_all = bad if quarantine is None else quarantine.unionByName(bad).distinct()
-    tables[f"quarantine_{workflow}"] = store.stage(f"quarantine_{workflow}", bad_all)
+    # A batch starts after the cursor, so it holds no row of an earlier one.
+    tables[f"quarantine_{workflow}"] = store.stage_more(f"quarantine_{workflow}", bad.distinct())
     if keep_versions:
-        versions, read = store.read(f"stg_{workflow}_versions"), batch.select("object_id", "update_ts", "object_value")
-        tables[f"stg_{workflow}_versions"] = store.stage(f"stg_{workflow}_versions", (read if versions is None else versions.unionByName(read)).distinct())
+        tables[f"{table}_versions"] = store.stage_more(f"{table}_versions", batch.select("object_id", "update_ts", "object_value").distinct())
     store.commit(tables, {workflow: _encode(document_cursor(batch, cursor))})
     return n
 
@@ -144,10 +142,10 @@ def upsert_rows(stored: DataFrame | None, incoming: DataFrame, keys: list[str])
 
 
 def insert_unseen(stored: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Append rows whose key is not stored yet; stored rows never change."""
+    """The incoming rows whose key is not stored yet, to be appended; stored rows never change."""
     if stored is None:
         return incoming
-    return stored.unionByName(incoming.join(stored.select(*keys), keys, "left_anti"))
+    return incoming.join(stored.select(*keys), keys, "left_anti").select(*stored.columns)
 
 
 def copy_by_id(store: TableStore, workflow: str, source: DataFrame, mode: str = "incremental",
@@ -165,9 +163,9 @@ def copy_by_id(store: TableStore, workflow: str, source: DataFrame, mode: str =
         return 0
     table = f"stg_{workflow}"
     stored = store.read(table)
-    merged = insert_unseen(stored, batch, ["id"]) if insert_only else upsert_rows(stored, batch, ["id"])
+    written = store.stage_more(table, insert_unseen(stored, batch, ["id"])) if insert_only else store.stage(table, upsert_rows(stored, batch, ["id"]))
     top = batch.agg(F.max("id")).first()[0]
-    store.commit({table: store.stage(table, merged)}, {workflow: max(cursor, int(top))})
+    store.commit({table: written}, {workflow: max(cursor, int(top))})
     return n
 
 

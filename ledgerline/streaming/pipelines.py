@@ -68,8 +68,7 @@ def stage_orders_batch(store: TableStore, workflow: str = "orders"):
         envelopes, bad = latest_envelopes(batch)
         merged = upsert_envelopes(store.read(f"stg_{workflow}"), envelopes.checkpoint(eager=True))
         tables = {f"stg_{workflow}": store.stage(f"stg_{workflow}", merged)}
-        old_bad = store.read(f"quarantine_{workflow}")
-        tables[f"quarantine_{workflow}"] = store.stage(f"quarantine_{workflow}", bad if old_bad is None else old_bad.unionByName(bad))
+        tables[f"quarantine_{workflow}"] = store.stage_more(f"quarantine_{workflow}", bad)
         store.commit(tables, {f"epoch:{workflow}": epoch})
 
     return handle
@@ -90,8 +89,8 @@ def land_versions_batch(store: TableStore, name: str):
         if not _once(store, name, epoch):
             return
         current = store.read(f"{name}_versions")
-        merged = batch.distinct() if current is None else current.unionByName(batch).distinct()
-        store.commit({f"{name}_versions": store.stage(f"{name}_versions", merged)}, {f"epoch:{name}": epoch})
+        fresh = batch.distinct() if current is None else batch.subtract(current.select(*batch.columns))
+        store.commit({f"{name}_versions": store.stage_more(f"{name}_versions", fresh)}, {f"epoch:{name}": epoch})
 
     return handle
 
@@ -150,9 +149,8 @@ def ledger_batch(store: TableStore, couriers: DataFrame):
             seen = stored.select("payload_hash").join(classes.select("payload_hash"), "payload_hash", "left_semi")
             classes = classes.join(seen, "payload_hash", "left_anti")
         fresh = classes.checkpoint(eager=True)
-        merged = fresh if stored is None else stored.unionByName(fresh.select(*stored.columns))
-        path = store.stage("stg_deliveries", merged)
-        everything = store.spark.read.parquet(path)
+        folders = store.stage_more("stg_deliveries", fresh)
+        everything = store.spark.read.parquet(*folders)
         keys = ["courier_id", "settlement_year", "settlement_month"]
 
         def same_month(rows: DataFrame, months: DataFrame, how: str) -> DataFrame:
@@ -160,8 +158,7 @@ def ledger_batch(store: TableStore, couriers: DataFrame):
 
         arrived = C.parse_deliveries(fresh.drop("payload_hash"))
         # Those without a readable order time belong to no month and are only listed here.
-        incomplete, listed = C.incomplete_deliveries(arrived), store.read("incomplete_deliveries")
-        incomplete = incomplete if listed is None else listed.unionByName(incomplete)
+        incomplete = store.stage_more("incomplete_deliveries", C.incomplete_deliveries(arrived))
         touched = arrived.where(F.col("order_ts").isNotNull()).select(
             "courier_id", F.year("order_ts").alias("settlement_year"), F.month("order_ts").alias("settlement_month")
         ).distinct()
@@ -175,7 +172,7 @@ def ledger_batch(store: TableStore, couriers: DataFrame):
         fresh_rows = C.courier_ledger(C.price_deliveries(months, ratings), ratings, couriers).drop("id")
         old = store.read("ledger")
         ledger = fresh_rows if old is None else same_month(old, touched, "left_anti").unionByName(fresh_rows)
-        tables = {"stg_deliveries": path, "ledger": store.stage("ledger", ledger), "incomplete_deliveries": store.stage("incomplete_deliveries", incomplete)}
+        tables = {"stg_deliveries": folders, "ledger": store.stage("ledger", ledger), "incomplete_deliveries": incomplete}
         store.commit(tables, {"epoch:deliveries": epoch})
 
     return handle
@@ -212,9 +209,7 @@ def stream_delivery_dedup_query(spark: SparkSession, source_dir: str) -> DataFra
     def handle(batch: DataFrame, epoch: int) -> None:
         if not _once(store, "dedup", epoch):
             return
-        current = store.read("deliveries_seen")
-        merged = batch if current is None else current.unionByName(batch)
-        store.commit({"deliveries_seen": store.stage("deliveries_seen", merged)}, {"epoch:dedup": epoch})
+        store.commit({"deliveries_seen": store.stage_more("deliveries_seen", batch)}, {"epoch:dedup": epoch})
 
     run_to_end(dedup_within_week(read_stream(spark, source_dir, "delivery_feed")), handle, f"{root}/_checkpoints/dedup")
     out = store.read("deliveries_seen")

@@ -4,11 +4,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators import store as store_module
 from ledgerline.operators.ids import rank_ids
 from ledgerline.operators.store import TableStore
+from ledgerline.plans import couriers as C
 from ledgerline.plans import staging
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_table
+from ledgerline.streaming import pipelines as streams
 from tests.compare import data_dir
 
 
@@ -77,3 +80,30 @@ def test_id_copy_in_batches_equals_snapshot(spark):
     snap = TableStore(spark, new_run_dir(spark, "t-snap"))
     staging.copy_by_id(snap, "bonus_users", users, mode="snapshot")
     assert _rows(inc.read("stg_bonus_users"), ["id", "order_user_id"]) == _rows(snap.read("stg_bonus_users"), ["id", "order_user_id"])
+
+
+def test_appends_write_only_new_rows(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 3)
+    root = new_run_dir(spark, "t-append")
+    store, files = TableStore(spark, root), []
+    for batch in range(5):
+        store.commit({"log": store.stage_more("log", spark.range(batch * 10, batch * 10 + 10, numPartitions=1))})
+        files.append(set(store.read("log").inputFiles()))
+        assert _rows(TableStore(spark, root).read("log"), ["id"]) == [(i,) for i in range(batch * 10 + 10)]
+    # Earlier files stay as they are until the fourth batch joins all folders into one.
+    assert files[0] < files[1] < files[2] and not files[2] & files[3] and files[3] < files[4]
+
+
+def test_deliveries_in_several_files_give_the_batch_ledger(spark):
+    """Mixed arrival order and a restart between micro-batches change nothing."""
+    feed, root = read_table(spark, data_dir("odd"), "delivery_feed"), new_run_dir(spark, "t-stream")
+    feed.repartition(3, "record").write.parquet(f"{root}/in/delivery_feed.parquet")
+    couriers = C.courier_dimension(C.stage_couriers(read_table(spark, data_dir("odd"), "courier_feed"))).checkpoint()
+    stream = lambda: streams.read_stream(spark, f"{root}/in", "delivery_feed", max_files=1)
+    for _ in range(2):
+        store = TableStore(spark, f"{root}/store")
+        streams.run_to_end(stream(), streams.ledger_batch(store, couriers), f"{root}/checkpoint")
+    assert store.cursor("epoch:deliveries") == 2
+    want = C.dm_courier_ledger_query(spark, data_dir("odd"))
+    cols = [c for c in want.columns if c != "id"]
+    assert sorted(map(str, store.read("ledger").select(*cols).collect())) == sorted(map(str, want.select(*cols).collect()))
