@@ -1,27 +1,25 @@
 """Benchmark passages in documents, found with DataFrame functions only.
 
-A document's windows have as many words as a benchmark item.  Each gets a SimHash
-fingerprint of its weighted shingles.  Fingerprints within ``RADIUS`` bits of an
-item's agree in one of ``BLOCKS`` blocks up to ``RADIUS // BLOCKS`` bits, so equal
-blocks, with that many bits changed on the item's side, bring all of them together.
-The exact similarity of the weighted shingles then decides.
-
-A window that shares no shingle with any item has similarity 0, so windows are laid
-only where a document has a shingle of the benchmark, in line with its place there.
+A document's windows have as many words as a benchmark item, and start at every word.
+A window is similar to an item if their weighted shingles are, whatever their order.
+
+Such a window has at least ``SIMILARITY`` of the item's shingles, so it has one of any
+selection that leaves less than that.  The selection is made of each item's rarest
+shingles, and brings documents and items together.  Each place where the document has
+a shingle of the item then counts for a range of window starts; the number of ranges
+over a start is what that window has in common with the item.  All similar windows are
+found, and no window is compared with an item one by one.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .worktables import WorkTables, texts_by_id
 
 SHINGLE, SIMILARITY = 5, 0.8
-BITS, BLOCKS, RADIUS = 64, 8, 15
 #: Benchmark shingles up to this many are sent to every executor (some 30 MB); more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -37,9 +35,9 @@ def shingles_at(words: str, places: Column, width: int) -> Column:
     return F.transform(places, one)
 
 
-def all_shingles(words: str, step: int = 1, widths: tuple[int, ...] = (SHINGLE,)) -> Column:
-    """Shingles at every ``step``-th place; those of fewer words at every place."""
-    some = lambda width: F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width, F.lit(step if width == SHINGLE else 1))).otherwise(F.array().cast("array<int>"))
+def all_shingles(words: str, widths: tuple[int, ...] = (SHINGLE,)) -> Column:
+    """The shingles of each width at every place."""
+    some = lambda width: F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)).otherwise(F.array().cast("array<int>"))
     return F.concat(*(shingles_at(words, some(width), width) for width in widths))
 
 
@@ -54,20 +52,36 @@ def weighted(passages: DataFrame, key: list[str]) -> DataFrame:
     return passages.select(*key, F.explode(whole_shingles("words")).alias("s")).groupBy(*key, F.col("s.shingle").alias("shingle")).agg(F.count("*").alias("weight"))
 
 
-def fingerprints(shingles: DataFrame, key: list[str]) -> DataFrame:
-    """(key, fingerprint): bit b is set if the weight of shingles with that bit is over half."""
-    signed = lambda b: F.sum(F.when(F.shiftright("shingle", b).bitwiseAND(F.lit(1)) == 1, F.col("weight")).otherwise(-F.col("weight"))).alias(f"bit_{b}")
-    sums = shingles.groupBy(*key).agg(*(signed(b) for b in range(BITS)))
-    bits = (F.when(F.col(f"bit_{b}") > 0, F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")) for b in range(BITS))
-    return sums.select(*key, reduce(Column.bitwiseOR, bits).alias("fingerprint"))
+def rarest(shingles: DataFrame) -> DataFrame:
+    """(item, shingle): of each item, so many that the others are less than SIMILARITY of it."""
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("n_items"))
+    whole = Window.partitionBy("item")
+    earlier = whole.orderBy("n_items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))
+    ranked = shingles.join(spread, "shingle").select("item", "shingle", left.alias("left"), F.sum("weight").over(whole).alias("total"))
+    return ranked.where(F.col("left") >= SIMILARITY * F.col("total")).select("item", "shingle")
 
 
-def blocks(changed: bool) -> Column:
-    """(block, value) for each block of the fingerprint; with ``changed``, also with each one bit changed."""
-    width = BITS // BLOCKS
-    flips = [0, *(1 << k for k in range(width))] if changed else [0]
-    value = lambda b: F.shiftrightunsigned("fingerprint", b * width).bitwiseAND(F.lit((1 << width) - 1))
-    return F.array(*(F.struct(F.lit(b).alias("block"), value(b).bitwiseXOR(F.lit(flip)).alias("value")) for b in range(BLOCKS) for flip in flips))
+def best_windows(places: DataFrame) -> DataFrame:
+    """The most similar window per document and item, from the sorted ``places`` of each shingle they share.
+
+    A place counts for the windows that hold it, unless they hold as many earlier
+    places of the same shingle as the item has.
+    """
+    pair = ["doc_id", "item", "n_words", "length"]
+    width = F.least("n_words", F.lit(SHINGLE))
+    there, last = F.col("n_words") - width + 1, F.greatest(F.lit(0), F.col("length") - F.col("n_words"))
+    starts = lambda place, i: F.struct(
+        F.greatest(F.lit(0), place - there + 1, F.get("places", i - F.col("weight").cast("int")) + 1).alias("first"), F.least(place, last).alias("last"),
+    )
+    ranges = places.select(*pair, F.explode(F.transform("places", starts)).alias("r")).where("r.first <= r.last")
+    ends = F.array(F.struct(F.col("r.first").alias("first_word"), F.lit(1).alias("change")), F.struct((F.col("r.last") + 1).alias("first_word"), F.lit(-1).alias("change")))
+    changes = ranges.select(*pair, F.explode(ends).alias("e")).groupBy(*pair, "e.first_word").agg(F.sum("e.change").alias("change"))
+    common = changes.withColumn("common", F.sum("change").over(Window.partitionBy(*pair).orderBy("first_word")))
+    here = F.least(there, F.col("length") - width + 1)
+    similar = common.withColumn("similarity", F.col("common") / (here + there - F.col("common"))).where(F.col("similarity") >= SIMILARITY)
+    best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.struct("similarity", -F.col("first_word"))).alias("best")
+    return similar.groupBy("doc_id", "item").agg(best).select("doc_id", "item", "best.*")
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -79,38 +93,18 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str =
     once, with its smallest text.
     """
     tables = WorkTables(documents.sparkSession, "decontamination")
-    items = texts_by_id(benchmark, item_col, item_text_col).select(F.col("doc_id").alias("item_id"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    items = texts_by_id(benchmark, item_col, item_text_col).select(F.col("doc_id").alias("item"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = tables.save(items.withColumn("n_words", F.size("words")), "items")
-    shape = items.agg(F.min(F.when(F.col("n_words") >= SHINGLE, F.col("n_words"))), F.collect_set(F.least("n_words", F.lit(SHINGLE)))).first()
-    # Similar passages of n shingles differ in fewer than n // 4 of them, so every fourth shingle of a document suffices, if items have so many.
-    step = max(1, min(4, (shape[0] or SHINGLE) - SHINGLE + 1))
-    widths = tuple(sorted(shape[1])) or (SHINGLE,)
-
-    known = items.select("n_words", F.explode(whole_shingles("words")).alias("s")).select("s.shingle", F.col("s.place").alias("item_place"), "n_words").distinct()
-    known = tables.save(known, "item-shingles")
-    few = known.count() <= BROADCAST_ROWS
-    texts = texts_by_id(documents, id_col, text_col)
-    places = texts.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.explode(all_shingles("words", step, widths)).alias("s"))
-    hits = places.select("doc_id", "s.*").join(F.broadcast(known) if few else known, "shingle")
-    starts = hits.groupBy("doc_id").agg(F.collect_set(F.struct((F.col("place") - F.col("item_place")).alias("start"), "n_words")).alias("starts"))
-
-    own = tables.save(texts.join(tables.save(starts, "starts"), "doc_id").select("doc_id", words(F.col("text")).alias("all"), F.explode("starts").alias("w")).select(
-        "doc_id", "w.n_words", F.greatest(F.lit(0), F.least("w.start", F.size("all") - F.col("w.n_words"))).alias("first_word"), "all",
-    ).select("doc_id", "n_words", "first_word", F.slice("all", F.col("first_word") + 1, F.col("n_words")).alias("words")), "windows")
-    window, item = ["doc_id", "first_word", "n_words"], ["item_id", "n_words"]
-    window_shingles, item_shingles = tables.save(weighted(own.dropDuplicates(window), window), "window-shingles"), tables.save(weighted(items, item), "weighted-items")
-
-    near = fingerprints(item_shingles, item).select("item_id", "n_words", F.col("fingerprint").alias("other"), F.explode(blocks(changed=True)).alias("b"))
-    pairs = fingerprints(window_shingles, window).select(*window, "fingerprint", F.explode(blocks(changed=False)).alias("b")).join(near, ["n_words", "b"])
-    pairs = pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= RADIUS).select(*window, "item_id").distinct()
-
-    theirs = item_shingles.select("item_id", "shingle", F.col("weight").alias("item_weight"))
-    total = lambda df, key, name: df.groupBy(key).agg(F.sum("weight").alias(name))
-    common = pairs.join(window_shingles, window).join(theirs, ["item_id", "shingle"]).groupBy(*window, "item_id").agg(F.sum(F.least("weight", "item_weight")).alias("common"))
-    both = common.join(total(window_shingles, window, "here"), window).join(total(item_shingles, ["item_id"], "there"), "item_id")
-    found = both.withColumn("similarity", F.col("common") / (F.col("here") + F.col("there") - F.col("common"))).where(F.col("similarity") >= SIMILARITY)
-    best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.struct("similarity", -F.col("first_word"))).alias("best")
-    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    widths = tuple(sorted(items.agg(F.collect_set(F.least("n_words", F.lit(SHINGLE)))).first()[0])) or (SHINGLE,)
+    shingles = tables.save(weighted(items, ["item", "n_words"]), "item-shingles")
+    small = F.broadcast if shingles.count() <= BROADCAST_ROWS else lambda df: df
+
+    texts = texts_by_id(documents, id_col, text_col).select("doc_id", words(F.col("text")).alias("words")).withColumn("length", F.size("words"))
+    places = texts.select("doc_id", "length", F.explode(all_shingles("words", widths)).alias("s")).select("doc_id", "length", "s.*")
+    hits = tables.save(places.join(small(shingles.select("shingle").distinct()), "shingle"), "hits")
+    pairs = hits.join(small(rarest(shingles)), "shingle").select("doc_id", "item").distinct()
+    shared = pairs.join(small(shingles), "item").join(hits, ["doc_id", "shingle"])
+    return best_windows(shared.groupBy("doc_id", "item", "n_words", "length", "shingle", "weight").agg(F.sort_array(F.collect_list("place")).alias("places"))).withColumnRenamed("item", "item_id")
 
 
 def decontamination_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -115,6 +116,36 @@ def test_benchmark(spark):
     assert got == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (30, 2), (9, 3), (10, 3)}
 
 
+def test_edited_benchmark_passages(spark):
+    """Every window of every document counts: passages with words changed, added or repeated, or with halves swapped."""
+    draw = random.Random(11)
+    some = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    # Made-up items, some with one word over and over, and documents around the threshold of similarity.
+    items = {i: some(draw.randrange(9, 60)) + ["la"] * draw.choice([0, 0, 12]) for i in range(40)} | {40: some(3)}
+    texts = {}
+    for i in range(205):
+        w = list(items[i % 41])
+        edit, k = i // 41 % 5, draw.randrange(len(w))
+        w = [w[:k] + some(1) + w[k + 1 :], w[:k] + some(2) + w[k:], w[k:] + w[:k], w[: len(w) - len(w) // 9], w + ["la"] * 9][edit]
+        texts[i] = some(draw.choice([0, 30])) + w + some(draw.choice([0, 30]))
+
+    def bag(w):
+        return Counter(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4)))
+
+    want = {}
+    for d, w in texts.items():
+        for i, item in items.items():
+            if set(w) & set(item):
+                there, n = bag(item), len(item)
+                windows = [(k, bag(w[k : k + n])) for k in range(max(1, len(w) - n + 1))]
+                similarity, first = max(((here & there).total() / (here | there).total(), -k) for k, here in windows)
+                if similarity >= 0.8:
+                    want[d, i] = (-first, n, similarity)
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{name} long, text string")
+    got = {(r["doc_id"], r["item_id"]): (r["first_word"], r["n_words"], r["similarity"]) for r in benchmark_passages(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
+    assert len(want) > 80 and got == want
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, remove_repeated_bytes])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
