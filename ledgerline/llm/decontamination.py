@@ -89,12 +89,15 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str =
 
     Of several windows the most similar counts, then the first.  Documents without
     such a passage have no row, nor have null and empty texts; items without words
-    are found nowhere.  Rows without an id are left out and a repeated id counts
-    once, with its smallest text.
+    are found nowhere.  Every item counts, also those that share an id or have none:
+    an item is an id, or null, with its words.  Documents without an id are left out
+    and a repeated one counts once, with its smallest text.
     """
     tables = WorkTables(documents.sparkSession, "decontamination")
-    items = texts_by_id(benchmark, item_col, item_text_col).select(F.col("doc_id").alias("item"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    items = tables.save(items.withColumn("n_words", F.size("words")), "items")
+    named = benchmark.select(benchmark[item_col].cast("long").alias("item_id"), words(benchmark[item_text_col].cast("string")).alias("words")).where(F.size("words") > 0)
+    named = tables.save(named.distinct(), "named-items")
+    # Saved, so that each passage keeps its number.
+    items = tables.save(named.select("words").distinct().select(F.monotonically_increasing_id().alias("item"), "words", F.size("words").alias("n_words")), "items")
     widths = tuple(sorted(items.agg(F.collect_set(F.least("n_words", F.lit(SHINGLE)))).first()[0])) or (SHINGLE,)
     shingles = tables.save(weighted(items, ["item", "n_words"]), "item-shingles")
     small = F.broadcast if shingles.count() <= BROADCAST_ROWS else lambda df: df
@@ -104,7 +107,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str =
     hits = tables.save(places.join(small(shingles.select("shingle").distinct()), "shingle"), "hits")
     pairs = hits.join(small(rarest(shingles)), "shingle").select("doc_id", "item").distinct()
     shared = pairs.join(small(shingles), "item").join(hits, ["doc_id", "shingle"])
-    return best_windows(shared.groupBy("doc_id", "item", "n_words", "length", "shingle", "weight").agg(F.sort_array(F.collect_list("place")).alias("places"))).withColumnRenamed("item", "item_id")
+    found = best_windows(shared.groupBy("doc_id", "item", "n_words", "length", "shingle", "weight").agg(F.sort_array(F.collect_list("place")).alias("places")))
+    return found.join(items.join(named, "words").select("item", "item_id"), "item").select("doc_id", "item_id", "first_word", "n_words", "similarity")
 
 
 def decontamination_query(spark: SparkSession, source_dir: str) -> DataFrame:

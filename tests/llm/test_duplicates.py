@@ -116,6 +116,14 @@ def test_benchmark(spark):
     assert got == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (30, 2), (9, 3), (10, 3)}
 
 
+def test_benchmark_items_that_share_an_id_or_have_none(spark):
+    # Made-up items as of several benchmarks that each count from 0, one row twice and one text under two ids.
+    rows = [(0, "a b c d e f"), (0, "g h i j k l"), (0, "g h i j k l"), (1, "A b, c d e f"), (None, "m n o p q r")]
+    texts = spark.createDataFrame([(1, "x a b c d e f"), (2, "g h i j k l x"), (3, "m n o p q r")], "doc_id long, text string")
+    got = benchmark_passages(texts, spark.createDataFrame(rows, "item_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["item_id"], r["first_word"]) for r in got) == Counter([(1, 0, 1), (1, 1, 1), (2, 0, 0), (3, None, 0)])
+
+
 def test_edited_benchmark_passages(spark):
     """Every window of every document counts: passages with words changed, added or repeated, or with halves swapped."""
     draw = random.Random(11)
