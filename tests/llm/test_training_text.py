@@ -12,19 +12,17 @@ from ledgerline.llm.language_id import held_out, predict_language
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.packing_plan import plan
 from ledgerline.llm.token_shards import permuted, read_records, write_token_shards
-from ledgerline.llm.tokens import END_OF_TEXT, tokenizer_path
+from ledgerline.llm.tokens import END_OF_TEXT, encode, encoding, tokenizer_path
 from ledgerline.llm.url_filter import judge_urls
 from ledgerline.sources.tables import read_table
 from tests.compare import data_dir
 
 #: Made-up texts, some null, empty or long.
-TEXTS = {1: "The cat sat.", 2: None, 3: "", 4: "Où est-il ? " * 900, 5: "x " * 1023, 6: "12,5 %\n\n"}
+TEXTS = {1: "The cat sat.", 2: None, 3: "", 4: "Où est-il ? " * 900, 5: "x " * 1023, 6: "12,5 %\n\n", 7: "one <|endoftext|> two"}
 
 
 def _ids(text):
-    coder = Tokenizer.from_file(tokenizer_path())
-    coder.encode_special_tokens = True
-    return np.array([*coder.encode(text or "", add_special_tokens=False).ids, END_OF_TEXT], "<u4")
+    return np.array([*Tokenizer.from_file(tokenizer_path()).encode(text or "", add_special_tokens=False).ids, END_OF_TEXT], "<u4")
 
 
 def test_language_of_documents_that_training_never_saw(spark):
@@ -64,6 +62,12 @@ def test_packed_sequences_have_no_gaps_and_hold_all_ids(spark):
         assert all(zlib.crc32(ids[a : a + n]) == crc for _, a, n, crc in pieces)
 
 
+def test_ids_of_special_names_and_long_white_space():
+    # Made-up texts.
+    for text in ("<|endoftext|>", "a<|endoftext|> b <|endoftext", f"a{' ' * 1_000_000}b", "\n" * 1_000_001 + "b"):
+        assert np.array_equal([*encode(text, encoding(tokenizer_path())), END_OF_TEXT], _ids(text))
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 7, 1000, 4096, 5000):
         assert sorted(permuted(np.arange(size), size, 9).tolist()) == list(range(size))
