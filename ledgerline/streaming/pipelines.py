@@ -193,24 +193,34 @@ def dedup_within_week(deliveries: DataFrame) -> DataFrame:
     """Drop repeated payloads (equal canonical content), remembering each one
     only while its order time is within seven days of the newest seen, so
     streaming state stays bounded.  Watermarks need a zoned timestamp, so the
-    order time is read in the session's zone (UTC by default)."""
+    order time is read in the session's zone (UTC by default).  Records that do
+    not parse or have no readable order time all stay, marked ``rejected``."""
     v = J.parse(F.col("record"))
     typed = deliveries.select(
         "fetch_ts", "record", J.canonical_hash("record").alias("payload_hash"),
         T.parse_with_fraction(J.get(v, "$.order_ts", "string")).cast("timestamp").alias("event_time"),
-    ).where(F.col("payload_hash").isNotNull() & F.col("event_time").isNotNull())
-    return typed.withWatermark("event_time", "7 days").dropDuplicatesWithinWatermark(["payload_hash"])
+    ).withColumn("rejected", F.col("payload_hash").isNull() | F.col("event_time").isNull())
+    kept = typed.where(~F.col("rejected")).withWatermark("event_time", "7 days").dropDuplicatesWithinWatermark(["payload_hash"])
+    return kept.unionByName(typed.where("rejected"))
 
 
-def stream_delivery_dedup_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stream-dedup")
-    store = TableStore(spark, root)
-
+def dedup_batch(store: TableStore):
+    """Append each micro-batch's first-seen deliveries, and list the rejected records beside them."""
     def handle(batch: DataFrame, epoch: int) -> None:
         if not _once(store, "dedup", epoch):
             return
-        store.commit({"deliveries_seen": store.stage_more("deliveries_seen", batch)}, {"epoch:dedup": epoch})
+        rows = batch.persist()
+        seen = store.stage_more("deliveries_seen", rows.where(~F.col("rejected")).drop("rejected"))
+        rejected = store.stage_more("quarantine_deliveries", rows.where("rejected").select("fetch_ts", "record"))
+        rows.unpersist()
+        store.commit({"deliveries_seen": seen, "quarantine_deliveries": rejected}, {"epoch:dedup": epoch})
+
+    return handle
+
 
-    run_to_end(dedup_within_week(read_stream(spark, source_dir, "delivery_feed")), handle, f"{root}/_checkpoints/dedup")
+def stream_delivery_dedup_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-dedup")
+    store = TableStore(spark, root)
+    run_to_end(dedup_within_week(read_stream(spark, source_dir, "delivery_feed")), dedup_batch(store), f"{root}/_checkpoints/dedup")
     out = store.read("deliveries_seen")
     return out.select(F.col("record").alias("object_value"), "fetch_ts", F.col("event_time").cast("timestamp_ntz").alias("order_ts"))
