@@ -18,14 +18,11 @@ from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.worktables import WorkTables
 from ledgerline.sources.tables import read_table
 
-#: A document goes if less than this share of its words is in its main language.
-LEAST_SHARE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep documents that are mainly in one known language."""
+    """Keep documents with a known language, also if they mix several."""
     found = predict_language(docs, docs.where(~held_out()))
-    return docs.join(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select("doc_id"), "doc_id", "left_semi")
+    return docs.join(found.where(F.col("lang_pred") != UNKNOWN).select("doc_id"), "doc_id", "left_semi")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

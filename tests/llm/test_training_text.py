@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from ledgerline.llm.chat_format import format_conversations, parse, read_masked
 from ledgerline.llm.language_id import held_out, predict_language
 from ledgerline.llm.packing import pack_documents
@@ -35,6 +36,16 @@ def test_language_of_documents_that_training_never_saw(spark):
     assert np.mean([found[r["doc_id"]][0] == r["lang"] for r in unseen]) > 0.95
 
 
+def test_pipeline_keeps_texts_of_several_languages(spark):
+    documents = read_table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text", "lang")
+    by_lang = {r["lang"]: r["text"].split()[:40] for r in documents.where("length(text) > 400").collect()}
+    # A made-up text that takes its words from all languages in turn, and one without words.
+    mixed = " ".join(w for words in zip(*by_lang.values(), strict=False) for w in words)
+    odd = spark.createDataFrame([(-1, mixed, None), (-2, "12 ... 7", None)], documents.schema)
+    kept = known_language(spark, documents.union(odd), "").where("doc_id < 0").collect()
+    assert [r["doc_id"] for r in kept] == [-1]
+
+
 def test_plan_places_every_piece():
     draw = random.Random(5)
     lengths = Counter(min(1024, int(draw.lognormvariate(6, 1)) + 1) for _ in range(20_000))
