@@ -190,7 +190,7 @@ class Automaton:
         starts = np.arange(1, size, width)
         score, held = np.zeros(size), np.zeros(len(starts), np.int64)
         for step in range(-early, width):
-            live = (starts + step > 0) & (starts + step < size)
+            live = (starts + step >= 0) & (starts + step < size)
             at, state = (starts + step)[live], np.minimum(held[live], self.reach[(starts + step)[live]])
             weight = np.zeros(len(at))
             for k in range(order - 1, 0, -1):
