@@ -11,17 +11,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from .tokens import tokenizer_path
+from .tokens import MARK, encode, encoding, tokenizer_path
 
-MARK = "<|endoftext|>"
 FORMATTED = "conv_id long, text string, input_ids array<int>, loss_mask array<boolean>"
 
 
@@ -34,14 +31,16 @@ def unescape(text: str) -> str:
 
 
 def render(turns: list[tuple[str, str]], speaker: str) -> tuple[str, list[tuple[int, int]]]:
-    """The text of a conversation and where the speaker's texts lie in it."""
+    """The text of a conversation and where the speaker's texts lie in it, in bytes."""
     parts, spans, at = [], [], 0
     for role, text in turns:
         head, body = escape(role) + MARK, escape(text)
+        start = at + len(head.encode())
+        at = start + len(body.encode())
         if role == speaker:
-            spans.append((at + len(head), at + len(head) + len(body)))
+            spans.append((start, at))
         parts += [head, body, MARK, "\n"]
-        at += len(head) + len(body) + len(MARK) + 1
+        at += len(MARK) + 1
     return "".join(parts), spans
 
 
@@ -51,36 +50,28 @@ def parse(text: str) -> list[tuple[str, str]]:
     return [(unescape(parts[i][1:] if i else parts[i]), unescape(parts[i + 1])) for i in range(0, len(parts) - 1, 2)]
 
 
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
-
-
-def loss_mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens lie in a span; both are in order."""
-    mask = np.zeros(len(offsets), bool)
-    if spans and len(offsets):
-        edges = np.array(spans)
-        first = np.searchsorted(offsets[:, 0], edges[:, 0], side="left")
-        last = np.searchsorted(offsets[:, 1], edges[:, 1], side="right")
-        for a, b in zip(first, last, strict=True):
+def loss_mask(ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which tokens lie in a span, from where each token ends; both are in order."""
+    mask = np.zeros(len(ends), bool)
+    if spans:
+        # Spans end where a token does, and start where the one before does.
+        for a, b in np.searchsorted(ends, np.array(spans), side="right").tolist():
             mask[a:b] = True
     return mask
 
 
 def _format(speaker: str, folder: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tokenizer(tokenizer_path(folder))
+        coder = encoding(tokenizer_path(folder))
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
                 done = [render([(t["role"], t["text"]) for t in turns], speaker) for turns in batch.column("turns").to_pylist()]
-                codes = coder.encode_batch([text for text, _ in done], add_special_tokens=False)
-                masks = [loss_mask(np.array(code.offsets).reshape(-1, 2), spans) for code, (_, spans) in zip(codes, done, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("conv_id"), pa.array([text for text, _ in done], pa.string()), pa.array([code.ids for code in codes], pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_()))],
-                    names=["conv_id", "text", "input_ids", "loss_mask"],
-                )
+                codes = [encode(text, coder) for text, _ in done]
+                masks = [loss_mask(np.cumsum(coder.sizes[ids]), spans) for ids, (_, spans) in zip(codes, done, strict=True)]
+                offsets = pa.array(np.cumsum([0, *map(len, codes)]), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x), kind)) for x, kind in ((codes, pa.int32()), (masks, pa.bool_()))]
+                yield pa.RecordBatch.from_arrays([batch.column("conv_id"), pa.array([text for text, _ in done], pa.string()), *lists], names=["conv_id", "text", "input_ids", "loss_mask"])
 
     return run
 
@@ -98,7 +89,7 @@ def format_conversations(conversations: DataFrame, speaker: str = "assistant", t
     return whole.select("conv_id", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns")).mapInArrow(_format(speaker, tokenizers), FORMATTED)
 
 
-def read_masked(ids: list[int], mask: list[bool], folder: str | None = None) -> str:
+def read_masked(ids: np.ndarray, mask: np.ndarray, folder: str | None = None) -> str:
     """The text under the mask, decoded from the token ids."""
-    chosen = np.asarray(ids, np.int64)[np.asarray(mask, bool)].tolist() if len(ids) else []
-    return unescape(tokenizer(tokenizer_path(folder)).decode(chosen, skip_special_tokens=False))
+    chosen = np.asarray(ids, np.int64)[np.asarray(mask, bool)].tolist()
+    return unescape(encoding(tokenizer_path(folder)).ranks.decode(chosen))

@@ -29,8 +29,8 @@ from .worktables import WorkTables, texts_by_id
 BEST = 20
 #: Text of the queries that one pass over the documents serves, on average; a longer query comes alone.
 BLOCK_BYTES = 64 << 10
-#: Coordinates of a batch of documents: 64 MB.
-CELLS = 8 << 20
+#: Coordinates of a batch of documents: 16 MB.
+CELLS = 2 << 20
 #: Documents or queries below a lowest node, and nodes below the others.
 LEAF, FAN = 16, 4
 #: Every document's share of a term is below this.

@@ -26,7 +26,7 @@ from .text_arrays import BASE, LOWER_HASH, mix, slices, span_hashes, text_bytes,
 from .worktables import WorkTables, texts_by_id
 
 ORDER = 3
-SLICE = 4 << 20
+SLICE = 2 << 20
 BUCKETS_PER_PARTITION = 4
 #: Follows each text; as the first word of a history it marks the start of one.
 END = np.uint64(2)
