@@ -117,28 +117,26 @@ class Best:
 
 def search(queries: Tree, documents: Tree, ids: np.ndarray, best: Best) -> None:
     """Enter the documents of a tree into the queries' best."""
-
-    def visit(level: int, node: int, depth: int, alive: np.ndarray) -> None:
-        """Queries below ``node`` against the document nodes ``alive`` at level ``depth``."""
-        own = queries.below(0, np.array([node])) if level == 0 else _points_below(queries, level, node)
+    top, deep = len(queries.levels) - 1, len(documents.levels) - 1
+    # A node of queries with the document nodes that may have something for it, each with its level.
+    open_pairs = [(top, node, deep, np.arange(len(documents.levels[deep]))) for node in range(len(queries.levels[top]))]
+    while open_pairs:
+        level, node, depth, alive = open_pairs.pop()
+        own = _points_below(queries, level, node)
         bound = documents.levels[depth][alive] @ queries.levels[level][node]
         alive = alive[bound >= best.least[queries.order[own]].min()]
         if not len(alive):
-            return
+            continue
         if level or depth:
             inner = documents.below(depth, alive) if depth else alive
             for child in queries.below(level, np.array([node])).tolist() if level else [node]:
-                visit(max(0, level - 1), child, max(0, depth - 1), inner)
-            return
+                open_pairs.append((max(0, level - 1), child, max(0, depth - 1), inner))
+            continue
         near = documents.below(0, alive)
         scores = documents.points[near] @ queries.points[own].T
         for query, column in zip(queries.order[own].tolist(), scores.T, strict=True):
             best.add(query, ids[documents.order[near]], column)
 
-    top = len(queries.levels) - 1
-    for node in range(len(queries.levels[top])):
-        visit(top, node, len(documents.levels) - 1, np.arange(len(documents.levels[-1])))
-
 
 def _points_below(tree: Tree, level: int, node: int) -> np.ndarray:
     size = LEAF * FAN**level
