@@ -81,10 +81,11 @@ class TableStore:
         return name in self._state["tables"]
 
     def read(self, name: str) -> DataFrame | None:
-        folders = self._folders(name)
+        folders = self.folders(name)
         return self.spark.read.parquet(*folders) if folders else None
 
-    def _folders(self, name: str) -> list[str]:
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table; none if nobody wrote it yet."""
         current = self._state["tables"].get(name, [])
         return [current] if isinstance(current, str) else current
 
@@ -99,11 +100,20 @@ class TableStore:
         """Write the rows of ``df`` beside those that ``name`` has; like
         ``stage``, the result is visible once committed.  What is written
         follows the size of ``df``, not of the table."""
-        current = self._folders(name)
+        current = self.folders(name)
         if len(current) >= MOST_FOLDERS:
             return [self.stage(name, self.read(name).unionByName(df))]
         return [*current, self.stage(name, df)]
 
+    def publish(self, path: str, df: DataFrame) -> None:
+        """Write ``df`` to a folder that others watch, where it appears as a whole; if it is there already, do nothing."""
+        target = self._Path(path)
+        if not self._fs.exists(target):
+            staged = self._Path(self.stage("publishing", df))
+            self._fs.mkdirs(target.getParent())
+            if not self._fs.rename(staged, target):
+                raise RuntimeError(f"could not publish {path}")
+
     def write(self, name: str, df: DataFrame, cursors: dict[str, Any] | None = None) -> DataFrame:
         """Write a new version of ``name`` and commit it with ``cursors``."""
         path = self.stage(name, df)

@@ -76,10 +76,12 @@ def stage_deliveries(delivery_feed: DataFrame) -> DataFrame:
     return rank_ids(classes, ["fetch_ts", "object_value"]).select("id", "object_value", "fetch_ts")
 
 
-def parse_deliveries(stored: DataFrame) -> DataFrame:
-    """Typed fields of stored delivery payloads; absent or JSON-null fields are NULL."""
+def parse_deliveries(stored: DataFrame, *also: str) -> DataFrame:
+    """Typed fields of stored delivery payloads; absent or JSON-null fields are NULL.
+    ``also`` names further columns to keep."""
     v = J.parse(F.col("object_value"))
     return stored.select(
+        *also,
         "object_value",
         "fetch_ts",
         J.get(v, "$.order_id", "string").alias("order_id"),

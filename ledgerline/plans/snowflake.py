@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -119,28 +119,25 @@ def restaurants_dimension(restaurant_docs: DataFrame, pick: str = "latest") -> D
     return rank_ids(rows, RESTAURANT_ORDER).select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
 
 
-def menu_items(restaurant_docs: DataFrame) -> DataFrame:
-    """One row per menu item occurrence of each valid restaurant version."""
-    versions = restaurant_versions(restaurant_docs).where("valid")
-    return versions.select(
-        "object_id", "update_ts", "object_value", "restaurant_id", "doc_ts",
-        F.posexplode("menu").alias("pos", "item"),
-    ).select(
-        "object_id", "update_ts", "object_value", "restaurant_id", "doc_ts", "pos",
-        F.col("item._id").alias("product_id"), F.col("item.name").alias("product_name"),
-        F.col("item.price").alias("product_price"),
+def latest_menu_items(versions: DataFrame) -> DataFrame:
+    """Menu items per (restaurant, item): from the restaurant's latest valid version that
+    holds the item, its first occurrence there.  A version is ranked before its menu is
+    taken apart, so that only its rank travels with the items, not its text."""
+    rank = F.row_number().over(Window.partitionBy("restaurant_id").orderBy("update_ts", "object_value"))
+    items = versions.where("valid").withColumn("version", rank).select("restaurant_id", "doc_ts", "version", F.posexplode("menu").alias("pos", "item"))
+    return pick_per_key(
+        items.select(
+            "restaurant_id", F.col("item._id").alias("product_id"), "version", (-F.col("pos")).alias("neg_pos"),
+            F.col("item.name").alias("product_name"), F.col("item.price").alias("product_price"), "doc_ts",
+        ),
+        ["restaurant_id", "product_id"], ["version", "neg_pos"], latest=True,
     )
 
 
 def products_dimension(restaurant_docs: DataFrame, restaurants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Menu items per (restaurant, item) from the latest valid version holding
-    the item, first occurrence in that menu.  Returns (products, pending items
-    whose restaurant is not in ``restaurants``)."""
-    items = menu_items(restaurant_docs).withColumn("neg_pos", -F.col("pos"))
-    latest = pick_per_key(
-        items.select("restaurant_id", "product_id", "update_ts", "object_value", "neg_pos", "product_name", "product_price", "doc_ts"),
-        ["restaurant_id", "product_id"], ["update_ts", "object_value", "neg_pos"], latest=True,
-    )
+    """Latest menu items with the ids of their restaurants.  Returns (products,
+    pending items whose restaurant is not in ``restaurants``)."""
+    latest = latest_menu_items(restaurant_versions(restaurant_docs))
     parents = lookup_ids(restaurants, "restaurant_id", "restaurant_sid")
     joined = latest.join(parents, "restaurant_id", "left")
     pending = joined.where(F.col("restaurant_sid").isNull()).select("restaurant_id", "product_id")
@@ -360,7 +357,8 @@ class Snowflake:
     @cached_property
     def product_keys(self) -> DataFrame:
         """Business keys of products on the menu of a known restaurant."""
-        items = menu_items(self.restaurant_docs).select("restaurant_id", "product_id")
+        versions = restaurant_versions(self.restaurant_docs).where("valid")
+        items = versions.select("restaurant_id", F.explode("menu._id").alias("product_id"))
         known = self.restaurants.select("restaurant_id")
         return items.join(known, "restaurant_id", "left_semi").select("product_id").distinct()
 

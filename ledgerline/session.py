@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run's tables, under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def together(*work: Callable) -> list:
+    """Results of several pieces of work that need nothing of each other, so that their jobs run at the same time."""
+    with ThreadPoolExecutor(len(work)) as pool:
+        return [done.result() for done in [pool.submit(w) for w in work]]

@@ -9,6 +9,7 @@ skipped: no row is lost or repeated whatever the split into micro-batches.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions import time as T
+from ..operators.changelog import Load
 from ..operators.store import TableStore
 from ..session import new_run_dir
 from ..sources.tables import SOURCE_COLUMNS, table_path
 from ..plans import couriers as C
 from ..plans import settlement as ST
+from ..plans.detail_loads import LOAD_DATES, SOURCES, arrived, load_detail, read_sources
+from ..plans.settlement_loads import day_changes, settle_days
 from ..plans.snowflake import Snowflake
 from ..plans.staging import ENVELOPE, latest_envelopes, upsert_envelopes
 
@@ -135,6 +139,61 @@ def stream_settlement_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return good.select("restaurant_key", "restaurant_name", "settlement_date", *ST.MEASURES)
 
 
+# -- settlement kept current, with what each micro-batch changed ------------------------------
+
+ARRIVALS = "source string, key string, ts timestamp_ntz, kind string, payload string"
+
+
+def as_arrivals(new: dict[str, DataFrame]) -> DataFrame:
+    """Rows of all four sources in one shape, so that one stream carries them in common micro-batches."""
+    def shaped(name: str) -> DataFrame:
+        key, ts, kind, payload = ("id", "event_ts", F.col("event_type"), "event_value") if name == "bonus_events" else ("object_id", "update_ts", F.lit(None).cast("string"), "object_value")
+        return new[name].select(F.lit(name).alias("source"), F.col(key).cast("string").alias("key"), F.col(ts).alias("ts"), kind.alias("kind"), F.col(payload).alias("payload"))
+
+    return reduce(DataFrame.union, map(shaped, SOURCES))
+
+
+def from_arrivals(rows: DataFrame) -> dict[str, DataFrame]:
+    """The sources again."""
+    of = lambda name: rows.where(F.col("source") == name)
+    documents = {n: of(n).select(F.col("key").alias("object_id"), F.col("ts").alias("update_ts"), F.col("payload").alias("object_value")) for n in SOURCES if n != "bonus_events"}
+    events = of("bonus_events").select(F.col("key").cast("long").alias("id"), F.col("ts").alias("event_ts"), F.col("kind").alias("event_type"), F.col("payload").alias("event_value"))
+    return documents | {"bonus_events": events}
+
+
+def settle_batch(store: TableStore):
+    """Load a micro-batch into the detail layer and settle the restaurant-days it touches, in one commit."""
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if epoch + 1 > store.cursor("load", 0):
+            load = Load(store, epoch + 1)
+            load_detail(load, from_arrivals(batch), with_ids=False)
+            settle_days(load)
+            load.commit({"load": epoch + 1})
+
+    return handle
+
+
+def stream_settlement_days(store: TableStore, sources: dict[str, DataFrame], dates: list[dt.date]) -> DataFrame:
+    """Let the sources arrive in parts, each up to a date and the last with all that is left, and
+    keep the settlement current.  Returns what each micro-batch changed.
+
+    A part becomes visible to the stream as a whole.  Started again after a stop, this goes on
+    with the first part that is not settled."""
+    folder = f"{store.root}/arrivals"
+    stream = store.spark.readStream.schema(ARRIVALS).parquet(f"{folder}/*")
+    bounds = [None, *(dt.datetime.combine(d, dt.time()) for d in dates[:-1]), None]
+    for number in range(1, len(dates) + 1):
+        if number > store.cursor("load", 0):
+            store.publish(f"{folder}/{number:04d}", as_arrivals(arrived(sources, bounds[number - 1], bounds[number])))
+            run_to_end(stream, settle_batch(store), f"{store.root}/_checkpoints/settlement")
+    return day_changes(store)
+
+
+def stream_settlement_touched_days_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "stream-settlement-days"))
+    return stream_settlement_days(store, read_sources(spark, source_dir), LOAD_DATES)
+
+
 # -- courier ledger fed by the delivery stream -------------------------------------------
 
 def ledger_batch(store: TableStore, couriers: DataFrame):
