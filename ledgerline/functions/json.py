@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column | str) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """VARIANT of a JSON text, NULL unless the text is exactly one JSON value.
 
-
-def is_object(text: Column | str, variant: Column) -> Column:
-    """True when the text parsed, its top level is a JSON object and nothing but white space follows it."""
+    The parser takes the first value and ignores what follows.  As the first of two elements of
+    an array, with nothing after them, the text cannot have anything of its own behind it."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT") & text.rlike(r"\}\s*\z"), F.lit(False))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = F.variant_get(both, "$[1]", "variant").isNotNull() & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(both, "$[0]", "variant"))
+
+
+def is_object(variant: Column) -> Column:
+    """True when a text parsed and is a JSON object."""
+    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
 
 
 def vtype(variant: Column, path: str) -> Column:
@@ -60,9 +65,8 @@ def canonical(text: Column | str) -> Column:
     """Canonical text of a JSON document: keys sorted at every level, no spaces,
     non-ASCII unescaped, numbers normalised (7, 7.0 and 7.00 all become 7).
     NULL unless the text is a JSON object."""
-    text = F.col(text) if isinstance(text, str) else text
     v = parse(text)
-    return F.when(is_object(text, v), F.to_json(v))
+    return F.when(is_object(v), F.to_json(v))
 
 
 #: In canonical text, a value that is a time with a fraction of a second.

@@ -108,7 +108,7 @@ def courier_dimension(stg_couriers: DataFrame) -> DataFrame:
     """Courier dimension: one row per distinct (_id, name) of records with a
     text _id and name, numbered by that pair in byte order."""
     v = J.parse(F.col("object_value"))
-    valid = stg_couriers.where(J.is_object("object_value", v) & J.is_text(v, "$._id") & J.is_text(v, "$.name"))
+    valid = stg_couriers.where(J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name"))
     pairs = valid.select(
         J.get(v, "$._id", "string").alias("courier_id"), J.get(v, "$.name", "string").alias("courier_name")
     ).distinct()
@@ -117,7 +117,7 @@ def courier_dimension(stg_couriers: DataFrame) -> DataFrame:
 
 def courier_quarantine(stg_couriers: DataFrame) -> DataFrame:
     v = J.parse(F.col("object_value"))
-    ok = J.is_object("object_value", v) & J.is_text(v, "$._id") & J.is_text(v, "$.name")
+    ok = J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name")
     return stg_couriers.where(~ok)
 
 
@@ -302,7 +302,7 @@ def courier_page(courier_feed: DataFrame, offset: int = 50, limit: int = 50) ->
     so only offset + limit rows per partition reach the final merge."""
     snapshot = latest_fetch(courier_feed).select(F.col("record")).distinct()
     v = J.parse(F.col("record"))
-    ids = snapshot.where(J.is_object("record", v) & J.is_text(v, "$._id")).select(
+    ids = snapshot.where(J.is_object(v) & J.is_text(v, "$._id")).select(
         J.get(v, "$._id", "string").alias("courier_id"), "record"
     )
     page = ids.orderBy("courier_id", "record").offset(offset).limit(limit)

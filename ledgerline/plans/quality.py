@@ -66,7 +66,7 @@ def _line_broken(path: str, kind: str):
 def first_failure(source: str, payload: Column) -> Column:
     """'malformed', 'field:NAME' for the first failing field, or NULL when valid."""
     v = J.parse(payload)
-    expr = F.when(~J.is_object(payload, v), F.lit("malformed"))
+    expr = F.when(~J.is_object(v), F.lit("malformed"))
     for name, kind in REQUIRED[source]:
         expr = expr.when(~_ok(v, f"$.{name}", kind), F.lit(f"field:{name}"))
     if source == "bonus_events":
@@ -97,7 +97,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
     parts = []
     for source, fields in REQUIRED.items():
-        parsed = payloads(spark, source_dir, source).where(J.is_object("payload", J.parse("payload"))).select(J.parse("payload").alias("v"))
+        parsed = payloads(spark, source_dir, source).where(J.is_object(J.parse("payload"))).select(J.parse("payload").alias("v"))
         v = F.col("v")
         counts = [(n, F.count(F.lit(1)), F.count_if(absent(f"$.{n}")(v))) for n, _ in fields if n != "rate"]
         if source == "bonus_events":
@@ -125,7 +125,7 @@ def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
         "id", F.col("event_value").alias("payload")
     ).distinct()
     v = J.parse(F.col("payload"))
-    lines = events.where(J.is_object("payload", v)).select(
+    lines = events.where(J.is_object(v)).select(
         "id", F.posexplode(F.try_variant_get(v, "$.product_payments", "array<variant>")).alias("pos", "x")
     )
     line_rules = F.filter(
@@ -137,7 +137,7 @@ def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     ).where(F.size("rules") > 0)
     orders = read_table(spark, source_dir, "order_docs").select(F.col("object_value").alias("payload"))
     ov = J.parse(F.col("payload"))
-    dates = orders.where(J.is_object("payload", ov)).select(
+    dates = orders.where(J.is_object(ov)).select(
         J.get(ov, "$._id", "string").alias("item"), J.get(ov, "$.date", "string").alias("d")
     ).where(F.col("d").rlike(DATE_PARTS)).distinct()
     y = F.regexp_extract("d", DATE_PARTS, 1).cast("int")
@@ -169,7 +169,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _ids(df: DataFrame, col: str, path: str) -> DataFrame:
     v = J.parse(F.col(col))
-    return df.where(J.is_object(col, v) & J.is_text(v, path)).select(J.get(v, path, "string").alias("value")).distinct()
+    return df.where(J.is_object(v) & J.is_text(v, path)).select(J.get(v, path, "string").alias("value")).distinct()
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,18 +181,18 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = _ids(t["order_docs"], "object_value", "$._id")
     couriers = _ids(t["courier_feed"], "record", "$._id")
     rv = J.parse(F.col("object_value"))
-    menu = t["restaurant_docs"].where(J.is_object("object_value", rv)).select(
+    menu = t["restaurant_docs"].where(J.is_object(rv)).select(
         F.explode(F.try_variant_get(rv, "$.menu", "array<variant>")).alias("x")
     ).where(J.is_text(F.col("x"), "$._id")).select(J.get(F.col("x"), "$._id", "string").alias("value")).distinct()
 
     def children(df: DataFrame, col: str, path: str) -> DataFrame:
         rows = df.distinct()
         v = J.parse(F.col(col))
-        return rows.where(J.is_object(col, v)).select(J.get(v, path, "string").alias("value")).where(F.col("value").isNotNull())
+        return rows.where(J.is_object(v)).select(J.get(v, path, "string").alias("value")).where(F.col("value").isNotNull())
 
     events = t["bonus_events"].where(F.col("event_type") == "bonus_transaction")
     ev = J.parse(F.col("event_value"))
-    lines = events.distinct().where(J.is_object("event_value", ev)).select(
+    lines = events.distinct().where(J.is_object(ev)).select(
         "id", F.posexplode(F.try_variant_get(ev, "$.product_payments", "array<variant>")).alias("pos", "x")
     ).select(J.get(F.col("x"), "$.product_id", "string").alias("value")).where(F.col("value").isNotNull())
     bonus_users = t["bonus_users"].distinct().select(F.col("order_user_id").alias("value")).where(F.col("value").isNotNull())

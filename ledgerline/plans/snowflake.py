@@ -41,7 +41,7 @@ def user_versions(user_docs: DataFrame) -> DataFrame:
     v = J.parse(F.col("object_value"))
     return user_docs.select(
         "object_id", "update_ts", "object_value",
-        (J.is_object("object_value", v) & J.is_text(v, "$._id") & J.is_text(v, "$.name") & J.is_text(v, "$.login")).alias("valid"),
+        (J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name") & J.is_text(v, "$.login")).alias("valid"),
         J.get(v, "$._id", "string").alias("user_id"),
         J.get(v, "$.name", "string").alias("user_name"),
         J.get(v, "$.login", "string").alias("user_login"),
@@ -62,7 +62,7 @@ def restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
     v = J.parse(F.col("object_value"))
     doc_ts = T.parse_whole_second(J.get(v, "$.update_ts", "string"))
     valid = (
-        J.is_object("object_value", v) & J.is_text(v, "$._id") & J.is_text(v, "$.name") & doc_ts.isNotNull()
+        J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name") & doc_ts.isNotNull()
         & F.coalesce(_menu_ok(v), F.lit(False))
     )
     return restaurant_docs.select(
@@ -79,7 +79,7 @@ def order_versions(order_docs: DataFrame) -> DataFrame:
     v = J.parse(F.col("object_value"))
     date = T.parse_whole_second(J.get(v, "$.date", "string"))
     valid = (
-        J.is_object("object_value", v) & J.is_text(v, "$._id") & J.is_text(v, "$.final_status")
+        J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.final_status")
         & J.is_text(v, "$.restaurant.id") & J.is_text(v, "$.user.id") & date.isNotNull()
     )
     return order_docs.select(
@@ -222,7 +222,7 @@ def transaction_events(bonus_events: DataFrame) -> DataFrame:
         lambda x: J.is_text(x, "$.product_id") & J.is_number(x, "$.price") & J.is_number(x, "$.quantity")
         & J.is_number(x, "$.product_cost") & J.is_number(x, "$.bonus_payment") & J.is_number(x, "$.bonus_grant"),
     )
-    valid = J.is_object("event_value", v) & J.is_text(v, "$.order_id") & J.is_array(v, "$.product_payments") & F.coalesce(line_ok, F.lit(False))
+    valid = J.is_object(v) & J.is_text(v, "$.order_id") & J.is_array(v, "$.product_payments") & F.coalesce(line_ok, F.lit(False))
     return tx.select(
         F.col("id").alias("event_id"), "event_ts", "event_value",
         valid.alias("valid"),

@@ -82,7 +82,7 @@ def capped_batch(docs: DataFrame, limit: int | None) -> DataFrame:
 def parseable(docs: DataFrame) -> F.Column:
     """A version is parseable when it is a JSON object whose _id is text equal to object_id."""
     v = J.parse(F.col("object_value"))
-    return J.is_object("object_value", v) & J.is_text(v, "$._id") & (J.get(v, "$._id", "string") == F.col("object_id"))
+    return J.is_object(v) & J.is_text(v, "$._id") & (J.get(v, "$._id", "string") == F.col("object_id"))
 
 
 def latest_envelopes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions import time as T
 from ..operators.changelog import Load
+from ..operators.latest import pick_per_key
 from ..operators.store import TableStore
 from ..session import new_run_dir
 from ..sources.tables import SOURCE_COLUMNS, table_path
@@ -246,33 +247,35 @@ def stream_courier_ledger_query(spark: SparkSession, source_dir: str) -> DataFra
     return store.read("ledger")
 
 
-# -- bounded-memory duplicate removal -------------------------------------------------------
-
-def dedup_within_week(deliveries: DataFrame) -> DataFrame:
-    """Drop repeated payloads (equal canonical content), remembering each one
-    only while its order time is within seven days of the newest seen, so
-    streaming state stays bounded.  Watermarks need a zoned timestamp, so the
-    order time is read in the session's zone (UTC by default).  Records that do
-    not parse or have no readable order time all stay, marked ``rejected``."""
-    v = J.parse(F.col("record"))
-    typed = deliveries.select(
-        "fetch_ts", "record", J.canonical_hash("record").alias("payload_hash"),
-        T.parse_with_fraction(J.get(v, "$.order_ts", "string")).cast("timestamp").alias("event_time"),
-    ).withColumn("rejected", F.col("payload_hash").isNull() | F.col("event_time").isNull())
-    kept = typed.where(~F.col("rejected")).withWatermark("event_time", "7 days").dropDuplicatesWithinWatermark(["payload_hash"])
-    return kept.unionByName(typed.where("rejected"))
-
+# -- duplicate removal by order week -------------------------------------------------------
 
 def dedup_batch(store: TableStore):
-    """Append each micro-batch's first-seen deliveries, and list the rejected records beside them."""
+    """Append each micro-batch's deliveries whose content was not there before.
+
+    Equal content has the same order time, so a delivery is compared only with what is stored for
+    the week of its order; nothing is remembered between batches.  A late delivery reads its
+    own week again, so it is neither lost nor repeated.  Records that do not parse or have no
+    readable order time are listed beside them."""
     def handle(batch: DataFrame, epoch: int) -> None:
         if not _once(store, "dedup", epoch):
             return
-        rows = batch.persist()
-        seen = store.stage_more("deliveries_seen", rows.where(~F.col("rejected")).drop("rejected"))
-        rejected = store.stage_more("quarantine_deliveries", rows.where("rejected").select("fetch_ts", "record"))
-        rows.unpersist()
-        store.commit({"deliveries_seen": seen, "quarantine_deliveries": rejected}, {"epoch:dedup": epoch})
+        v = J.parse("record")
+        order_ts = T.parse_with_fraction(J.get(v, "$.order_ts", "string"))
+        typed = batch.select("fetch_ts", "record", J.canonical_hash("record").alias("payload_hash"), order_ts.alias("order_ts"))
+        typed = typed.withColumn("week", F.to_date(F.date_trunc("week", "order_ts"))).checkpoint()
+        usable = F.col("payload_hash").isNotNull() & F.col("order_ts").isNotNull()
+        first = pick_per_key(typed.where(usable), ["payload_hash"], ["fetch_ts", "record"], latest=False)
+        stored = store.read("deliveries_seen")
+        if stored is not None:
+            # Stored rows lie in order of their week, so the scan leaves out all other weeks.
+            weeks = [r["week"] for r in first.select("week").distinct().collect()]
+            again = stored.where(F.col("week").isin(weeks)).select("payload_hash").join(first, "payload_hash", "left_semi")
+            first = first.join(again, "payload_hash", "left_anti")
+        tables = {
+            "deliveries_seen": store.stage_more("deliveries_seen", first.sortWithinPartitions("week")),
+            "quarantine_deliveries": store.stage_more("quarantine_deliveries", typed.where(~usable).select("fetch_ts", "record")),
+        }
+        store.commit(tables, {"epoch:dedup": epoch})
 
     return handle
 
@@ -280,6 +283,5 @@ def dedup_batch(store: TableStore):
 def stream_delivery_dedup_query(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-dedup")
     store = TableStore(spark, root)
-    run_to_end(dedup_within_week(read_stream(spark, source_dir, "delivery_feed")), dedup_batch(store), f"{root}/_checkpoints/dedup")
-    out = store.read("deliveries_seen")
-    return out.select(F.col("record").alias("object_value"), "fetch_ts", F.col("event_time").cast("timestamp_ntz").alias("order_ts"))
+    run_to_end(read_stream(spark, source_dir, "delivery_feed"), dedup_batch(store), f"{root}/_checkpoints/dedup")
+    return store.read("deliveries_seen").select(F.col("record").alias("object_value"), "fetch_ts", "order_ts")

@@ -109,16 +109,19 @@ def test_deliveries_in_several_files_give_the_batch_ledger(spark):
     assert sorted(map(str, store.read("ledger").select(*cols).collect())) == sorted(map(str, want.select(*cols).collect()))
 
 
-def test_stream_dedup_lists_records_it_cannot_place(spark):
-    # Made-up deliveries: one in two spellings, one without an order time, one with an unreadable time, one cut off.
-    good = '{"order_id": "a", "order_ts": "2023-01-02 10:00:00.000000"}'
+def test_stream_dedup_accounts_for_every_record(spark):
+    # Made-up deliveries: one in two spellings and one from months before, each sent again in a later file; one
+    # without an order time, one with an unreadable time, one cut off.
+    good, old = '{"order_id": "a", "order_ts": "2023-05-02 10:00:00.000000"}', '{"order_id": "o", "order_ts": "2023-01-02 10:00:00"}'
     bad = ['{"order_id": "b"}', '{"order_id": "c", "order_ts": "soon"}', '{"order_id": "d", "order_ts": "2023-01-02 1']
     root = new_run_dir(spark, "t-dedup")
-    for records in ([good, bad[0], bad[2]], [good.replace(": ", ":"), bad[1]]):
-        rows = [(dt.datetime(2023, 1, 3), r) for r in records]
+    for records in ([good, good, bad[0], bad[2]], [good.replace(": ", ":"), bad[1], old], [old, old.replace('"o"', '"p"'), good]):
+        rows = [(dt.datetime(2023, 5, 3), r) for r in records]
         spark.createDataFrame(rows, "fetch_ts timestamp_ntz, record string").coalesce(1).write.mode("append").parquet(f"{root}/in/delivery_feed.parquet")
-    store = TableStore(spark, f"{root}/store")
-    stream = streams.read_stream(spark, f"{root}/in", "delivery_feed", max_files=1)
-    streams.run_to_end(streams.dedup_within_week(stream), streams.dedup_batch(store), f"{root}/checkpoint")
-    assert store.read("deliveries_seen").count() == 1
-    assert _rows(store.read("quarantine_deliveries"), ["record"]) == sorted((r,) for r in bad)
+    for _ in range(2):  # the second start finds nothing new
+        store = TableStore(spark, f"{root}/store")
+        stream = streams.read_stream(spark, f"{root}/in", "delivery_feed", max_files=1)
+        streams.run_to_end(stream, streams.dedup_batch(store), f"{root}/checkpoint")
+        seen = store.read("deliveries_seen").select(F.get_json_object("record", "$.order_id")).collect()
+        assert sorted(r[0] for r in seen) == ["a", "o", "p"]
+        assert _rows(store.read("quarantine_deliveries"), ["record"]) == sorted((r,) for r in bad)

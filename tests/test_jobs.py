@@ -57,8 +57,10 @@ def test_times_do_not_move_with_the_time_zone_of_python(spark, monkeypatch, zone
 
 
 def test_only_whole_json_objects_count(spark):
-    # Made-up payloads: an object, one after a line break, trailing text, an array and broken text.
-    texts = ['{"a": 1}', '\n{"a": 1}\n', '{"a": 1} x', '[1]', '{"a": ', None]
+    # Made-up payloads: an object, one after a line break, an array, broken text, and objects with something behind them.
+    behind = ['{"a": 1} x', '{"a": 1} {"b": 2}', '{"a": 1} x}', '{"a": 1}}', '{"a": 1}, {"b": 2}', '{"a": 1}, 2', '{"a": 1}], [{"b": 2}', '{"a": 1}]']
+    texts = ['{"a": 1}', '\n{"a": 1}\n', "[1]", '{"a": ', "", None, *behind]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
-    good = rows.where(J.is_object("t", J.parse("t"))).select("i").collect()
+    good = rows.where(J.is_object(J.parse("t"))).select("i").collect()
     assert sorted(r["i"] for r in good) == [0, 1]
+    assert [r["c"] for r in rows.orderBy("i").select(J.canonical("t").alias("c")).collect()] == ['{"a":1}'] * 2 + [None] * (len(texts) - 2)
