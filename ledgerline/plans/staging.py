@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions import time as T
-from ..operators.ids import continue_ids, rank_ids
+from ..operators.ids import rank_ids
 from ..operators.latest import pick_per_key
 from ..operators.store import TableStore
 from ..session import new_run_dir
@@ -94,19 +94,29 @@ def latest_envelopes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pick_per_key(good, ["object_id"], ["update_ts", "object_value"], latest=True), bad
 
 
-def upsert_envelopes(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge incoming latest versions into stored envelopes by object_id.  A
-    version replaces the stored one only if its (update_ts, object_value) is
-    greater, so late-arriving old versions change nothing.  Ids stay with
-    their object_id; new objects are numbered above the current maximum."""
+def newer_envelopes(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """The incoming latest versions that replace a stored one or are new, to be appended.
+
+    A version replaces the stored one only if its (update_ts, object_value) is greater, so
+    late-arriving old versions change nothing.  Ids stay with their object_id; new objects are
+    numbered above the current maximum.  The incoming ids go to the stored table, of which only
+    their rows are compared."""
     if stored is None:
         return rank_ids(incoming, ["object_id"]).select(*ENVELOPE)
-    newer = incoming.alias("n").join(stored.alias("s"), "object_id", "left").where(
-        F.col("s.id").isNull() | (F.struct("n.update_ts", "n.object_value") > F.struct("s.update_ts", "s.object_value"))
-    ).select("object_id", "n.update_ts", "n.object_value")
-    unchanged = stored.join(newer.select("object_id"), "object_id", "left_anti")
-    changed = continue_ids(stored, newer, ["object_id"])
-    return unchanged.select(*ENVELOPE).unionByName(changed.select(*ENVELOPE))
+    known = envelopes(stored.join(incoming, "object_id", "left_semi")).select("object_id", "id", F.struct("update_ts", "object_value").alias("_stored"))
+    met = incoming.join(known, "object_id", "left").checkpoint()
+    changed = met.where(F.struct("update_ts", "object_value") > F.col("_stored")).select(*ENVELOPE)
+    fresh = met.where("id is null").select("object_id", "update_ts", "object_value")
+    return changed.unionByName(rank_ids(fresh, ["object_id"], start=stored.agg(F.max("id"))).select(*ENVELOPE))
+
+
+def envelopes(stored: DataFrame) -> DataFrame:
+    """The current envelope of each document, from a table to which replaced ones still belong."""
+    return pick_per_key(stored.select(*ENVELOPE), ["object_id"], ["update_ts", "object_value"]).select(*ENVELOPE)
+
+
+def read_envelopes(store: TableStore, workflow: str) -> DataFrame:
+    return envelopes(store.read(f"stg_{workflow}"))
 
 
 def land_documents(store: TableStore, workflow: str, docs: DataFrame, limit: int | None = None, keep_versions: bool = False) -> int:
@@ -120,10 +130,9 @@ def land_documents(store: TableStore, workflow: str, docs: DataFrame, limit: int
     n = batch.count()
     if n == 0:
         return 0
-    envelopes, bad = latest_envelopes(batch)
+    latest, bad = latest_envelopes(batch)
     table = f"stg_{workflow}"
-    merged = upsert_envelopes(store.read(table), envelopes)
-    tables = {table: store.stage(table, merged)}
+    tables = {table: store.stage_more(table, newer_envelopes(store.read(table), latest))}
     # A batch starts after the cursor, so it holds no row of an earlier one.
     tables[f"quarantine_{workflow}"] = store.stage_more(f"quarantine_{workflow}", bad.distinct())
     if keep_versions:
@@ -181,7 +190,7 @@ def stage_documents_query(spark: SparkSession, source_dir: str, workflow: str, l
     while land_documents(store, workflow, docs, limit):
         if limit is None:
             break
-    return store.read(f"stg_{workflow}").select(*ENVELOPE)
+    return read_envelopes(store, workflow)
 
 
 def stg_restaurants_query(spark: SparkSession, source_dir: str) -> DataFrame:

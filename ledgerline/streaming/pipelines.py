@@ -27,7 +27,7 @@ from ..plans import settlement as ST
 from ..plans.detail_loads import LOAD_DATES, SOURCES, arrived, load_detail, read_sources
 from ..plans.settlement_loads import day_changes, settle_days
 from ..plans.snowflake import Snowflake
-from ..plans.staging import ENVELOPE, latest_envelopes, upsert_envelopes
+from ..plans.staging import latest_envelopes, newer_envelopes, read_envelopes
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -70,9 +70,9 @@ def stage_orders_batch(store: TableStore, workflow: str = "orders"):
     def handle(batch: DataFrame, epoch: int) -> None:
         if not _once(store, workflow, epoch):
             return
-        envelopes, bad = latest_envelopes(batch)
-        merged = upsert_envelopes(store.read(f"stg_{workflow}"), envelopes.checkpoint(eager=True))
-        tables = {f"stg_{workflow}": store.stage(f"stg_{workflow}", merged)}
+        latest, bad = latest_envelopes(batch)
+        newer = newer_envelopes(store.read(f"stg_{workflow}"), latest.checkpoint(eager=True))
+        tables = {f"stg_{workflow}": store.stage_more(f"stg_{workflow}", newer)}
         tables[f"quarantine_{workflow}"] = store.stage_more(f"quarantine_{workflow}", bad)
         store.commit(tables, {f"epoch:{workflow}": epoch})
 
@@ -83,7 +83,7 @@ def stream_order_staging_query(spark: SparkSession, source_dir: str) -> DataFram
     root = new_run_dir(spark, "stream-orders")
     store = TableStore(spark, root)
     run_to_end(read_stream(spark, source_dir, "order_docs"), stage_orders_batch(store), f"{root}/_checkpoints/orders")
-    return store.read("stg_orders").select(*ENVELOPE)
+    return read_envelopes(store, "orders")
 
 
 # -- detail layer fed by streams ---------------------------------------------------------

@@ -29,13 +29,13 @@ def test_document_load_in_capped_batches_equals_one_load(spark):
         runs += 1
     assert runs >= 3
     cols = ["object_id", "object_value", "update_ts"]
-    assert _rows(one.read("stg_orders"), cols) == _rows(many.read("stg_orders"), cols)
-    ids = many.read("stg_orders").select("id")
+    assert _rows(staging.read_envelopes(one, "orders"), cols) == _rows(staging.read_envelopes(many, "orders"), cols)
+    ids = staging.read_envelopes(many, "orders").select("id")
     assert ids.distinct().count() == ids.count()
     # A rerun after everything is loaded reads nothing and changes nothing.
-    before = _rows(many.read("stg_orders"), ["id"] + cols)
+    before = _rows(staging.read_envelopes(many, "orders"), ["id"] + cols)
     assert staging.land_documents(many, "orders", docs) == 0
-    assert _rows(many.read("stg_orders"), ["id"] + cols) == before
+    assert _rows(staging.read_envelopes(many, "orders"), ["id"] + cols) == before
 
 
 def test_restart_from_commit_log_keeps_cursor(spark):
@@ -50,7 +50,7 @@ def test_restart_from_commit_log_keeps_cursor(spark):
     one = TableStore(spark, new_run_dir(spark, "t-restart-one"))
     staging.land_documents(one, "users", docs)
     cols = ["object_id", "object_value", "update_ts"]
-    assert _rows(one.read("stg_users"), cols) == _rows(reopened.read("stg_users"), cols)
+    assert _rows(staging.read_envelopes(one, "users"), cols) == _rows(staging.read_envelopes(reopened, "users"), cols)
 
 
 def test_ties_at_the_cut_are_not_lost(spark):
@@ -62,7 +62,7 @@ def test_ties_at_the_cut_are_not_lost(spark):
     store = TableStore(spark, new_run_dir(spark, "t-ties"))
     while staging.land_documents(store, "orders", docs, limit=2):
         pass
-    assert store.read("stg_orders").count() == 3
+    assert staging.read_envelopes(store, "orders").count() == 3
 
 
 def test_rank_ids_are_exact_ranks(spark):
@@ -82,6 +82,18 @@ def test_id_copy_in_batches_equals_snapshot(spark):
     assert _rows(inc.read("stg_bonus_users"), ["id", "order_user_id"]) == _rows(snap.read("stg_bonus_users"), ["id", "order_user_id"])
 
 
+def test_document_loads_write_what_they_change(spark):
+    docs = read_table(spark, data_dir("odd"), "order_docs")
+    cut = F.col("update_ts") < F.expr("timestamp_ntz'2023-04-25 00:00:00'")
+    store = TableStore(spark, new_run_dir(spark, "t-small"))
+    staging.land_documents(store, "orders", docs.where(cut))
+    files = set(store.read("stg_orders").inputFiles())
+    staging.land_documents(store, "orders", docs)
+    new = set(store.read("stg_orders").inputFiles()) - files
+    assert files < set(store.read("stg_orders").inputFiles())
+    assert 0 < spark.read.parquet(*new).count() <= docs.where(~cut).select("object_id").distinct().count()
+
+
 def test_appends_write_only_new_rows(spark, monkeypatch):
     monkeypatch.setattr(store_module, "MOST_FOLDERS", 3)
     root = new_run_dir(spark, "t-append")

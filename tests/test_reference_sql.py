@@ -2,11 +2,12 @@
 
 import pytest
 
-from ledgerline.plans import couriers, history, jobs, reference_sql, settlement, snowflake, staging
+from ledgerline.plans import bonus, couriers, history, jobs, reference_sql, settlement, snowflake, staging
 from ledgerline.streaming import pipelines as streams
 from tests.compare import assert_same, data_dir
 
 PIPELINES = {
+    "bonus_account_statement": bonus.bonus_account_statement_query,
     "stg_couriers": couriers.stg_couriers_query,
     "stg_deliveries": couriers.stg_deliveries_query,
     "dds_couriers": couriers.dds_couriers_query,
