@@ -234,4 +234,4 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def language_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     documents = read_table(spark, source_dir, "documents")
-    return predict_language(documents, documents.where(~held_out())).withColumn("held_out", held_out())
+    return predict_language(documents, documents.where(~held_out())).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
