@@ -17,6 +17,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import new_run_dir, together
+
 
 #: A table appended to in so many folders is written anew as one.
 MOST_FOLDERS = 64
@@ -127,3 +129,13 @@ class TableStore:
     @property
     def cursors(self) -> dict[str, Any]:
         return dict(self._state["cursors"])
+
+
+def write_tables(spark: SparkSession, name: str, rows: DataFrame, **beside: DataFrame) -> DataFrame:
+    """Write the table ``name`` in a new store, and beside it tables such as those of rejected
+    rows, all in one commit.  Returns the first table."""
+    store = TableStore(spark, new_run_dir(spark, name.replace("_", "-")))
+    tables = {name: rows, **beside}
+    folders = together(*(lambda t=t, df=df: store.stage(t, df) for t, df in tables.items()))
+    store.commit(dict(zip(tables, folders, strict=True)))
+    return store.read(name)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions import money as M
-from ..operators.store import TableStore
-from ..session import new_run_dir
+from ..operators.store import write_tables
 from ..sources.tables import read_table
 from .snowflake import transaction_events
 
@@ -62,7 +61,5 @@ def bonus_account_statement_query(spark: SparkSession, source_dir: str) -> DataF
     """The statement; events that cannot be used are listed in a table beside it."""
     events = account_events(read_table(spark, source_dir, "bonus_events")).checkpoint()
     statement = account_statement(events, read_table(spark, source_dir, "bonus_users"), read_table(spark, source_dir, "bonus_ranks"))
-    store = TableStore(spark, new_run_dir(spark, "bonus-statement"))
     unused = events.where("not counts").select("id", "event_ts", "event_type", "event_value")
-    store.commit({"bonus_statement": store.stage("bonus_statement", statement), "quarantine_bonus_events": store.stage("quarantine_bonus_events", unused)})
-    return store.read("bonus_statement")
+    return write_tables(spark, "bonus_statement", statement, quarantine_bonus_events=unused)

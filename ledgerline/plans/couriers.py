@@ -20,6 +20,7 @@ from ..functions import money as M
 from ..functions import time as T
 from ..operators.ids import rank_ids
 from ..operators.latest import pick_per_key
+from ..operators.store import write_tables
 from ..sources.tables import read_table
 
 LEDGER_COLUMNS = [
@@ -343,15 +344,18 @@ def stg_couriers_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_deliveries_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_deliveries(read_table(spark, source_dir, "delivery_feed"))
+    feed = read_table(spark, source_dir, "delivery_feed")
+    return write_tables(spark, "stg_deliveries", stage_deliveries(feed), quarantine_deliveries=unparseable_records(feed))
 
 
 def dds_couriers_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return courier_dimension(stage_couriers(read_table(spark, source_dir, "courier_feed")))
+    staged = stage_couriers(read_table(spark, source_dir, "courier_feed"))
+    return write_tables(spark, "dds_couriers", courier_dimension(staged), quarantine_couriers=courier_quarantine(staged))
 
 
 def couriers_rates_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_ratings(parse_deliveries(_stored_deliveries(spark, source_dir)))
+    deliveries = typed_deliveries(_stored_deliveries(spark, source_dir))
+    return write_tables(spark, "couriers_rates", monthly_ratings(deliveries), quarantine_rates=rating_gaps(deliveries))
 
 
 def rating_gaps_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -205,8 +205,9 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         ("delivery_order", children(t["delivery_feed"], "record", "$.order_id"), orders),
         ("delivery_courier", children(t["delivery_feed"], "record", "$.courier_id"), couriers),
     ]
+    # Counted before the join, which then sees a value that very many rows hold once.
     parts = [
-        child.join(parent, "value", "left_anti").groupBy("value").agg(F.count(F.lit(1)).cast("long").alias("children"))
+        child.groupBy("value").agg(F.count(F.lit(1)).cast("long").alias("children")).join(parent, "value", "left_anti")
         .select(F.lit(name).alias("relationship"), "value", "children")
         for name, child, parent in rel
     ]

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions import time as T
-from ..operators.store import TableStore
-from ..session import new_run_dir
+from ..operators.store import write_tables
 from ..sources.tables import read_table
 from . import snowflake as SF
 from .as_of import own_documents
@@ -82,6 +81,4 @@ def row_balance(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
 def source_row_balance_query(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ("restaurant_docs", "user_docs", "order_docs", "bonus_events", "courier_feed", "delivery_feed")
     balance, rejected = row_balance({n: read_table(spark, source_dir, n) for n in names})
-    store = TableStore(spark, new_run_dir(spark, "row-balance"))
-    store.commit({"row_balance": store.stage("row_balance", balance), "rejected_rows": store.stage("rejected_rows", rejected)})
-    return store.read("row_balance")
+    return write_tables(spark, "row_balance", balance, rejected_rows=rejected)

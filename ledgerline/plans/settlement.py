@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import money as M
 from ..functions import time as T
 from ..operators.ids import rank_ids
+from ..operators.store import write_tables
 from ..sources.tables import read_table
 from .snowflake import Snowflake, in_calendar_range
 
@@ -94,7 +95,8 @@ def settle_days(lines: DataFrame, orders: DataFrame, restaurants: DataFrame, cou
     """dm_settlement_report rows before id assignment, and the rows failing
     the range checks.  Columns include restaurant_key for upserts by business key."""
     groups = settlement_groups(closed_order_sums(lines, orders), restaurants, "day")
-    rows = settlement_measures(groups.withColumnRenamed("date", "settlement_date"), count).withColumn("rules", broken_rules())
+    # Both results read these few rows; the facts are summed once.
+    rows = settlement_measures(groups.withColumnRenamed("date", "settlement_date"), count).withColumn("rules", broken_rules()).checkpoint()
     good = rows.where(F.size("rules") == 0).drop("rules")
     return good, rows.where(F.size("rules") > 0)
 
@@ -108,8 +110,9 @@ REPORT_COLUMNS = ["id", "restaurant_id", "restaurant_name", "settlement_date", *
 
 
 def settlement_report(snow: Snowflake, count: str = "items") -> DataFrame:
-    good, _ = daily_settlement(snow, count)
-    return rank_ids(good, ["restaurant_id", "settlement_date"]).select(*REPORT_COLUMNS)
+    good, bad = daily_settlement(snow, count)
+    report = rank_ids(good, ["restaurant_id", "settlement_date"]).select(*REPORT_COLUMNS)
+    return write_tables(good.sparkSession, "dm_settlement_report", report, quarantine_settlement=bad)
 
 
 def monthly_settlement(snow: Snowflake) -> DataFrame:

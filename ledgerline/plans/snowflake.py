@@ -19,6 +19,7 @@ from ..functions import money as M
 from ..functions import time as T
 from ..operators.ids import keep_ids, rank_ids
 from ..operators.latest import pick_per_key
+from ..operators.store import write_tables
 from ..sources.tables import read_table
 
 # Row order that numbers each dimension: the business key first; the other
@@ -412,13 +413,19 @@ class Snowflake:
     def facts(self) -> DataFrame:
         return sales_facts(self.fact_lines, self.orders, self.products)
 
+    @property
+    def invalid_events(self) -> DataFrame:
+        return self.events.where(~F.col("valid")).select("event_id", "event_ts", "event_value")
+
     def rejected(self) -> dict[str, DataFrame]:
-        """Tables of what cannot be loaded: documents without a valid version, and invalid events."""
+        """Tables of what cannot be loaded: documents without a valid version, order times
+        outside the calendar, and invalid events."""
         return {
             "quarantine_dm_users": invalid_versions(user_versions(self.user_docs)),
             "quarantine_dm_restaurants": invalid_versions(restaurant_versions(self.restaurant_docs)),
             "quarantine_dm_orders": invalid_versions(order_versions(self.order_docs)),
-            "quarantine_sales_events": self.events.where(~F.col("valid")).select("event_id", "event_ts", "event_value"),
+            "quarantine_dm_timestamps": calendar_rows(self.order_rows).where(~in_calendar_range(F.col("year"))),
+            "quarantine_sales_events": self.invalid_events,
         }
 
 
@@ -433,11 +440,13 @@ def order_totals(fact_lines: DataFrame, orders: DataFrame) -> DataFrame:
 # -- whole-table queries --------------------------------------------------------
 
 def dm_users_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return users_dimension(read_table(spark, source_dir, "user_docs"))
+    docs = read_table(spark, source_dir, "user_docs")
+    return write_tables(spark, "dm_users", users_dimension(docs), quarantine_dm_users=invalid_versions(user_versions(docs)))
 
 
 def dm_restaurants_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return restaurants_dimension(read_table(spark, source_dir, "restaurant_docs"))
+    docs = read_table(spark, source_dir, "restaurant_docs")
+    return write_tables(spark, "dm_restaurants", restaurants_dimension(docs), quarantine_dm_restaurants=invalid_versions(restaurant_versions(docs)))
 
 
 def dm_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,7 +455,9 @@ def dm_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dm_timestamps_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return timestamps_dimension(latest_orders(read_table(spark, source_dir, "order_docs")))[0]
+    docs = read_table(spark, source_dir, "order_docs")
+    times, outside = timestamps_dimension(latest_orders(docs).checkpoint())
+    return write_tables(spark, "dm_timestamps", times, quarantine_dm_timestamps=outside, quarantine_dm_orders=invalid_versions(order_versions(docs)))
 
 
 def dm_orders_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -458,7 +469,8 @@ def pending_orders_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_product_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Snowflake.from_sources(spark, source_dir).facts
+    s = Snowflake.from_sources(spark, source_dir)
+    return write_tables(spark, "fct_product_sales", s.facts, pending_sales_events=s.pending_events, quarantine_sales_events=s.invalid_events)
 
 
 def pending_sales_events_query(spark: SparkSession, source_dir: str) -> DataFrame:

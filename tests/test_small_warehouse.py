@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import json as J
 from ledgerline.operators.store import TableStore
 from ledgerline.plans import jobs, quality, settlement
+from ledgerline.plans.snowflake import Snowflake
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_table
 
@@ -127,3 +128,14 @@ def test_detail_layer_accounts_for_every_row(spark, source):
         assert (ids("fct_product_sales", "event_id"), ids("quarantine_sales_events", "event_id")) == ({1, 2, 3}, {4})
         assert ids("negative_sales", "event_id") == {3}
         assert store.read("fct_product_sales").agg(F.sum("total_sum")).first()[0] == 42
+
+
+def test_order_times_outside_the_calendar_are_listed(spark):
+    # Made-up orders, one of them dated long before there were any.
+    order = '{"_id": "%s", "final_status": "CLOSED", "restaurant": {"id": "r"}, "user": {"id": "u"}, "date": "%s"}'
+    docs = [(k, dt.datetime(2023, 1, 2), order % (k, date)) for k, date in (("a", "2023-01-01 10:00:00"), ("b", "1970-01-01 00:00:00"))]
+    none = spark.createDataFrame([], "object_id string, update_ts timestamp_ntz, object_value string")
+    events = spark.createDataFrame([], "id long, event_ts timestamp_ntz, event_type string, event_value string")
+    snow = Snowflake(none, none, spark.createDataFrame(docs, none.schema), events)
+    assert [r["year"] for r in snow.timestamps.collect()] == [2023]
+    assert [r["year"] for r in snow.rejected()["quarantine_dm_timestamps"].collect()] == [1970]
