@@ -32,7 +32,8 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Texts are equal if they are identical after ``normalised``; null and empty
     texts are equal.  The smallest id of a group is kept.  Rows without an id are
     left out and a repeated id counts once, with its smallest text.  A group may
-    hold any share of all rows: it is only ever counted, with partial sums.
+    hold any share of all rows: it is counted with partial sums, and its rows then join
+    their count.
     """
     tables = WorkTables(documents.sparkSession, "exact-dedup")
     rest = texts_by_id(documents, id_col, text_col).select("doc_id", F.lit(0).cast("long").alias("part"), F.encode(normalised(F.col("text")), "UTF-8").alias("bytes"))
