@@ -61,6 +61,11 @@ def get(variant: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(variant, path, type_)
 
 
+def number(variant: Column, path: str, type_: str) -> Column:
+    """The number at ``path``; NULL for anything else, also for a number written as text."""
+    return F.when(is_number(variant, path), get(variant, path, type_))
+
+
 def canonical(text: Column | str) -> Column:
     """Canonical text of a JSON document: keys sorted at every level, no spaces,
     non-ASCII unescaped, numbers normalised (7, 7.0 and 7.00 all become 7).

@@ -32,7 +32,16 @@ def as_of(facts: DataFrame, periods: DataFrame, keys: list[str], ts: str, take:
 
 def own_documents(docs: DataFrame) -> DataFrame:
     """Versions whose ``_id`` is that of their document."""
-    return docs.where(J.get(J.parse("object_value"), "$._id", "string") == F.col("object_id"))
+    return docs.where(_is_own())
+
+
+def foreign_documents(docs: DataFrame) -> DataFrame:
+    """The versions that ``own_documents`` leaves out."""
+    return docs.where(~F.coalesce(_is_own(), F.lit(False)))
+
+
+def _is_own() -> Column:
+    return J.get(J.parse("object_value"), "$._id", "string") == F.col("object_id")
 
 
 def sales_as_of_order(restaurant_docs: DataFrame, user_docs: DataFrame, order_docs: DataFrame, bonus_events: DataFrame) -> DataFrame:

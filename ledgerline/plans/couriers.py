@@ -173,7 +173,7 @@ def price_deliveries(deliveries: DataFrame, ratings: DataFrame, period_col: str
     )
 
 
-def _ledger_sums(orders_couriers: DataFrame, keys: list[str]) -> DataFrame:
+def ledger_sums(orders_couriers: DataFrame, keys: list[str]) -> DataFrame:
     return orders_couriers.groupBy(*keys).agg(
         F.count("order_id").alias("orders_count"),
         F.sum("order_sum").alias("orders_total_sum"),
@@ -214,7 +214,7 @@ def courier_ledger(orders_couriers: DataFrame, ratings: DataFrame, couriers: Dat
     courier and month.  Sums are taken before the name and rating are joined,
     so the joins touch one row per courier-month."""
     keys = ["courier_id", "settlement_year", "settlement_month"]
-    sums = _ledger_sums(orders_couriers, keys)
+    sums = ledger_sums(orders_couriers, keys)
     rates = ratings.select(
         "courier_id", F.col("year").alias("settlement_year"), F.col("month").alias("settlement_month"), "rate_avg"
     )
@@ -233,7 +233,7 @@ def courier_ledger_literal(orders_couriers: DataFrame, ratings: DataFrame, couri
     output.
     """
     keys = ["courier_id", "settlement_year", "settlement_month"]
-    sums = _ledger_sums(orders_couriers, keys)
+    sums = ledger_sums(orders_couriers, keys)
     names = couriers.select("courier_id", "courier_name").groupBy("courier_id", "courier_name").agg(
         F.count(F.lit(1)).alias("_names")
     )
@@ -247,7 +247,11 @@ def courier_ledger_literal(orders_couriers: DataFrame, ratings: DataFrame, couri
 def latest_per_order(stored: DataFrame) -> DataFrame:
     """One stored delivery per order_id: the latest fetch, ties broken by the
     greatest text; records without order_id are kept as they are."""
-    parsed = parse_deliveries(stored)
+    return latest_record_per_order(parse_deliveries(stored))
+
+
+def latest_record_per_order(parsed: DataFrame) -> DataFrame:
+    """``latest_per_order`` for deliveries that are parsed already."""
     keyed = parsed.where(F.col("order_id").isNotNull())
     latest = pick_per_key(keyed, ["order_id"], ["fetch_ts", "object_value"], latest=True)
     return latest.unionByName(parsed.where(F.col("order_id").isNull()))

@@ -14,6 +14,7 @@ SOURCE_COLUMNS = {
     "bonus_users": ["id", "order_user_id"],
     "courier_feed": ["fetch_ts", "record"],
     "delivery_feed": ["fetch_ts", "record"],
+    "delivery_backfill": ["fetch_ts", "record"],
 }
 
 

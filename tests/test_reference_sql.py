@@ -2,12 +2,16 @@
 
 import pytest
 
-from ledgerline.plans import bonus, couriers, history, jobs, reference_sql, settlement, snowflake, staging
+from ledgerline.plans import bonus, couriers, history, jobs, loyalty, order_audit, platform_result, reference_sql, settlement, snowflake, staging
 from ledgerline.streaming import pipelines as streams
 from tests.compare import assert_same, data_dir
 
 PIPELINES = {
     "bonus_account_statement": bonus.bonus_account_statement_query,
+    "order_amount_audit": order_audit.order_amount_audit_query,
+    "resent_transactions": order_audit.resent_transactions_query,
+    "loyalty_rank_review": loyalty.loyalty_rank_review_query,
+    "platform_result_job": platform_result.platform_result_job_query,
     "stg_couriers": couriers.stg_couriers_query,
     "stg_deliveries": couriers.stg_deliveries_query,
     "dds_couriers": couriers.dds_couriers_query,
