@@ -13,10 +13,10 @@
 Lists may be long, as thousands of documents can be near copies of each other.
 So each list first compares its members with one of them only, which joins most
 of a large group at a cost that is linear in its size.  Where several components
-still meet in a list, documents that meet in many lists are put into common blocks,
-and blocks that meet are compared whole: a multiplication of matrices gives the
-intersections of all pairs, and only links that connect something new leave the
-task.  So no link between components is lost, and pairs never become rows.
+still meet in a list, documents that meet in many lists are put into common blocks.
+Where blocks meet, sketches give the estimate for all their pairs, a multiplication of
+matrices the intersections of the sets that have a pair left, and only links that connect
+something new leave the task.  So no link between components is lost, and pairs never become rows.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ SKETCH, SHARED = 64, 0.5
 SLACK = 0.22
 #: Documents in a block and about how many shingles they have, and shingles in one multiplication.
 BLOCK, BLOCK_SHINGLES, COLUMNS = 256, 2_000_000, 4096
+#: Pairs whose sketches are merged at once.
+PAIRS = 8192
 #: Rounds with one comparison partner per list go on while over so many pairs per list entry are open.
 OPEN_PAIRS = 4
 
@@ -100,6 +102,32 @@ def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return out
 
 
+def estimated(left: list[np.ndarray], right: list[np.ndarray], least: float) -> np.ndarray:
+    """Which sets on the left may be similar to which on the right, by the smallest values of both together.
+
+    Sets are sorted.  A pair stays if at least the share ``least`` of those values is in both."""
+    left, right = ([s[:SKETCH] for s in sets] for sets in (left, right))
+    size = [np.array([len(s) for s in sets]) for sets in (left, right)]
+    # What both sketches share is no less than what counts, and the union no smaller than either.
+    a, b = np.nonzero(intersections(left, right) >= np.maximum(1, least * np.maximum(size[0][:, None], size[1][None, :])))
+    none = np.uint64(2**64 - 1)
+    rows = [np.full((len(sets), SKETCH), none) for sets in (left, right)]
+    for padded, sets in zip(rows, (left, right), strict=True):
+        for row, values in zip(padded, sets, strict=True):
+            row[: len(values)] = values
+    out = np.zeros((len(left), len(right)), bool)
+    for start in range(0, len(a), PAIRS):
+        i, j = a[start : start + PAIRS], b[start : start + PAIRS]
+        both = np.sort(np.concatenate([rows[0][i], rows[1][j]], axis=1), axis=1)
+        again = np.zeros(both.shape, bool)
+        again[:, 1:] = both[:, 1:] == both[:, :-1]
+        real = both != none
+        rank = np.cumsum(real & ~again, axis=1)
+        common = np.count_nonzero(again & real & (rank <= SKETCH), axis=1)
+        out[i, j] = common >= least * np.minimum(rank[:, -1], SKETCH)
+    return out
+
+
 def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
     """Of the links in a symmetric matrix, enough to connect what all of them connect: fewer than rows."""
     out, seen = [], np.zeros(len(near), bool)
@@ -124,10 +152,13 @@ def _compare_blocks(shingle: int, percent: int):
         left, right = np.flatnonzero(~second), np.flatnonzero(second)
         if not len(right):
             right = left
-        both = intersections([sets[i] for i in left], [sets[i] for i in right])
-        size = np.array([len(s) for s in sets])
         near = np.zeros((len(ids), len(ids)), bool)
-        near[np.ix_(left, right)] = (both > 0) & (100 * both >= percent * (size[left][:, None] + size[right][None, :] - both))
+        maybe = estimated([sets[i] for i in left], [sets[i] for i in right], percent / 100 - SLACK)
+        left, right, maybe = left[maybe.any(axis=1)], right[maybe.any(axis=0)], maybe[np.ix_(maybe.any(axis=1), maybe.any(axis=0))]
+        if len(left):
+            both = intersections([sets[i] for i in left], [sets[i] for i in right])
+            size = np.array([len(s) for s in sets])
+            near[np.ix_(left, right)] = maybe & (100 * both >= percent * (size[left][:, None] + size[right][None, :] - both))
         links = np.array(spanning_links(near | near.T), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import near_dedup, repeats
@@ -58,6 +59,21 @@ def test_near(spark, percent):
     assert got == {i: (len(sets[i]), least[i], least[i] == i) for i in sets}
 
 
+def test_estimate_from_sketches():
+    """Against the definition, for sets below and above the size of a sketch, equal ones and strangers."""
+    draw = np.random.default_rng(1)
+    base = draw.integers(0, 2**63, 400, np.uint64)
+    sets = [np.unique(np.concatenate([base[:n], draw.integers(0, 2**63, extra, np.uint64)])) for n in (1, 5, 60, 64, 400) for extra in (0, 1, 20, 100)]
+    want = np.zeros((len(sets), len(sets)), bool)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            small = set(np.union1d(a[: near_dedup.SKETCH], b[: near_dedup.SKETCH])[: near_dedup.SKETCH].tolist())
+            common = small & set(a[: near_dedup.SKETCH].tolist()) & set(b[: near_dedup.SKETCH].tolist())
+            want[i, j] = common and len(common) >= 0.6 * len(small)
+    assert 0 < want.sum() < want.size
+    assert (near_dedup.estimated(sets, sets, 0.6) == want).all()
+
+
 def test_near_copies_that_miss_each_other(spark, monkeypatch):
     """Many variants around the threshold meet in every list; small blocks make them meet across blocks."""
     monkeypatch.setattr(near_dedup, "BLOCK", 8)
