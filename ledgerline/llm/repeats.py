@@ -37,8 +37,8 @@ from .worktables import WorkTables
 
 RUNS = "doc_id long, start long, count long"
 BLOBS = "bucket int, size int, packed binary"
-#: Buckets for each partition of the input.
-BUCKETS_PER_PARTITION = 2
+#: Buckets for each partition of the input at least, and bytes of text in a bucket at most, as a task holds a bucket in memory.
+BUCKETS_PER_PARTITION, BUCKET_BYTES = 2, 8 << 20
 SLICE = 1 << 20
 #: A minimiser is crowded if it has more different stretches in a slice of the input, or in its bucket.
 CROWDED_SLICE, CROWDED_BUCKET = 32, 2000
@@ -345,12 +345,18 @@ def different_only(found: Stretches) -> np.ndarray:
     return out
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Buckets that stay the same size however much text there is, and however few partitions it comes in."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(BUCKETS_PER_PARTITION * max(1, texts.rdd.getNumPartitions()), -(-size // BUCKET_BYTES))
+
+
 def repeated_windows(texts: DataFrame, windows: Windows, settle: Settle, judge: Callable[[Stretches], Iterator[pa.RecordBatch]], again: Column, tables: WorkTables) -> DataFrame:
     """(doc_id, text, runs) for every document: where runs of repeated windows start and how many windows they have; null if none.
 
     ``settle``, ``judge`` and ``again`` hold the same rule for equal stretches, for strings with a common minimiser and for single windows.
     """
-    buckets = BUCKETS_PER_PARTITION * max(1, texts.rdd.getNumPartitions())
+    buckets = bucket_count(texts)
     listed = lambda df: df.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     met = tables.save(meet(texts, windows, settle, buckets), "met")
     open_runs = lambda step: texts.join(listed(met.where(F.col("step") == step)), "doc_id")

@@ -173,3 +173,10 @@ def test_edited_benchmark_passages(spark):
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, remove_repeated_bytes])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_buckets_keep_their_size(spark, monkeypatch):
+    """Much text in one partition is still dealt to many buckets, as a task holds one in memory."""
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 1000)
+    texts = spark.createDataFrame([(i, "é" * 500) for i in range(50)] + [(50, None)], "doc_id long, text string").coalesce(1)
+    assert repeats.bucket_count(texts) == 50
