@@ -28,6 +28,8 @@ USER_ORDER = ["user_id", "user_name", "user_login"]
 RESTAURANT_ORDER = ["restaurant_id", "restaurant_name", "active_from"]
 ORDER_ORDER = ["order_key", "order_status", "restaurant_id", "user_key", "ts"]
 
+#: Columns of a document's version as it comes.
+VERSION = ["object_id", "update_ts", "object_value"]
 MENU_ITEM = "struct<_id: string, name: string, price: decimal(19,5)>"
 SALE_LINE = (
     "struct<product_id: string, product_name: string, price: decimal(19,5), quantity: int, "
@@ -39,15 +41,13 @@ SALE_LINE = (
 
 def user_versions(user_docs: DataFrame) -> DataFrame:
     """User document versions with validity and typed fields."""
-    v = J.parse(F.col("object_value"))
-    return user_docs.select(
-        "object_id", "update_ts", "object_value",
-        (J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name") & J.is_text(v, "$.login")).alias("valid"),
-        J.get(v, "$._id", "string").alias("user_id"),
-        J.get(v, "$.name", "string").alias("user_name"),
-        J.get(v, "$.login", "string").alias("user_login"),
-        T.parse_whole_second(J.get(v, "$.update_ts", "string")).alias("doc_ts"),
-    )
+    return J.with_fields(user_docs.select(*VERSION), "object_value", lambda v: {
+        "valid": J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name") & J.is_text(v, "$.login"),
+        "user_id": J.get(v, "$._id", "string"),
+        "user_name": J.get(v, "$.name", "string"),
+        "user_login": J.get(v, "$.login", "string"),
+        "doc_ts": T.parse_whole_second(J.get(v, "$.update_ts", "string")),
+    })
 
 
 def _menu_ok(v) -> F.Column:
@@ -60,38 +60,40 @@ def _menu_ok(v) -> F.Column:
 
 
 def restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
-    v = J.parse(F.col("object_value"))
-    doc_ts = T.parse_whole_second(J.get(v, "$.update_ts", "string"))
-    valid = (
-        J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name") & doc_ts.isNotNull()
-        & F.coalesce(_menu_ok(v), F.lit(False))
-    )
-    return restaurant_docs.select(
-        "object_id", "update_ts", "object_value",
-        valid.alias("valid"),
-        J.get(v, "$._id", "string").alias("restaurant_id"),
-        J.get(v, "$.name", "string").alias("restaurant_name"),
-        doc_ts.alias("doc_ts"),
-        J.get(v, "$.menu", f"array<{MENU_ITEM}>").alias("menu"),
-    )
+    def fields(v: F.Column) -> dict[str, F.Column]:
+        doc_ts = T.parse_whole_second(J.get(v, "$.update_ts", "string"))
+        valid = (
+            J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name") & doc_ts.isNotNull()
+            & F.coalesce(_menu_ok(v), F.lit(False))
+        )
+        return {
+            "valid": valid,
+            "restaurant_id": J.get(v, "$._id", "string"),
+            "restaurant_name": J.get(v, "$.name", "string"),
+            "doc_ts": doc_ts,
+            "menu": J.get(v, "$.menu", f"array<{MENU_ITEM}>"),
+        }
+
+    return J.with_fields(restaurant_docs.select(*VERSION), "object_value", fields)
 
 
 def order_versions(order_docs: DataFrame) -> DataFrame:
-    v = J.parse(F.col("object_value"))
-    date = T.parse_whole_second(J.get(v, "$.date", "string"))
-    valid = (
-        J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.final_status")
-        & J.is_text(v, "$.restaurant.id") & J.is_text(v, "$.user.id") & date.isNotNull()
-    )
-    return order_docs.select(
-        "object_id", "update_ts", "object_value",
-        valid.alias("valid"),
-        J.get(v, "$._id", "string").alias("order_key"),
-        J.get(v, "$.final_status", "string").alias("order_status"),
-        J.get(v, "$.restaurant.id", "string").alias("restaurant_key"),
-        J.get(v, "$.user.id", "string").alias("user_key"),
-        date.alias("ts"),
-    )
+    def fields(v: F.Column) -> dict[str, F.Column]:
+        date = T.parse_whole_second(J.get(v, "$.date", "string"))
+        valid = (
+            J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.final_status")
+            & J.is_text(v, "$.restaurant.id") & J.is_text(v, "$.user.id") & date.isNotNull()
+        )
+        return {
+            "valid": valid,
+            "order_key": J.get(v, "$._id", "string"),
+            "order_status": J.get(v, "$.final_status", "string"),
+            "restaurant_key": J.get(v, "$.restaurant.id", "string"),
+            "user_key": J.get(v, "$.user.id", "string"),
+            "ts": date,
+        }
+
+    return J.with_fields(order_docs.select(*VERSION), "object_value", fields)
 
 
 def _pick(versions: DataFrame, pick: str) -> DataFrame:
@@ -216,20 +218,21 @@ def first_order_per_key(resolved: DataFrame) -> DataFrame:
 def transaction_events(bonus_events: DataFrame) -> DataFrame:
     """bonus_transaction events with validity and typed lines."""
     tx = bonus_events.where(F.col("event_type") == "bonus_transaction")
-    v = J.parse(F.col("event_value"))
-    lines = F.try_variant_get(v, "$.product_payments", "array<variant>")
-    line_ok = F.forall(
-        lines,
-        lambda x: J.is_text(x, "$.product_id") & J.is_number(x, "$.price") & J.is_number(x, "$.quantity")
-        & J.is_number(x, "$.product_cost") & J.is_number(x, "$.bonus_payment") & J.is_number(x, "$.bonus_grant"),
-    )
-    valid = J.is_object(v) & J.is_text(v, "$.order_id") & J.is_array(v, "$.product_payments") & F.coalesce(line_ok, F.lit(False))
-    return tx.select(
-        F.col("id").alias("event_id"), "event_ts", "event_value",
-        valid.alias("valid"),
-        J.get(v, "$.order_id", "string").alias("order_key"),
-        J.get(v, "$.product_payments", f"array<{SALE_LINE}>").alias("lines"),
-    )
+
+    def fields(v: F.Column) -> dict[str, F.Column]:
+        lines = F.try_variant_get(v, "$.product_payments", "array<variant>")
+        line_ok = F.forall(
+            lines,
+            lambda x: J.is_text(x, "$.product_id") & J.is_number(x, "$.price") & J.is_number(x, "$.quantity")
+            & J.is_number(x, "$.product_cost") & J.is_number(x, "$.bonus_payment") & J.is_number(x, "$.bonus_grant"),
+        )
+        return {
+            "valid": J.is_object(v) & J.is_text(v, "$.order_id") & J.is_array(v, "$.product_payments") & F.coalesce(line_ok, F.lit(False)),
+            "order_key": J.get(v, "$.order_id", "string"),
+            "lines": J.get(v, "$.product_payments", f"array<{SALE_LINE}>"),
+        }
+
+    return J.with_fields(tx.select(F.col("id").alias("event_id"), "event_ts", "event_value"), "event_value", fields)
 
 
 def lookup_ids(dim: DataFrame, key: str, id_name: str) -> DataFrame:
