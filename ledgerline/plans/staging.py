@@ -79,16 +79,15 @@ def capped_batch(docs: DataFrame, limit: int | None) -> DataFrame:
 
 # -- document envelopes -----------------------------------------------------------
 
-def parseable(docs: DataFrame) -> F.Column:
-    """A version is parseable when it is a JSON object whose _id is text equal to object_id."""
-    v = J.parse(F.col("object_value"))
+def parseable(v: F.Column) -> F.Column:
+    """A version, parsed as ``v``, is parseable when it is a JSON object whose _id is text equal to object_id."""
     return J.is_object(v) & J.is_text(v, "$._id") & (J.get(v, "$._id", "string") == F.col("object_id"))
 
 
 def latest_envelopes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per object_id, the parseable row with the greatest (update_ts,
     object_value).  Returns (envelopes without id, unparseable rows)."""
-    flagged = docs.withColumn("_ok", F.coalesce(parseable(docs), F.lit(False)))
+    flagged = J.with_fields(docs, "object_value", lambda v: {"_ok": F.coalesce(parseable(v), F.lit(False))})
     good = flagged.where("_ok").select("object_id", "update_ts", "object_value")
     bad = flagged.where(~F.col("_ok")).select("object_id", "update_ts", "object_value")
     return pick_per_key(good, ["object_id"], ["update_ts", "object_value"], latest=True), bad

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerline.plans import couriers, snowflake
+from ledgerline.plans.staging import latest_envelopes
 
 DOCUMENTS, FEED, EVENTS = "object_id string, update_ts timestamp_ntz, object_value string", "fetch_ts timestamp_ntz, record string", "id long, event_ts timestamp_ntz, event_type string, event_value string"
 STORED = "object_value string, fetch_ts timestamp_ntz"
@@ -11,6 +12,8 @@ VALID = {
     "restaurants": (snowflake.restaurant_versions, DOCUMENTS, "valid"),
     "orders": (snowflake.order_versions, DOCUMENTS, "valid"),
     "sales events": (snowflake.transaction_events, EVENTS, "valid"),
+    "envelopes": (lambda docs: latest_envelopes(docs)[0], DOCUMENTS, "object_id > ''"),
+    "rejected documents": (lambda docs: latest_envelopes(docs)[1], DOCUMENTS, "object_id > ''"),
 }
 
 
