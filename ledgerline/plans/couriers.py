@@ -56,8 +56,8 @@ def delivery_classes(delivery_feed: DataFrame) -> DataFrame:
     occurrence: earliest fetch, then smallest text.  Returns
     (payload_hash, object_value, fetch_ts).
     """
-    hashed = delivery_feed.select(
-        "fetch_ts", "record", J.canonical_hash("record").alias("payload_hash")
+    hashed = J.with_fields(
+        delivery_feed.select("fetch_ts", "record"), "record", lambda v: {"payload_hash": J.content_hash(v)}
     ).where(F.col("payload_hash").isNotNull())
     first = hashed.groupBy("payload_hash").agg(F.min(F.struct("fetch_ts", "record")).alias("_first"))
     return first.select(
@@ -80,20 +80,16 @@ def stage_deliveries(delivery_feed: DataFrame) -> DataFrame:
 def parse_deliveries(stored: DataFrame, *also: str) -> DataFrame:
     """Typed fields of stored delivery payloads; absent or JSON-null fields are NULL.
     ``also`` names further columns to keep."""
-    v = J.parse(F.col("object_value"))
-    return stored.select(
-        *also,
-        "object_value",
-        "fetch_ts",
-        J.get(v, "$.order_id", "string").alias("order_id"),
-        J.get(v, "$.delivery_id", "string").alias("delivery_id"),
-        J.get(v, "$.courier_id", "string").alias("courier_id"),
-        T.parse_with_fraction(J.get(v, "$.order_ts", "string")).alias("order_ts"),
-        T.parse_with_fraction(J.get(v, "$.delivery_ts", "string")).alias("delivery_ts"),
-        J.get(v, "$.rate", M.MONEY).alias("rate"),
-        J.get(v, "$.sum", M.MONEY).alias("sum"),
-        J.get(v, "$.tip_sum", M.MONEY).alias("tip_sum"),
-    )
+    return J.with_fields(stored.select(*also, "object_value", "fetch_ts"), "object_value", lambda v: {
+        "order_id": J.get(v, "$.order_id", "string"),
+        "delivery_id": J.get(v, "$.delivery_id", "string"),
+        "courier_id": J.get(v, "$.courier_id", "string"),
+        "order_ts": T.parse_with_fraction(J.get(v, "$.order_ts", "string")),
+        "delivery_ts": T.parse_with_fraction(J.get(v, "$.delivery_ts", "string")),
+        "rate": J.get(v, "$.rate", M.MONEY),
+        "sum": J.get(v, "$.sum", M.MONEY),
+        "tip_sum": J.get(v, "$.tip_sum", M.MONEY),
+    })
 
 
 def incomplete_deliveries(deliveries: DataFrame) -> DataFrame:
