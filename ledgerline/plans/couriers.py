@@ -67,7 +67,7 @@ def delivery_classes(delivery_feed: DataFrame) -> DataFrame:
 
 def unparseable_records(feed: DataFrame, text_col: str = "record") -> DataFrame:
     """Feed rows whose payload is not a JSON object."""
-    return feed.where(J.canonical(text_col).isNull())
+    return feed.where(~J.is_object(J.parse(text_col)))
 
 
 def stage_deliveries(delivery_feed: DataFrame) -> DataFrame:

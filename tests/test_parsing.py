@@ -15,6 +15,7 @@ VALID = {
     "envelopes": (lambda docs: latest_envelopes(docs)[0], DOCUMENTS, "object_id > ''"),
     "rejected documents": (lambda docs: latest_envelopes(docs)[1], DOCUMENTS, "object_id > ''"),
     "delivery classes": (couriers.delivery_classes, FEED, "payload_hash is not null"),
+    "unparseable deliveries": (couriers.unparseable_records, FEED, "record > ''"),
     "deliveries": (couriers.parse_deliveries, STORED, "courier_id is not null and order_ts is not null and sum > 0"),
 }
 
