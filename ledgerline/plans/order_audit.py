@@ -18,13 +18,13 @@ def closed_order_amounts(order_docs: DataFrame, field: str) -> DataFrame:
     """Orders whose latest valid version is closed, with their user and the amount in ``field``: NULL unless it is a number."""
     valid = order_versions(order_docs).where("valid").select("object_id", "update_ts", "object_value", "order_key", "user_key", "order_status")
     latest = pick_per_key(valid, ["object_id"], ["update_ts", "object_value"]).where("order_status = 'CLOSED'")
-    return latest.select("order_key", "user_key", J.number(J.parse("object_value"), f"$.{field}", M.MONEY).alias(field))
+    return J.with_fields(latest, "object_value", lambda v: {field: J.number(v, f"$.{field}", M.MONEY)}).select("order_key", "user_key", field)
 
 
 def delivered_sums(stored: DataFrame) -> DataFrame:
     """The order sum that the latest stored delivery record of each order states."""
-    v = J.parse("object_value")
-    records = stored.select(J.get(v, "$.order_id", "string").alias("order_key"), "fetch_ts", "object_value", J.number(v, "$.sum", M.MONEY).alias("delivery_sum"))
+    fields = lambda v: {"order_key": J.get(v, "$.order_id", "string"), "delivery_sum": J.number(v, "$.sum", M.MONEY)}
+    records = J.with_fields(stored.select("fetch_ts", "object_value"), "object_value", fields)
     return pick_per_key(records.where("order_key is not null"), ["order_key"], ["fetch_ts", "object_value"]).select("order_key", "delivery_sum")
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerline.plans import couriers, snowflake
+from ledgerline.plans.order_audit import delivered_sums
 from ledgerline.plans.staging import latest_envelopes
 
 DOCUMENTS, FEED, EVENTS = "object_id string, update_ts timestamp_ntz, object_value string", "fetch_ts timestamp_ntz, record string", "id long, event_ts timestamp_ntz, event_type string, event_value string"
@@ -17,6 +18,7 @@ VALID = {
     "delivery classes": (couriers.delivery_classes, FEED, "payload_hash is not null"),
     "unparseable deliveries": (couriers.unparseable_records, FEED, "record > ''"),
     "deliveries": (couriers.parse_deliveries, STORED, "courier_id is not null and order_ts is not null and sum > 0"),
+    "delivered sums": (delivered_sums, STORED, "delivery_sum > 0"),
 }
 
 
