@@ -110,8 +110,8 @@ def items_of(batch: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, np.nd
     return BYTE_HASH[data], offsets, place[:-1], place[1:], data
 
 
-def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool, only: np.ndarray | None = None) -> Stretches:
-    """The stretches of a batch of documents: all, or ``only`` some of them."""
+def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool, only: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> Stretches:
+    """The stretches of a batch of documents: all, or those that ``only`` chooses by their row and first window."""
     items, rows, first, last, data = items_of(batch, windows)
     size = len(items)
     if size < windows.size:
@@ -128,10 +128,11 @@ def stretches(batch: pa.RecordBatch, windows: Windows, with_text: bool, only: np
     change[1:-1] = (smallest[1:] != smallest[:-1]) | (grams[: len(smallest) - 1] == smallest[:-1]) | ~(whole[1:] & whole[:-1])
     start = np.flatnonzero(change[:-1] & whole)
     stop = np.flatnonzero(change[1:] & whole) + 1
+    row = np.searchsorted(rows, start, side="right") - 1
     if only is not None:
-        start, stop = start[only], stop[only]
+        chosen = only(row, start - rows[row])
+        start, stop, row = start[chosen], stop[chosen], row[chosen]
     end = stop - 1 + windows.size
-    row = np.searchsorted(rows, start, side="right") - 1
     out = Stretches(batch.column("doc_id").to_numpy()[row], start - rows[row], stop - start, smallest[start], mix((total[end] - total[start]) * down[start]), np.zeros(len(start), bool))
     if with_text:
         view = data.tobytes()
@@ -312,16 +313,16 @@ def compare(texts: DataFrame, windows: Windows, judge: Callable[[Stretches], Ite
             chosen = batch.column("runs")
             start, count = (chosen.flatten().field(c).to_numpy() for c in ("start", "count"))
             row = np.repeat(np.arange(batch.num_rows), np.diff(chosen.offsets.to_numpy()))
-            numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column("text")], names=["doc_id", "text"])
             asked = row << 40 | start
             order = np.argsort(asked)
-            found = stretches(numbered, windows, with_text=False)
-            mine = found.doc << 40 | found.start
-            at = np.searchsorted(asked[order], mine, side="right") - 1
-            wanted = (at >= 0) & (mine < (asked + count)[order][np.maximum(at, 0)])
-            found = stretches(numbered, windows, with_text=True, only=wanted)
-            found.doc = batch.column("doc_id").to_numpy()[found.doc]
-            yield _send(found, buckets)
+            first, stop = asked[order], (asked + count)[order]
+
+            def wanted(row: np.ndarray, place: np.ndarray, first: np.ndarray = first, stop: np.ndarray = stop) -> np.ndarray:
+                mine = row << 40 | place
+                at = np.searchsorted(first, mine, side="right") - 1
+                return (at >= 0) & (mine < stop[np.maximum(at, 0)])
+
+            yield _send(stretches(batch, windows, with_text=True, only=wanted), buckets)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if found := _received(batches, with_text=True):
