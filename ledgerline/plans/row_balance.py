@@ -54,18 +54,19 @@ def row_balance(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     events = usable.select("id", "event_ts", "event_type", F.sha2("event_value", 256).alias("digest"), F.coalesce(~sale, F.lit(True)).alias("ignored"), F.coalesce("valid", F.lit(False)).alias("valid"))
     parts.append((_tally("bonus_events", events, F.count_if("valid")), _rejected("bonus_events", snow.events.where("not valid"), "event_ts", "event_value")))
 
-    v, feed = J.parse("record"), tables["courier_feed"]
-    named = J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name")
+    named = lambda v: {"valid": J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.name")}
+    feed = J.with_fields(tables["courier_feed"], "record", named)
     newest = feed.agg(F.max("fetch_ts")).first()[0]
     latest = F.col("fetch_ts") == (T.ts_literal(newest) if newest else F.lit(None))
-    couriers = feed.select("fetch_ts", F.sha2("record", 256).alias("digest"), F.lit(False).alias("ignored"), named.alias("valid"))
-    parts.append((_tally("courier_feed", couriers, F.count_if(F.col("valid") & latest)), _rejected("courier_feed", feed.where(~named), "fetch_ts", "record")))
+    couriers = feed.select("fetch_ts", F.sha2("record", 256).alias("digest"), F.lit(False).alias("ignored"), "valid")
+    parts.append((_tally("courier_feed", couriers, F.count_if(F.col("valid") & latest)), _rejected("courier_feed", feed.where("not valid"), "fetch_ts", "record")))
 
     # Deliveries of equal content are one, whenever they came; broken ones are equal if fetch and text are.
-    content, feed = J.canonical_hash("record"), tables["delivery_feed"]
-    broken = F.when(content.isNull(), F.struct("fetch_ts", "record"))
-    deliveries = feed.select(content.alias("content"), broken.alias("broken"), F.lit(False).alias("ignored"), content.isNotNull().alias("valid"))
-    parts.append((_tally("delivery_feed", deliveries, F.count_if("valid")), _rejected("delivery_feed", feed.where(content.isNull()), "fetch_ts", "record")))
+    feed = J.with_fields(tables["delivery_feed"], "record", lambda v: {"content": J.content_hash(v)})
+    valid = F.col("content").isNotNull()
+    broken = F.when(~valid, F.struct("fetch_ts", "record"))
+    deliveries = feed.select("content", broken.alias("broken"), F.lit(False).alias("ignored"), valid.alias("valid"))
+    parts.append((_tally("delivery_feed", deliveries, F.count_if("valid")), _rejected("delivery_feed", feed.where(~valid), "fetch_ts", "record")))
 
     held = lambda source, rows: rows.agg(F.count(F.lit(1)).alias("pending")).withColumn("source", F.lit(source))
     pending = held("order_docs", snow.pending_orders).union(held("bonus_events", snow.pending_events))

@@ -4,6 +4,7 @@ import pytest
 
 from ledgerline.plans import couriers, snowflake
 from ledgerline.plans.order_audit import delivered_sums
+from ledgerline.plans.row_balance import row_balance
 from ledgerline.plans.staging import latest_envelopes
 
 DOCUMENTS, FEED, EVENTS = "object_id string, update_ts timestamp_ntz, object_value string", "fetch_ts timestamp_ntz, record string", "id long, event_ts timestamp_ntz, event_type string, event_value string"
@@ -30,3 +31,9 @@ def _parses(df):
 def test_once(spark, name):
     typed, schema, rule = VALID[name]
     assert _parses(typed(spark.createDataFrame([], schema)).where(rule)) == 1
+
+
+def test_rejected_rows(spark):
+    """Each source but the events, which are stored typed, is parsed once to list what it rejects."""
+    sources = {f"{n}_docs": DOCUMENTS for n in ("restaurant", "user", "order")} | {"bonus_events": EVENTS, "courier_feed": FEED, "delivery_feed": FEED}
+    assert _parses(row_balance({n: spark.createDataFrame([], schema) for n, schema in sources.items()})[1]) == 5
