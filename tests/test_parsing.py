@@ -20,6 +20,7 @@ VALID = {
     "unparseable deliveries": (couriers.unparseable_records, FEED, "record > ''"),
     "deliveries": (couriers.parse_deliveries, STORED, "courier_id is not null and order_ts is not null and sum > 0"),
     "delivered sums": (delivered_sums, STORED, "delivery_sum > 0"),
+    "orders before a date": (lambda docs: snowflake.order_versions(docs.where("update_ts < timestamp_ntz'2023-03-01'")), DOCUMENTS, "valid"),
 }
 
 
