@@ -6,6 +6,7 @@ from ledgerline.plans import couriers, snowflake
 from ledgerline.plans.order_audit import delivered_sums
 from ledgerline.plans.row_balance import row_balance
 from ledgerline.plans.staging import latest_envelopes
+from ledgerline.streaming.pipelines import ARRIVALS, from_arrivals
 
 DOCUMENTS, FEED, EVENTS = "object_id string, update_ts timestamp_ntz, object_value string", "fetch_ts timestamp_ntz, record string", "id long, event_ts timestamp_ntz, event_type string, event_value string"
 STORED = "object_value string, fetch_ts timestamp_ntz"
@@ -21,6 +22,7 @@ VALID = {
     "deliveries": (couriers.parse_deliveries, STORED, "courier_id is not null and order_ts is not null and sum > 0"),
     "delivered sums": (delivered_sums, STORED, "delivery_sum > 0"),
     "orders before a date": (lambda docs: snowflake.order_versions(docs.where("update_ts < timestamp_ntz'2023-03-01'")), DOCUMENTS, "valid"),
+    "arrivals": (lambda rows: snowflake.transaction_events(from_arrivals(rows)["bonus_events"]), ARRIVALS, "valid"),
 }
 
 
