@@ -23,6 +23,7 @@ VALID = {
     "delivered sums": (delivered_sums, STORED, "delivery_sum > 0"),
     "orders before a date": (lambda docs: snowflake.order_versions(docs.where("update_ts < timestamp_ntz'2023-03-01'")), DOCUMENTS, "valid"),
     "arrivals": (lambda rows: snowflake.transaction_events(from_arrivals(rows)["bonus_events"]), ARRIVALS, "valid"),
+    "restaurants under their own id": (snowflake.restaurant_versions, DOCUMENTS, "valid and restaurant_id = object_id"),
 }
 
 
