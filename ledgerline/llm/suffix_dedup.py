@@ -22,8 +22,8 @@ from .text_arrays import slices
 from .worktables import WorkTables, texts_by_id
 
 WINDOW, GRAM = 50, 24
-#: Bytes sorted in one suffix array; a minimiser's strings stay together, even if they are more.
-BLOCK = 4 << 20
+#: Bytes sorted in one suffix array, which takes up to 160 times their memory; a minimiser's strings stay together, even if they are more.
+BLOCK = 1 << 18
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 

@@ -2,12 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from ledgerline.llm import near_dedup, repeats
+from ledgerline.llm import near_dedup, repeats, suffix_dedup
 from ledgerline.llm.decontamination import benchmark_passages
 from ledgerline.llm.exact_dedup import exact_duplicates
 from ledgerline.llm.near_dedup import near_duplicates
@@ -180,3 +181,16 @@ def test_buckets_keep_their_size(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 1000)
     texts = spark.createDataFrame([(i, "é" * 500) for i in range(50)] + [(50, None)], "doc_id long, text string").coalesce(1)
     assert repeats.bucket_count(texts) == 50
+
+
+def test_strings_are_sorted_in_little_memory():
+    """However many strings a bucket has, they are sorted in small blocks."""
+    draw, number = np.random.default_rng(5), np.arange(20000)
+    texts = [t.tobytes() for t in draw.integers(97, 123, (len(number), 70), np.uint8)]
+    found = repeats.Stretches(number, number * 0, number * 0 + 21, number.astype(np.uint64), number.astype(np.uint64), number < 0, texts)
+    judge = suffix_dedup._judge(50)
+    tracemalloc.start()
+    assert sum(batch.num_rows for batch in judge(found)) == 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
