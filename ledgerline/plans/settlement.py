@@ -179,14 +179,12 @@ def settlement_ignore_updates_query(spark: SparkSession, source_dir: str) -> Dat
 
 def settlement_upsert_query(spark: SparkSession, source_dir: str, cut: dt.datetime = dt.datetime(2023, 3, 1)) -> DataFrame:
     """Run 1 over source rows before ``cut``, run 2 over all rows upserted into it."""
-    tables = {n: read_table(spark, source_dir, n) for n in ("restaurant_docs", "user_docs", "order_docs", "bonus_events")}
-    cut_ts = T.ts_literal(cut)
-    early = {n: df.where(F.col("event_ts" if n == "bonus_events" else "update_ts") < cut_ts) for n, df in tables.items()}
+    before, whole = Snowflake.from_sources(spark, source_dir).with_earlier(T.ts_literal(cut))
 
-    def run(t):
-        good, _ = daily_settlement(Snowflake(t["restaurant_docs"], t["user_docs"], t["order_docs"], t["bonus_events"]))
+    def run(snow: Snowflake) -> DataFrame:
+        good, _ = daily_settlement(snow)
         return good.select("restaurant_key", "restaurant_name", "settlement_date", *MEASURES)
 
-    first = rank_ids(run(early), ["restaurant_key", "settlement_date"])
-    merged = upsert_measures(first, run(tables), ["restaurant_key", "settlement_date"], MEASURES)
+    first = rank_ids(run(before), ["restaurant_key", "settlement_date"])
+    merged = upsert_measures(first, run(whole), ["restaurant_key", "settlement_date"], MEASURES)
     return merged.select("id", "restaurant_key", "restaurant_name", "settlement_date", *MEASURES)

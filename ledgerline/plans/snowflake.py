@@ -332,6 +332,24 @@ class Snowflake:
             pick,
         )
 
+    def with_earlier(self, moment: F.Column) -> tuple[Snowflake, Snowflake]:
+        """The detail layer of what came before ``moment``, and of everything, from latest versions.
+
+        Orders and events, by far the most rows, are parsed once for both."""
+        early = lambda ts: F.coalesce(F.col(ts) < moment, F.lit(False))
+        documents = (self.restaurant_docs, self.user_docs, self.order_docs)
+        before = Snowflake(*(docs.where(early("update_ts")) for docs in documents), self.bonus_events.where(early("event_ts")))
+        whole = Snowflake(*documents, self.bonus_events)
+        versions = order_versions(self.order_docs).where("valid").withColumn("early", early("update_ts"))
+        # At most two versions of an order are left, and never two of one time.
+        latest = pick_per_key(versions, ["object_id", "early"], ["update_ts", "object_value"]).drop("object_value").checkpoint()
+        columns = ["order_key", "order_status", "restaurant_key", "user_key", "ts"]
+        before.order_rows = latest.where("early").select(*columns)
+        whole.order_rows = pick_per_key(latest, ["object_id"], ["update_ts"]).select(*columns).checkpoint()
+        whole.events = self.events
+        before.events = self.events.where(early("event_ts"))
+        return before, whole
+
     @cached_property
     def user_rows(self) -> DataFrame:
         return _pick(user_versions(self.user_docs), self.pick).select("user_id", "user_name", "user_login")

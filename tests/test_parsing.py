@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerline.functions.time import ts_literal
 from ledgerline.plans import couriers, snowflake
 from ledgerline.plans.order_audit import delivered_sums
 from ledgerline.plans.row_balance import row_balance
@@ -41,3 +42,14 @@ def test_rejected_rows(spark):
     """Each source but the events, which are stored typed, is parsed once to list what it rejects."""
     sources = {f"{n}_docs": DOCUMENTS for n in ("restaurant", "user", "order")} | {"bonus_events": EVENTS, "courier_feed": FEED, "delivery_feed": FEED}
     assert _parses(row_balance({n: spark.createDataFrame([], schema) for n, schema in sources.items()})[1]) == 5
+
+
+def test_an_earlier_run_shares_the_parse(spark):
+    """Made-up versions of one order, the last two of one time: each run sees its latest, and neither parses again."""
+    text = '{"_id": "a", "final_status": "%s", "restaurant": {"id": "r"}, "user": {"id": "u"}, "date": "2023-02-01 10:00:00"}'
+    rows = [("a", day, text % status) for day, status in (("2023-02-01", "NEW"), ("2023-02-02", "OPEN"), ("2023-03-01", "CLOSED"), ("2023-03-01", "CANCELLED"))]
+    orders = spark.createDataFrame(rows, "object_id string, day string, object_value string").selectExpr("object_id", "cast(day as timestamp_ntz) update_ts", "object_value")
+    none = spark.createDataFrame([], DOCUMENTS)
+    before, whole = snowflake.Snowflake(none, none, orders, spark.createDataFrame([], EVENTS)).with_earlier(ts_literal("2023-03-01 00:00:00"))
+    assert [[r["order_status"] for r in run.order_rows.collect()] for run in (before, whole)] == [["OPEN"], ["CLOSED"]]
+    assert sum(_parses(rows) for run in (before, whole) for rows in (run.order_rows, run.events)) == 0
