@@ -53,9 +53,14 @@ def arrived(sources: dict[str, DataFrame], since: dt.datetime | None, until: dt.
     return {name: between(sources[name], ts) for name, ts in SOURCES.items()}
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """New rows dealt over all tasks.  What arrived in one period lies together in a source, where few tasks would parse it all."""
+    return rows.repartition(*rows.columns[:2])
+
+
 def _own(versions: DataFrame, key: str) -> DataFrame:
-    """Typed versions, parsed once; only those whose ``_id`` is that of their document are valid."""
-    return versions.withColumn("valid", F.col("valid") & F.coalesce(F.col(key) == F.col("object_id"), F.lit(False))).checkpoint()
+    """Typed versions; only those whose ``_id`` is that of their document are valid."""
+    return versions.withColumn("valid", F.col("valid") & F.coalesce(F.col(key) == F.col("object_id"), F.lit(False)))
 
 
 def _sums(lines: str) -> list[F.Column]:
@@ -167,10 +172,10 @@ def _number_keys(load: Load) -> None:
 def load_detail(load: Load, new: dict[str, DataFrame], with_ids: bool = True) -> None:
     """Bring the detail tables up to date with new source rows, up to but without the commit."""
     users, restaurants, orders, events = together(
-        lambda: _own(SF.user_versions(new["user_docs"]), "user_id"),
-        lambda: _own(SF.restaurant_versions(new["restaurant_docs"]), "restaurant_id"),
-        lambda: _own(SF.order_versions(new["order_docs"]), "order_key"),
-        lambda: SF.transaction_events(new["bonus_events"]).checkpoint(),
+        lambda: load.keep("users", _own(SF.user_versions(spread(new["user_docs"])), "user_id")),
+        lambda: load.keep("restaurants", _own(SF.restaurant_versions(spread(new["restaurant_docs"])), "restaurant_id")),
+        lambda: load.keep("orders", _own(SF.order_versions(spread(new["order_docs"])), "order_key")),
+        lambda: load.keep("events", SF.transaction_events(spread(new["bonus_events"]))),
     )
     items = SF.latest_menu_items(restaurants).withColumnRenamed("restaurant_id", "restaurant_key")
     together(

@@ -177,3 +177,21 @@ def test_lookup_by_time(spark):
     frame = spark.createDataFrame(periods, "k string, name string, active_from timestamp_ntz, active_to timestamp_ntz")
     assert [r["name"] for r in as_of(facts, frame, ["k"], "t", ["name"]).orderBy("n").collect()] == list(wanted.values())
     assert as_of(facts.limit(0), frame, ["k"], "t", ["name"]).isEmpty()
+
+
+@pytest.mark.parametrize("streamed", [False])
+def test_new_rows_are_parsed_by_all_tasks(spark, streamed):
+    """Made-up orders and events that lie in one part of their source, as what arrived in one period does."""
+    order = spark.range(200).selectExpr("cast(id as string) object_id", "timestamp_ntz'2023-01-01' update_ts", "concat('{\"_id\": \"', id, '\"}') object_value").coalesce(1)
+    event = spark.range(200).selectExpr("id", "timestamp_ntz'2023-01-01' event_ts", "'bonus_transaction' event_type", "'{}' event_value").coalesce(1)
+    sources = {n: order for n in D.SOURCES if n != "bonus_events"} | {"bonus_events": event}
+    store, merge = TableStore(spark, new_run_dir(spark, "test-spread")), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        D.load_detail(Load(store, 1), streams.from_arrivals(streams.as_arrivals(sources)) if streamed else sources, with_ids=False)
+    finally:
+        spark.conf.set(merge, "true")
+    for name in ("users", "restaurants", "orders", "events"):
+        typed = spark.read.parquet(f"{store.root}/work/{name}/*")
+        assert typed.count() == 200
+        assert typed.select(F.input_file_name()).distinct().count() > 4
