@@ -179,7 +179,7 @@ def test_lookup_by_time(spark):
     assert as_of(facts.limit(0), frame, ["k"], "t", ["name"]).isEmpty()
 
 
-@pytest.mark.parametrize("streamed", [False])
+@pytest.mark.parametrize("streamed", [False, True])
 def test_new_rows_are_parsed_by_all_tasks(spark, streamed):
     """Made-up orders and events that lie in one part of their source, as what arrived in one period does."""
     order = spark.range(200).selectExpr("cast(id as string) object_id", "timestamp_ntz'2023-01-01' update_ts", "concat('{\"_id\": \"', id, '\"}') object_value").coalesce(1)
