@@ -44,7 +44,7 @@ def is_object(variant: Column) -> Column:
 def vtype(variant: Column, path: str) -> Column:
     """Type name of the value at ``path``: STRING, BIGINT, DECIMAL(p,s), DOUBLE,
     OBJECT<...>, ARRAY<...>, BOOLEAN, VOID for JSON null, NULL when absent."""
-    return F.schema_of_variant(F.variant_get(variant, path, "variant"))
+    return F.schema_of_variant(variant if path == "$" else F.variant_get(variant, path, "variant"))
 
 
 def is_text(variant: Column, path: str) -> Column:

@@ -60,18 +60,21 @@ class Load:
         """What this load has done to a table."""
         return self.log(name, schema).where(F.col("load") == self.number)
 
-    def record(self, name: str, schema: str, keys: list[str], rows: DataFrame, scope: DataFrame | None = None) -> None:
+    def record(self, name: str, schema: str, keys: list[str], rows: DataFrame, scope: DataFrame | None = None, old: DataFrame | None = None) -> None:
         """Append how ``rows`` differ from the table.
 
         ``scope`` names keys, or part of a key, for which ``rows`` is all there is: what the
-        table has beyond them is removed.  Without it nothing is removed.
+        table has beyond them is removed.  A caller that has read the table's rows of these keys
+        already gives them as ``old`` instead.  Without either nothing is removed.
         """
         values = [c for c in rows.columns if c not in keys]
-        log = self.log(name, schema)
-        if scope is not None:
-            scope = log.join(scope.distinct(), scope.columns, "left_semi").select(*keys)
-        old = newest(log, keys, rows if scope is None else rows.select(*keys).union(scope))
-        both = rows.select(*keys, F.struct(*values).alias("_new")).join(old.select(*keys, F.struct(*values).alias("_old")), keys, "left" if scope is None else "full")
+        how = "left" if scope is None and old is None else "full"
+        if old is None:
+            log = self.log(name, schema)
+            if scope is not None and set(scope.columns) != set(keys):
+                scope = log.join(scope.distinct(), scope.columns, "left_semi")
+            old = newest(log, keys, rows if scope is None else rows.select(*keys).union(scope.select(*keys)))
+        both = rows.select(*keys, F.struct(*values).alias("_new")).join(old.select(*keys, F.struct(*values).alias("_old")), keys, how)
         change = F.when(F.col("_old").isNull(), ADDED).when(F.col("_new").isNull(), REMOVED).when(~F.col("_new").eqNullSafe(F.col("_old")), CHANGED)
         kept = F.coalesce("_new", "_old")
         changed = both.withColumn("change", change).where("change is not null")

@@ -71,9 +71,9 @@ def _sums(lines: str) -> list[F.Column]:
 # -- one load ------------------------------------------------------------------------
 
 
-def _record(load: Load, name: str, rows: DataFrame, scope: DataFrame | None = None) -> None:
+def _record(load: Load, name: str, rows: DataFrame, scope: DataFrame | None = None, old: DataFrame | None = None) -> None:
     keys, schema = TABLES[name]
-    load.record(name, schema, keys, rows, scope)
+    load.record(name, schema, keys, rows, scope, old)
 
 
 def table(load: Load, name: str, of: DataFrame | None = None) -> DataFrame:
@@ -82,6 +82,12 @@ def table(load: Load, name: str, of: DataFrame | None = None) -> DataFrame:
     return newest(load.log(name, schema), keys, of)
 
 
+def _present(load: Load, name: str, of: DataFrame) -> DataFrame:
+    """Which of some keys a table has; reads nothing but keys."""
+    keys, schema = TABLES[name]
+    return newest(load.log(name, schema).select(*keys, "change", "load"), keys, of)
+
+
 def _known(load: Load, name: str, key: str, wanted: DataFrame) -> DataFrame:
     """Which of the ``wanted`` values the table has as ``key``; for tables that lose no rows."""
     return load.log(name, TABLES[name][1]).select(key).join(wanted.toDF(key).distinct(), key, "left_semi").distinct()
@@ -97,17 +103,23 @@ def _load_orders(load: Load, versions: DataFrame) -> None:
     tried = tried.withColumn("complete", F.col("has_restaurants").isNotNull() & F.col("has_users").isNotNull()).checkpoint()
 
     # An order time counts while any order has it.
-    before = table(load, "orders", tried).select("order_key", "ts").union(waiting.select("order_key", "ts"))
+    old = table(load, "orders", tried).checkpoint()
+    before = old.select("order_key", "ts").union(waiting.select("order_key", "ts"))
     new = tried.where("fresh")
     moves = new.select("ts", F.lit(1).alias("n")).union(before.join(new, "order_key", "left_semi").select("ts", F.lit(-1)))
     moved = moves.where(SF.in_calendar_range(F.year("ts"))).groupBy("ts").agg(F.sum("n").alias("n")).where("n != 0")
-    had = table(load, "times", moved).select("ts", "orders")
-    now = moved.join(had, "ts", "left").select("ts", (F.coalesce("orders", F.lit(0)) + F.col("n")).alias("orders"), F.col("orders").isNull().alias("first"))
-    change = F.when(F.col("orders") == 0, REMOVED).when(F.col("first"), ADDED).otherwise(KEPT)
+
+    def count_times() -> None:
+        by_time = moved.checkpoint()
+        had = table(load, "times", by_time).select("ts", "orders")
+        now = by_time.join(had, "ts", "left").select("ts", (F.coalesce("orders", F.lit(0)) + F.col("n")).alias("orders"), F.col("orders").isNull().alias("first"))
+        change = F.when(F.col("orders") == 0, REMOVED).when(F.col("first"), ADDED).otherwise(KEPT)
+        load.append("times", now.select("ts", "orders", change.alias("change"), F.lit(load.number).alias("load")))
+
     columns = [c.split()[0] for c in schema.split(", ")]
     together(
-        lambda: load.append("times", now.select("ts", "orders", change.alias("change"), F.lit(load.number).alias("load"))),
-        lambda: _record(load, "orders", tried.where("complete").select(*columns), tried.select("order_key")),
+        count_times,
+        lambda: _record(load, "orders", tried.where("complete").select(*columns), old=old),
         lambda: load.replace("waiting_orders", tried.where("not complete").select(*columns)),
     )
 
@@ -117,7 +129,7 @@ def _load_events(load: Load, events: DataFrame) -> None:
     log = load.log("events", TABLES["events"][1])
     back = newest(log, ["event_id"], log.join(lost, "order_key", "left_semi")).select("event_id", "order_key", "lines")
     tried = events.where("valid").select("event_id", "order_key", "lines").union(load.read("waiting_events", WAITING_EVENTS)).union(back).checkpoint()
-    orders = table(load, "orders", tried.select("order_key")).select("order_key", F.lit(True).alias("has_order"))
+    orders = _present(load, "orders", tried).withColumn("has_order", F.lit(True))
     sold = tried.select("event_id", F.explode("lines.product_id").alias("product_id"))
     products = _known(load, "products", "product_id", sold.select("product_id"))
     unknown = sold.join(products, "product_id", "left_anti").select("event_id").distinct().withColumn("lacks_product", F.lit(True))

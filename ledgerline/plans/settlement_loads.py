@@ -44,9 +44,10 @@ def settle_touched(load: Load, period: dict[str, Column], rules: Column) -> tupl
     timed = orders.where(in_calendar_range(F.year("ts"))).withColumns(period)
     # Every place that a changed order ever had.
     touched = timed.join(changed, "order_key", "left_semi").select(*key).distinct().checkpoint()
-    inside = newest(orders, ["order_key"], timed.join(touched, key, "left_semi")).where("order_status = 'CLOSED'")
+    inside = newest(orders.drop("user_key"), ["order_key"], timed.join(touched, key, "left_semi")).where("order_status = 'CLOSED'")
     inside = inside.withColumns(period).join(touched, key, "left_semi").select("order_key", *key)
-    sales = newest(events.join(inside, "order_key", "left_semi"), ["event_id"]).join(inside, "order_key")
+    # Each event takes its order's period along, so that orders are looked up only once.
+    sales = newest(events.join(inside, "order_key"), ["event_id"])
     total = lambda c: F.sum(c).alias(c)
     # Events without lines make no day.
     groups = sales.where("n_lines > 0").groupBy(*key).agg(

@@ -9,9 +9,9 @@ parents are unknown are returned as pending instead of being dropped.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -81,7 +81,7 @@ def order_versions(order_docs: DataFrame) -> DataFrame:
     def fields(v: F.Column) -> dict[str, F.Column]:
         date = T.parse_whole_second(J.get(v, "$.date", "string"))
         valid = (
-            J.is_object(v) & J.is_text(v, "$._id") & J.is_text(v, "$.final_status")
+            J.is_text(v, "$._id") & J.is_text(v, "$.final_status")
             & J.is_text(v, "$.restaurant.id") & J.is_text(v, "$.user.id") & date.isNotNull()
         )
         return {
@@ -220,14 +220,12 @@ def transaction_events(bonus_events: DataFrame) -> DataFrame:
     tx = bonus_events.where(F.col("event_type") == "bonus_transaction")
 
     def fields(v: F.Column) -> dict[str, F.Column]:
-        lines = F.try_variant_get(v, "$.product_payments", "array<variant>")
-        line_ok = F.forall(
-            lines,
-            lambda x: J.is_text(x, "$.product_id") & J.is_number(x, "$.price") & J.is_number(x, "$.quantity")
-            & J.is_number(x, "$.product_cost") & J.is_number(x, "$.bonus_payment") & J.is_number(x, "$.bonus_grant"),
-        )
+        # One walk over the lines takes out all that is checked; it gives NULL for anything but an array.
+        numbers = ["price", "quantity", "product_cost", "bonus_payment", "bonus_grant"]
+        lines = F.try_variant_get(v, "$.product_payments", f"array<struct<product_id: variant, {', '.join(f'{n}: variant' for n in numbers)}>>")
+        line_ok = F.forall(lines, lambda x: reduce(Column.__and__, (J.is_number(x[n], "$") for n in numbers), J.is_text(x["product_id"], "$")))
         return {
-            "valid": J.is_object(v) & J.is_text(v, "$.order_id") & J.is_array(v, "$.product_payments") & F.coalesce(line_ok, F.lit(False)),
+            "valid": J.is_text(v, "$.order_id") & F.coalesce(line_ok, F.lit(False)),
             "order_key": J.get(v, "$.order_id", "string"),
             "lines": J.get(v, "$.product_payments", f"array<{SALE_LINE}>"),
         }

@@ -151,6 +151,15 @@ def test_stream_settles_only_touched_days(spark, sources, monkeypatch):
         mart = now
 
 
+def test_settling_looks_up_orders_once(spark):
+    load = Load(TableStore(spark, new_run_dir(spark, "t-settle")), 1)
+    for name in ("orders", "events"):
+        load.append(name, load.log(name, D.TABLES[name][1]))
+    rows, _ = L.settle_touched(load, {"settlement_date": F.to_date("ts")}, ST.broken_rules())
+    # Which orders were ever in a touched day, their newest rows, and the events.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
+
+
 def test_payouts_add_up_and_are_booked_once(spark, sources):
     feed, store = read_table(spark, data_dir("odd"), "delivery_feed"), TableStore(spark, new_run_dir(spark, "t-payouts"))
     booked = L.run_payouts(store, sources, feed, DATES).collect()
