monthly_payout_job: read and parse each source once for all loads that are due

Symptom: each of the seven loads scanned every source again, and deliveries twice, to take out the rows of its own period.
Evidence: on sf0.01, 2,891 deliveries were read as 40,474 rows in 14 scans and 2,456 order documents as 17,192 rows in 7; parsing wrote a table per source and load.
Fix: what no load has taken yet is parsed once and written apart by load, so a load reads only its own rows. Deliveries are parsed once for both their content hash and the list of unparseable records. Priced months no longer carry the record texts along.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2319 -> 2198 s, shuffle 7.19 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.36 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 305 -> 305 MB; at 6 GB of input CPU 6816 -> 6632 s, shuffle 52.11 -> 47.34 GB, spill 0.00 -> 0.00 GB, read 67.05 -> 33.58 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 432 -> 432 MB; with hot keys, at 1 GB of input CPU 2296 -> 2144 s, shuffle 7.20 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 5.29 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 305 -> 305 MB.

@@ -49,9 +49,10 @@ class Load:
     def replace(self, name: str, rows: DataFrame) -> None:
         self._staged[name] = self.store.stage(name, rows)
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rows that this load reads several times, written once; each reader takes only the columns that it needs."""
-        return self.store.spark.read.schema(rows.schema).parquet(self.store.stage(f"work/{name}", rows))
+    def keep(self, name: str, rows: DataFrame, *by: str) -> DataFrame:
+        """Rows that are read several times, written once; each reader takes only the columns that it
+        needs and, where it filters on the columns ``by``, only the rows."""
+        return self.store.spark.read.schema(rows.schema).parquet(self.store.stage(f"work/{name}", rows, *by))
 
     def log(self, name: str, schema: str) -> DataFrame:
         return self.read(name, f"{schema}, change string, load int")

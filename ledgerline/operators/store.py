@@ -91,11 +91,11 @@ class TableStore:
         current = self._state["tables"].get(name, [])
         return [current] if isinstance(current, str) else current
 
-    def stage(self, name: str, df: DataFrame) -> str:
+    def stage(self, name: str, df: DataFrame, *by: str) -> str:
         """Write ``df`` to a new folder for ``name``; it is not visible until
-        committed."""
+        committed.  Rows that differ in the columns ``by`` lie in folders of their own."""
         path = f"{self.root}/{name}/v-{self._state['seq'] + 1:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*by).parquet(path)
         return path
 
     def stage_more(self, name: str, df: DataFrame) -> list[str]:

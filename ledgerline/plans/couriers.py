@@ -48,6 +48,14 @@ def stage_couriers(courier_feed: DataFrame) -> DataFrame:
     return rank_ids(snapshot, ["object_value"]).select("id", "object_value")
 
 
+def hashed_records(delivery_feed: DataFrame) -> DataFrame:
+    """Delivery records with the hash of their content, NULL unless they are JSON objects.
+    The functions below take them as they take a feed, and do not parse them again."""
+    if "payload_hash" in delivery_feed.columns:
+        return delivery_feed
+    return J.with_fields(delivery_feed.select("fetch_ts", "record"), "record", lambda v: {"payload_hash": J.content_hash(v)})
+
+
 def delivery_classes(delivery_feed: DataFrame) -> DataFrame:
     """Group delivery records into classes of equal content.
 
@@ -56,9 +64,7 @@ def delivery_classes(delivery_feed: DataFrame) -> DataFrame:
     occurrence: earliest fetch, then smallest text.  Returns
     (payload_hash, object_value, fetch_ts).
     """
-    hashed = J.with_fields(
-        delivery_feed.select("fetch_ts", "record"), "record", lambda v: {"payload_hash": J.content_hash(v)}
-    ).where(F.col("payload_hash").isNotNull())
+    hashed = hashed_records(delivery_feed).where(F.col("payload_hash").isNotNull())
     first = hashed.groupBy("payload_hash").agg(F.min(F.struct("fetch_ts", "record")).alias("_first"))
     return first.select(
         "payload_hash", F.col("_first.record").alias("object_value"), F.col("_first.fetch_ts").alias("fetch_ts")
@@ -67,6 +73,8 @@ def delivery_classes(delivery_feed: DataFrame) -> DataFrame:
 
 def unparseable_records(feed: DataFrame, text_col: str = "record") -> DataFrame:
     """Feed rows whose payload is not a JSON object."""
+    if "payload_hash" in feed.columns:
+        return feed.where(F.col("payload_hash").isNull()).drop("payload_hash")
     return feed.where(~J.is_object(J.parse(text_col)))
 
 

@@ -11,9 +11,10 @@ Loads must take documents in order of ``update_ts`` and may not split equal time
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import money as M
@@ -58,6 +59,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(*rows.columns[:2])
 
 
+def for_loads(store: TableStore, name: str, rows: DataFrame, ts: str, dates: list[dt.date]) -> Callable[[int], DataFrame]:
+    """Write ``rows``, which no load has taken yet, once for all loads that are due.  Returns what gives a load its own rows; it reads no others."""
+    due = store.cursor("load", 0) + 1
+    later = (F.col(ts) >= T.ts_literal(dt.datetime.combine(date, dt.time())) for date in dates[due - 1 : -1])
+    kept = Load(store, due).keep(name, rows.withColumn("load", reduce(Column.__add__, (x.cast("int") for x in later), F.lit(due))), "load")
+    return lambda number: kept.where(F.col("load") == number).drop("load")
+
+
 def _own(versions: DataFrame, key: str) -> DataFrame:
     """Typed versions; only those whose ``_id`` is that of their document are valid."""
     return versions.withColumn("valid", F.col("valid") & F.coalesce(F.col(key) == F.col("object_id"), F.lit(False)))
@@ -181,14 +190,24 @@ def _number_keys(load: Load) -> None:
     load.append("key_map", ids.select("table_name", "key", "part", (F.coalesce("last", F.lit(0)) + F.col("rank") - F.col("first") + 1).alias("id"), F.lit(load.number).alias("load")))
 
 
+def parse_sources(new: dict[str, DataFrame], keep: Callable) -> list:
+    """Parse new rows of the four sources and ``keep`` them, by name and time column: users, restaurants, orders and events."""
+    return together(
+        lambda: keep("users", _own(SF.user_versions(spread(new["user_docs"])), "user_id"), "update_ts"),
+        lambda: keep("restaurants", _own(SF.restaurant_versions(spread(new["restaurant_docs"])), "restaurant_id"), "update_ts"),
+        lambda: keep("orders", _own(SF.order_versions(spread(new["order_docs"])), "order_key"), "update_ts"),
+        lambda: keep("events", SF.transaction_events(spread(new["bonus_events"])), "event_ts"),
+    )
+
+
 def load_detail(load: Load, new: dict[str, DataFrame], with_ids: bool = True) -> None:
     """Bring the detail tables up to date with new source rows, up to but without the commit."""
-    users, restaurants, orders, events = together(
-        lambda: load.keep("users", _own(SF.user_versions(spread(new["user_docs"])), "user_id")),
-        lambda: load.keep("restaurants", _own(SF.restaurant_versions(spread(new["restaurant_docs"])), "restaurant_id")),
-        lambda: load.keep("orders", _own(SF.order_versions(spread(new["order_docs"])), "order_key")),
-        lambda: load.keep("events", SF.transaction_events(spread(new["bonus_events"]))),
-    )
+    load_parsed(load, parse_sources(new, lambda name, rows, ts: load.keep(name, rows)), with_ids)
+
+
+def load_parsed(load: Load, parsed: list[DataFrame], with_ids: bool = True) -> None:
+    """``load_detail`` for rows that ``parse_sources`` has parsed."""
+    users, restaurants, orders, events = parsed
     items = SF.latest_menu_items(restaurants).withColumnRenamed("restaurant_id", "restaurant_key")
     together(
         lambda: _record(load, "users", SF._pick(users, "latest").select("user_id", "user_name", "user_login")),
@@ -216,17 +235,18 @@ def dated_loads(store: TableStore, sources: dict[str, DataFrame], dates: list[dt
     """One load for each date, of what arrived before it; the last takes all that is left.
 
     A load that is committed already is left out, so this can be called again at any time.
+    The sources are read and parsed once for all loads that are due.
     ``also`` does more work within each load, before its commit.
     """
-    for number, date in enumerate(dates, 1):
-        done = store.cursor("load", 0)
-        if number <= done:
-            continue
-        since = dt.datetime.combine(dates[done - 1], dt.time()) if done else None
-        until = None if number == len(dates) else dt.datetime.combine(date, dt.time())
+    done = store.cursor("load", 0)
+    if done >= len(dates):
+        return
+    bounds = [None, *(dt.datetime.combine(date, dt.time()) for date in dates[:-1]), None]
+    parsed = parse_sources(arrived(sources, bounds[done], None), lambda name, rows, ts: for_loads(store, name, rows, ts, dates))
+    for number in range(done + 1, len(dates) + 1):
         load = Load(store, number)
-        load_detail(load, arrived(sources, since, until), with_ids)
-        also(load, since, until)
+        load_parsed(load, [rows(number) for rows in parsed], with_ids)
+        also(load, bounds[number - 1], bounds[number])
         load.commit({"load": number})
 
 

@@ -19,7 +19,7 @@ from ..session import new_run_dir, together
 from ..sources.tables import read_table
 from . import couriers as C
 from . import settlement as ST
-from .detail_loads import LOAD_DATES, TABLES, date_of, dated_loads, read_sources
+from .detail_loads import LOAD_DATES, TABLES, date_of, dated_loads, for_loads, read_sources
 from .snowflake import in_calendar_range
 
 MEASURES = "orders_count int, " + ", ".join(f"{m} {M.SETTLEMENT_MONEY}" for m in ST.MEASURES[1:])
@@ -92,7 +92,7 @@ def courier_bookings(load: Load, feed: DataFrame) -> DataFrame:
     load.append("deliveries", new.select(*[c.split()[0] for c in DELIVERIES.split(", ")]))
     load.append("rejected_deliveries", C.unparseable_records(feed))
     touched = new.where("courier_id is not null and order_ts is not null").select("courier_id", *MONTH).distinct()
-    months = load.read("deliveries", DELIVERIES).join(touched, ["courier_id", *MONTH], "left_semi").drop(*MONTH).checkpoint()
+    months = load.read("deliveries", DELIVERIES).join(touched, ["courier_id", *MONTH], "left_semi").drop("payload_hash", "object_value", *MONTH).checkpoint()
     priced = C.price_deliveries(months, C.monthly_ratings(months))
     due = priced.groupBy(F.col("courier_id").alias("payee_key"), *MONTH).agg(F.sum("courier_reward_sum").alias("due"))
     return book(load, "courier", due, touched.withColumnRenamed("courier_id", "payee_key"))
@@ -101,10 +101,14 @@ def courier_bookings(load: Load, feed: DataFrame) -> DataFrame:
 def run_payouts(store: TableStore, sources: dict[str, DataFrame], deliveries: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Book payouts at each date, of what arrived before it.  Called again, it books nothing."""
 
+    records = None
+
     def payouts(load: Load, since: dt.datetime | None, until: dt.datetime | None) -> None:
-        feed = deliveries if since is None else deliveries.where(F.col("fetch_ts") >= T.ts_literal(since))
-        feed = feed if until is None else feed.where(F.col("fetch_ts") < T.ts_literal(until))
-        restaurants, couriers = together(lambda: restaurant_bookings(load), lambda: courier_bookings(load, feed))
+        nonlocal records
+        if records is None:  # in the first load that is due
+            feed = deliveries if since is None else deliveries.where(F.col("fetch_ts") >= T.ts_literal(since))
+            records = for_loads(store, "records", C.hashed_records(feed), "fetch_ts", dates)
+        restaurants, couriers = together(lambda: restaurant_bookings(load), lambda: courier_bookings(load, records(load.number)))
         load.append("bookings", restaurants.union(couriers))
 
     dated_loads(store, sources, dates, payouts, with_ids=False)

@@ -177,6 +177,50 @@ def test_payouts_add_up_and_are_booked_once(spark, sources):
     assert L.restaurant_bookings(load).isEmpty() and L.courier_bookings(load, feed.limit(0)).isEmpty()
 
 
+def test_due_loads_read_each_source_once(spark, sources, monkeypatch):
+    feed, reads = read_table(spark, data_dir("odd"), "delivery_feed"), Counter()
+    files = {f for rows in (*sources.values(), feed) for f in rows.inputFiles()}
+
+    def count_reads(of, name):
+        run = getattr(of, name)
+
+        def counted(*args, **options):
+            reads.update(f for rows in args if isinstance(rows, type(feed)) for f in rows.inputFiles() if f in files)
+            return run(*args, **options)
+
+        monkeypatch.setattr(of, name, counted)
+
+    count_reads(TableStore, "stage")
+    count_reads(type(feed), "checkpoint")
+    L.run_payouts(TableStore(spark, new_run_dir(spark, "t-once")), sources, feed, DATES)
+    assert reads == Counter(files)
+
+
+def test_rows_go_to_the_load_that_is_due(spark):
+    """Made-up rows at the bounds between loads, twice, and without a time."""
+    times = ["2022-12-14 23:59:59", "2022-12-15", "2022-12-15", "2023-01-31", "2023-02-01", "2024-01-01", None]
+    rows = spark.createDataFrame([(n, t and dt.datetime.fromisoformat(t)) for n, t in enumerate(times)], "n int, ts timestamp_ntz")
+    store = TableStore(spark, new_run_dir(spark, "t-due"))
+    ids = lambda taken, number: sorted(r["n"] for r in taken(number).collect())
+    first = D.for_loads(store, "rows", rows, "ts", DATES)
+    assert [ids(first, n) for n in (1, 2, 3)] == [[0], [1, 2, 3], [4, 5]]
+    store.commit(cursors={"load": 1})
+    assert [ids(D.for_loads(store, "rows", rows.where("n > 0"), "ts", DATES), n) for n in (2, 3)] == [[1, 2, 3], [4, 5]]
+    # With all loads but one done there is nothing to tell apart.
+    assert ids(D.for_loads(TableStore(spark, store.root + "-one"), "rows", rows, "ts", DATES[:1]), 1) == list(range(7))
+    assert ids(D.for_loads(store, "none", rows.limit(0), "ts", DATES), 2) == []
+
+
+def test_hashed_deliveries_are_taken_as_the_feed_is(spark):
+    """Made-up records: equal content written in two ways and twice, broken and empty texts, and none at all."""
+    texts = ['{"a": 1, "b": 2}', '{"b":2,"a":1}', '{"b":2,"a":1}', "{}", "[1]", '"{"', '{"a": ', "", None]
+    feed = spark.createDataFrame([(dt.datetime(2023, 1, 1 + n % 2), t) for n, t in enumerate(texts)], "fetch_ts timestamp_ntz, record string")
+    hashed = C.hashed_records(feed)
+    for of in (C.delivery_classes, C.unparseable_records):
+        assert of(hashed).columns == of(feed).columns
+        assert sorted(map(str, of(hashed).collect())) == sorted(map(str, of(feed).collect()))
+
+
 def test_lookup_by_time(spark):
     # Made-up periods with a gap, and sales before, in, between and after them, on the edges and with nulls.
     at = lambda text: dt.datetime.fromisoformat(text)
