warehouse_key_map: look up a load's new keys in the map in one go

Symptom: each load read the whole key map once for each of the six detail tables, and sources once per load.
Evidence: on sf0.01 the map was scanned 43 times in seven loads, as the optimizer moved the lookup into each part of the union of new keys; on sf0.1 the query was stopped when the driver passed 1500 MB.
Fix: new keys are written once before they are looked up and ranked. Rejected documents and events are listed with one scan per source instead of one per reason, and joins with tables that have no rows yet are left out of the plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2101 -> 1950 s, shuffle 4.99 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 4.34 GB, longest task 5 -> 13 s, peak JVM execution memory of a task 172 -> 176 MB; at 6 GB of input CPU 5301 -> 5388 s, shuffle 38.13 -> 39.10 GB, spill 0.00 -> 0.00 GB, read 44.13 -> 26.26 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2022 -> 1951 s, shuffle 4.99 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 4.33 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 172 -> 176 MB.

@@ -40,7 +40,8 @@ class Load:
         """A table's rows, with none if nobody wrote it yet."""
         spark, folders = self.store.spark, self._staged.get(name) or self.store.folders(name)
         if not folders:
-            return spark.createDataFrame([], schema)
+            # The limit tells the optimizer that there are no rows, and it leaves out the joins with them.
+            return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*([folders] if isinstance(folders, str) else folders))
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -152,15 +152,17 @@ def _load_events(load: Load, events: DataFrame) -> None:
 
 def _reject(load: Load, versions: dict[str, DataFrame], events: DataFrame) -> None:
     """List invalid documents and events, order times outside the calendar, and events with a negative amount or count."""
-    def listed(source: str, rows: DataFrame, key: str, payload: str, reason: str) -> DataFrame:
-        return rows.select(F.lit(source).alias("source"), F.col(key).cast("string").alias("id"), F.col(payload).alias("payload"), F.lit(reason).alias("reason"), F.lit(load.number).alias("load"))
+    def listed(source: str, rows: DataFrame, key: str, payload: str) -> DataFrame:
+        return rows.select(F.lit(source).alias("source"), F.col(key).cast("string").alias("id"), F.col(payload).alias("payload"), "reason", F.lit(load.number).alias("load"))
+
+    def wrong(rows: DataFrame, rule: F.Column, reason: str) -> DataFrame:
+        """Rows that are invalid, or valid and break a further rule."""
+        return rows.withColumn("reason", F.when(~F.col("valid"), "invalid").when(rule, reason)).where("reason is not null")
 
     negative = F.exists("lines", lambda x: F.least(x["quantity"], x["price"], x["product_cost"], x["bonus_payment"], x["bonus_grant"]) < 0)
-    parts = [listed(name, rows.where("not valid").distinct(), "object_id", "object_value", "invalid") for name, rows in versions.items()]
-    orders = versions["order_docs"].where("valid")
-    parts.append(listed("order_docs", orders.where(~SF.in_calendar_range(F.year("ts"))).distinct(), "object_id", "object_value", "calendar"))
-    parts += [listed("bonus_events", events.where("not valid"), "event_id", "event_value", "invalid"), listed("bonus_events", events.where("valid").where(negative), "event_id", "event_value", "negative")]
-    load.append("rejected", reduce(DataFrame.union, parts))
+    rules = {"order_docs": ~SF.in_calendar_range(F.year("ts"))}
+    parts = [listed(name, wrong(rows, rules.get(name, F.lit(False)), "calendar").distinct(), "object_id", "object_value") for name, rows in versions.items()]
+    load.append("rejected", reduce(DataFrame.union, [*parts, listed("bonus_events", wrong(events, negative, "negative"), "event_id", "event_value")]))
 
 
 def _number_keys(load: Load) -> None:
@@ -181,7 +183,9 @@ def _number_keys(load: Load) -> None:
         added("events", "fct_product_sales", c("event_id"), c("line_no"), (c("event_id"), none, c("line_no").cast("long"), none), lambda df: df.select("event_id", F.posexplode("lines").alias("line_no", "line"))),
     ]
     known = load.read("key_map", KEY_MAP)
-    fresh = reduce(DataFrame.union, parts).join(known.select("table_name", "key", "part"), ["table_name", "key", "part"], "left_anti")
+    # Written once: ranking reads its rows twice, and each part by itself would be looked up in the whole map.
+    keys = reduce(DataFrame.union, parts).checkpoint()
+    fresh = keys.join(known.select("table_name", "key", "part"), ["table_name", "key", "part"], "left_anti")
     ranked = rank_ids(fresh, ["table_name", "o0", "o1", "o2", "o3"], "rank")
     # Six numbers each: where a table's new keys start, and the last id it gave.
     first = ranked.groupBy("table_name").agg(F.min("rank").alias("first"))

@@ -160,6 +160,40 @@ def test_settling_looks_up_orders_once(spark):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
 
 
+def _plans_run(monkeypatch, rows):
+    """The optimized plan of everything that is written or checkpointed from now on, with the table's name."""
+    plans, stage, checkpoint = [], TableStore.stage, type(rows).checkpoint
+    note = lambda df, name: plans.append((name, df._jdf.queryExecution().optimizedPlan().toString()))
+    monkeypatch.setattr(TableStore, "stage", lambda store, name, df, *by: (note(df, name), stage(store, name, df, *by))[1])
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, *args, **options: (note(df, ""), checkpoint(df, *args, **options))[1])
+    return plans
+
+
+def test_new_keys_are_looked_up_in_one_go(spark, monkeypatch):
+    load = Load(TableStore(spark, new_run_dir(spark, "t-keys-once")), 1)
+    for name in D.TABLES:
+        load.append(name, load.log(name, D.TABLES[name][1]))
+    load.append("key_map", load.read("key_map", D.KEY_MAP))
+    plans = _plans_run(monkeypatch, spark.range(1))
+    D._number_keys(load)
+    # Once for the keys that it has, and once for the last id of each table.
+    assert sum(plan.count("Relation [table_name") for _, plan in plans) == 2
+
+
+def test_rejected_rows_are_listed_with_one_reason(spark):
+    """Made-up documents and events: broken, repeated, outside the calendar and with a negative count."""
+    order = '{"_id": "%s", "final_status": "NEW", "restaurant": {"id": "r"}, "user": {"id": "u"}, "date": "%s"}'
+    event = '{"order_id": "o", "product_payments": [{"product_id": "p", "price": 1, "quantity": %s, "product_cost": 1, "bonus_payment": 0, "bonus_grant": 0}]}'
+    day = dt.datetime(2023, 1, 1)
+    documents = [("a", order % ("a", "2023-01-01 00:00:00")), ("b", order % ("b", "1999-01-01 00:00:00")), ("c", order % ("x", "1999-01-01 00:00:00")), ("d", "{"), ("d", "{"), ("e", None)]
+    docs = spark.createDataFrame([(k, day, v) for k, v in documents], "object_id string, update_ts timestamp_ntz, object_value string")
+    events = spark.createDataFrame([(n, day, "bonus_transaction", v) for n, v in enumerate([event % 1, event % -1, event % '"1"', "{", "{"])], "id long, event_ts timestamp_ntz, event_type string, event_value string")
+    load = Load(TableStore(spark, new_run_dir(spark, "t-rejected")), 1)
+    D.load_detail(load, {"user_docs": docs.limit(0), "restaurant_docs": docs.limit(0), "order_docs": docs, "bonus_events": events}, with_ids=False)
+    found = sorted((r["source"], r["id"], r["reason"]) for r in load.read("rejected", D.REJECTED).collect())
+    assert found == [("bonus_events", "1", "negative"), *(("bonus_events", n, "invalid") for n in "234"), ("order_docs", "b", "calendar"), *(("order_docs", k, "invalid") for k in "cde")]
+
+
 def test_payouts_add_up_and_are_booked_once(spark, sources):
     feed, store = read_table(spark, data_dir("odd"), "delivery_feed"), TableStore(spark, new_run_dir(spark, "t-payouts"))
     booked = L.run_payouts(store, sources, feed, DATES).collect()
