@@ -60,7 +60,8 @@ def settle_touched(load: Load, period: dict[str, Column], rules: Column) -> tupl
 def settle_days(load: Load) -> None:
     """Bring the daily settlement up to date and keep what changed."""
     rows, touched = settle_touched(load, {"settlement_date": F.to_date("ts")}, ST.broken_rules())
-    load.record("settlement_days", DAYS, ["restaurant_key", "settlement_date"], rows, touched)
+    # Few rows, but the comparison with the table reads them twice.
+    load.record("settlement_days", DAYS, ["restaurant_key", "settlement_date"], rows.checkpoint(), touched)
 
 
 # -- payouts ---------------------------------------------------------------------------

@@ -169,6 +169,15 @@ def _plans_run(monkeypatch, rows):
     return plans
 
 
+def test_days_are_settled_once(spark, monkeypatch):
+    load = Load(TableStore(spark, new_run_dir(spark, "t-settle-once")), 1)
+    for name in ("orders", "events"):
+        load.append(name, load.log(name, D.TABLES[name][1]))
+    plans = _plans_run(monkeypatch, spark.range(1))
+    L.settle_days(load)
+    assert [plan.count("Relation [") for name, plan in plans if name == "settlement_days"] == [0]
+
+
 def test_new_keys_are_looked_up_in_one_go(spark, monkeypatch):
     load = Load(TableStore(spark, new_run_dir(spark, "t-keys-once")), 1)
     for name in D.TABLES:
